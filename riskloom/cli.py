@@ -62,7 +62,7 @@ OPTIONS = {
     },
     "folds": {"type": int, "default": DEFAULT_FOLDS, "help": "cross-validation folds"},
     "seed": {"type": int, "default": 0, "help": "seed of the splits"},
-    "batch-size": {"type": int, "default": None, "help": "most Kafka messages, or files, per batch"},
+    "batch-size": {"type": int, "default": None, "help": "most Kafka messages or files per batch"},
     "strict": {"action": "store_true", "default": False, "help": "stop at a bad message"},
     "follow": {"action": "store_true", "default": False, "help": "go on after the backlog"},
     "output": {"default": None, "help": "new Parquet folder for the whole result"},
@@ -100,7 +100,8 @@ def score(spark: SparkSession, args: Args) -> None:
     """Score the input topic into the result topic."""
     start = start_strict_scoring if args.strict else start_scoring
     messages = open_topic(args.broker, args.input_topic, args.batch_size).stream(spark)
-    model, deliver = load_model(spark, args.model), to_topic(open_topic(args.broker, args.result_topic))
+    model = load_model(spark, args.model)
+    deliver = to_topic(open_topic(args.broker, args.result_topic))
     query = start(messages, model, deliver, args.progress, args.quarantine, follow=args.follow)
     query.awaitTermination()
 

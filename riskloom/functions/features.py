@@ -1,6 +1,7 @@
 """Expressions over a row's feature columns."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import identifier, is_finite
 from riskloom.schema import FEATURES, columns_of
 
+_VALUES_PER_SUM = 7
+
 
 def _doubles(features: Sequence[str]) -> list[str]:
     return [f"double({identifier(column)})" for column in columns_of(features)]
 
 
 def is_complete(features: Sequence[str] = FEATURES) -> Column:
-    """Whether no feature is null, NaN or infinite. Never null."""
-    return F.expr(" AND ".join(is_finite(identifier(column)) for column in columns_of(features)))
+    """Whether no feature is null, NaN or infinite. Never null.
+
+    A 64-bit sum of 32-bit values is finite exactly when all of them are, and is quicker to compile
+    and run than a test of each. The sums are kept short because Catalyst's constraint propagation
+    takes exponential time when many columns of a single filter term are renamed later.
+    """
+    sums = (" + ".join(values) for values in batched(_doubles(features), _VALUES_PER_SUM))
+    return F.expr(" AND ".join(map(is_finite, sums)))
 
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
@@ -29,7 +38,7 @@ def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     return array_to_vector(feature_array(features))
 
 
-def weighted_sum(features: Sequence[str], weights: Sequence[float]) -> Column:
-    """The sum of each feature times its weight, in 64-bit floats."""
-    terms = zip(weights, _doubles(features), strict=True)
-    return F.expr(" + ".join(f"{float(weight)!r}D * {value}" for weight, value in terms))
+def weighted_sum(features: Sequence[str], weights: str) -> str:
+    """SQL for the sum of each feature times its entry in the array ``weights``, in 64 bits."""
+    values = enumerate(_doubles(features))
+    return " + ".join(f"get({weights}, {no}) * {value}" for no, value in values)

@@ -2,8 +2,8 @@
 
 ``from_json`` alone is too lenient for messages that must be refused when they are damaged: it
 ignores text after the object, accepts ``+INF``, and keeps an earlier value when a repeated name
-has the wrong type. So it is trusted only with text that ``is_plain_object`` has recognised, which
-is nearly all traffic. ``object_members`` reads the rest strictly, at a higher price.
+has the wrong type. So its result is used only where cheap checks rule all that out, which is nearly
+all traffic. ``object_members`` reads the rest strictly, at a higher price.
 """
 
 import json
@@ -12,26 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import identifier, literal
+from riskloom.functions.sql_text import identifier, let, literal
 
-_SPACE = r"[ \t\r\n]*+"
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
-_ASCII_STRING = r'"[ !#-\[\]-~]*+"'
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_NON_STANDARD_INFINITY = r"INF|\+Infinity"
-
 # Put before the content of every string, so that "1" and 1 still differ once both are text.
 _STRING_MARK = "="
 _NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
+_PARSER_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_damage')"
+
 
+def object_numbers(payload: str, fields: Sequence[str]) -> str:
+    """SQL for a struct of the ``value`` of each field, as in ``object_members``, and ``_damage``.
+
+    ``_damage`` is null exactly if the bytes or text in ``payload`` are one JSON object.
+    """
+    text = f"string({payload})"
+    schema = ", ".join([*(f"{identifier(field)} FLOAT" for field in fields), "_damage STRING"])
+    before_last_byte = f"string(substr(binary({payload}), 1, octet_length({payload}) - 1))"
+    is_trusted = f"""quick._damage IS NULL AND is_valid_utf8({text}) AND {_is_standard(text)}
+        AND endswith({text}, '}}') AND NOT contains({before_last_byte}, '}}')"""
+    values = ", ".join(f"{name}, members[{name}].value" for name in map(literal, fields))
+    picked = f"named_struct({values}, '_damage', if(members IS NULL, 'unreadable', NULL))"
+    strict = let("members", object_members(text), picked)
+    quick = f"from_json({text}, {literal(schema)}, {_PARSER_OPTIONS})"
+    return let("quick", quick, f"if({is_trusted}, quick, {strict})")
 
-def is_plain_object(text: str, fields: Sequence[str]) -> str:
-    """SQL for whether ``text`` is one flat ASCII object with only bare numbers under ``fields``."""
-    wanted = "|".join(rf"\Q{field}\E" for field in fields)
-    name = rf'"\w++"{_SPACE}:{_SPACE}'
-    member = rf'{_SPACE}(?:{name}(?:{_NUMBER}|NaN)|(?!"(?:{wanted})"){name}{_ASCII_STRING}){_SPACE}'
-    pattern = rf"\A{_SPACE}\{{{member}(?:,{member})*+\}}{_SPACE}\z"
-    return f"({text} RLIKE {literal(pattern)})"
+
+def _is_standard(text: str) -> str:
+    """SQL for whether ``text`` is free of the spellings of infinity that only Spark accepts."""
+    return f"NOT (contains({text}, 'INF') OR contains({text}, '+Infinity'))"
 
 
 def object_members(text: str) -> str:
@@ -51,10 +60,9 @@ def object_members(text: str) -> str:
         'value', if(entry.value IN ({words}), float(substr(entry.value, 2)), {number}))))"""
     last = "filter(sorted, (member, no) -> member.name IS DISTINCT FROM get(sorted, no + 1).name)"
     entry = "(member.name, named_struct('kind', member.kind, 'value', member.value))"
-    members = f"map_from_entries(transform({_let('sorted', by_name, last)}, member -> {entry}))"
+    members = f"map_from_entries(transform({let('sorted', by_name, last)}, member -> {entry}))"
     outside_strings = f"regexp_replace({text}, {literal(_STRING)}, '')"
-    is_standard = f"{outside_strings} NOT RLIKE {literal(_NON_STANDARD_INFINITY)}"
-    return f"if(is_valid_utf8({text}) AND {is_standard}, {members}, NULL)"
+    return f"if(is_valid_utf8({text}) AND {_is_standard(outside_strings)}, {members}, NULL)"
 
 
 def _entries(text: str) -> str:
@@ -66,15 +74,10 @@ def _entries(text: str) -> str:
     marked = f"""regexp_replace({text}, {literal(_STRING)}, '"{_STRING_MARK}$1"')"""
     envelope = f"""from_json(
         concat('{{"parts":[', {marked}, ',{{"last":0}}]}}'),
-        'parts ARRAY<MAP<STRING, STRING>>, damage STRING',
-        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage'))"""
-    is_whole = "envelope.damage IS NULL AND get(envelope.parts, 1)['last'] IS NOT NULL"
-    return _let("envelope", envelope, f"if({is_whole}, map_entries(get(envelope.parts, 0)), NULL)")
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that evaluates ``value`` a single time, however often ``body`` mentions ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+        'parts ARRAY<MAP<STRING, STRING>>, _damage STRING',
+        {_PARSER_OPTIONS})"""
+    is_whole = "envelope._damage IS NULL AND get(envelope.parts, 1)['last'] IS NOT NULL"
+    return let("envelope", envelope, f"if({is_whole}, map_entries(get(envelope.parts, 0)), NULL)")
 
 
 def to_object(fields: Sequence[str]) -> Column:

@@ -22,15 +22,25 @@ def literal_array(texts: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
 
 
+def literal_doubles(values: Iterable[float]) -> str:
+    """Write an array of finite 64-bit floats without losing a digit."""
+    return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS ARRAY<DOUBLE>)"
+
+
 def is_finite(value: str) -> str:
     """Test that a number is not null, NaN or infinite. Spark orders NaN above infinity."""
-    return f"((abs({value}) < float('inf')) IS TRUE)"
+    return f"((abs({value}) < double('inf')) IS TRUE)"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` a single time, however often ``body`` mentions it as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def computed_once(columns: Iterable[str]) -> str:
-    """Select costly columns such that no later filter on them repeats their computation.
+def fields_once(struct: str) -> str:
+    """Select a costly struct's fields such that no later filter on them repeats its computation.
 
     Spark pushes a filter through a projection by copying the expressions that it mentions, once per
     mention. It does not push one through a generator, even a generator of a single row.
     """
-    return f"inline_outer(array(struct({', '.join(columns)})))"
+    return f"inline_outer(array({struct}))"

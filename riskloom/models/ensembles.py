@@ -23,6 +23,10 @@ from riskloom.session import checkpoint
 
 # About 130 MB once packed.
 MAX_BROADCAST_NODES = 4_000_000
+# Up to this size, testing all of a tree's splits on all rows is quicker than following each row.
+MAX_SWEPT_NODES = 300
+
+Tree = dict[str, np.ndarray]
 
 
 class Limits(NamedTuple):
@@ -92,12 +96,15 @@ class LeafSums:
 
         @F.arrow_udf("array<double>")
         def leaf_sums(vectors: pa.Array) -> pa.Array:
-            answers = vectors.flatten().to_numpy(zero_copy_only=False)
-            row_starts = np.arange(len(vectors)) * n_features
+            by_row = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
+            answers = np.ascontiguousarray(by_row.T)
             sums = np.zeros((n_ensembles, len(vectors)))
             for tree, walks in load.value:
+                descend = _sweep if len(tree["value"]) <= MAX_SWEPT_NODES else _walk
                 for (max_depth, min_split), ensembles in walks.items():
-                    sums[ensembles] += _walk(tree, answers, row_starts, max_depth, min_split)
+                    values = tree["value"].take(descend(tree, answers, max_depth, min_split))
+                    for no in ensembles:
+                        sums[no] += values
             return pa.ListArray.from_arrays(range(0, sums.size + 1, n_ensembles), sums.T.ravel())
 
         return leaf_sums(feature_array(self._features))
@@ -121,7 +128,7 @@ def _divide(sizes: Sequence[tuple[int, int, int]]) -> list[list[tuple[int, int]]
     return loads
 
 
-def _pack(lists: pa.Table, no: int, features: Sequence[str]) -> dict[str, np.ndarray]:
+def _pack(lists: pa.Table, no: int, features: Sequence[str]) -> Tree:
     """Turn a tree into arrays. Node n's children are at 2n and 2n + 1, and a leaf is its own."""
     nodes = {field: lists[field][no].values for field in lists.column_names[2:]}
     is_leaf = nodes["leaf"].is_valid().to_numpy(zero_copy_only=False)
@@ -139,21 +146,31 @@ def _pack(lists: pa.Table, no: int, features: Sequence[str]) -> dict[str, np.nda
     }
 
 
-def _walk(
-    tree: dict[str, np.ndarray],
-    answers: np.ndarray,
-    row_starts: np.ndarray,
-    max_depth: int | None,
-    min_split: int,
-) -> np.ndarray:
-    """Move all rows down the tree together, a level at a time, and return the values reached."""
-    at = np.zeros(len(row_starts), dtype=np.intp)
-    for _ in range(max_depth or len(tree["feature"])):
-        goes_high = answers.take(row_starts + tree["feature"].take(at)) > tree["threshold"].take(at)
-        below = tree["children"].take(2 * at + goes_high).astype(np.intp)
+def _walk(tree: Tree, answers: np.ndarray, max_depth: int | None, min_split: int) -> np.ndarray:
+    """Move all rows down the tree together, a level at a time, and return the nodes reached."""
+    rows = np.arange(answers.shape[1])
+    at = np.zeros_like(rows)
+    for _ in range(max_depth or len(tree["value"])):
+        asked = answers.take(tree["feature"].take(at) * len(rows) + rows)
+        below = tree["children"].take(2 * at + (asked > tree["threshold"].take(at))).astype(np.intp)
         if min_split > 2:
             below = np.where(tree["n_rows"].take(at) < min_split, at, below)
         if np.array_equal(below, at):
             break
         at = below
-    return tree["value"].take(at)
+    return at
+
+
+def _sweep(tree: Tree, answers: np.ndarray, max_depth: int | None, min_split: int) -> np.ndarray:
+    """Return the same nodes as ``_walk``, by choosing between the results of each split's sides."""
+
+    def reached(node: int, depth: int) -> np.ndarray:
+        low, high = tree["children"][2 * node : 2 * node + 2].tolist()
+        is_too_small = min_split > 2 and tree["n_rows"][node] < min_split
+        if low == node or depth == max_depth or is_too_small:
+            return np.int16(node)
+        if_low, if_high = reached(low, depth + 1), reached(high, depth + 1)
+        goes_high = answers[tree["feature"][node]] > tree["threshold"][node]
+        return if_low + goes_high * (if_high - if_low)
+
+    return reached(0, 0)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.features import feature_array
 from riskloom.functions.metrics import confusion_counts, ratio
 from riskloom.functions.sql_text import identifier
 from riskloom.models.model import Model
@@ -13,33 +14,23 @@ from riskloom.operators.splits import random_order
 from riskloom.schema import columns_of
 from riskloom.sources.tables import small_table
 
-ROWS_PER_RING = 10_000
+ROWS_PER_RING = 500
 
 
 def shuffled_feature_drops(
     model: Model, usable: DataFrame, key: Sequence[str], n_shuffles: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Give ``base_f1`` and, per ``feature``, the mean ``f1_drop`` when its values are shuffled.
-
-    All features share each shuffle, every one with the others left unchanged, so the table is
-    exchanged once per shuffle and not once per feature as well.
-    """
-    scorer, columns = Scorer(model), columns_of(model.features)
-    base = scorer.score(usable).agg(*confusion_counts())
+    """Give ``base_f1`` and, per ``feature``, the mean ``f1_drop`` when its values are shuffled."""
+    scorer = Scorer(model)
+    scored = scorer.score(usable)
+    base = scored.agg(*confusion_counts())
     base_f1, n_rows = base.select(ratio("f1"), F.expr("tp + fp + fn + tn")).first()
 
-    repeated = usable.withColumn("shuffle_no", F.expr(f"explode(sequence(1, {n_shuffles}))"))
-    swapped = (
-        f"if(feature_no = {no}, donor.{column}, {column}) AS {column}"
-        for no, column in enumerate(map(identifier, columns))
-    )
-    variants = (
-        with_donors(repeated, key, columns, n_rows // ROWS_PER_RING + 1, seed)
-        .withColumn("feature_no", F.expr(f"explode(sequence(0, {len(columns) - 1}))"))
-        .selectExpr("shuffle_no", "feature_no", "label", *swapped)
-    )
+    rows = scored.select(*key, "label", "score", feature_array(model.features).alias("answers"))
+    paired = with_donors(rows, key, "answers", n_rows // ROWS_PER_RING + 1, n_shuffles, seed)
+    variants = paired.selectExpr("*", "posexplode_outer(donated) AS (feature_no, swapped_in)")
     means = (
-        scorer.score_each(variants)
+        _predict_variants(scorer, variants)
         .groupBy("feature_no", "shuffle_no")
         .agg(*confusion_counts())
         .groupBy("feature_no")
@@ -47,7 +38,7 @@ def shuffled_feature_drops(
     )
     features = small_table(
         usable.sparkSession,
-        [(no, column, base_f1) for no, column in enumerate(columns)],
+        [(no, column, base_f1) for no, column in enumerate(columns_of(model.features))],
         "feature_no INT, feature STRING, base_f1 DOUBLE",
     )
     return features.join(means, "feature_no", "left").selectExpr(
@@ -56,20 +47,37 @@ def shuffled_feature_drops(
 
 
 def with_donors(
-    rows: DataFrame, key: Sequence[str], columns: Sequence[str], n_rings: int, seed: int
+    rows: DataFrame, key: Sequence[str], column: str, n_rings: int, n_shuffles: int, seed: int
 ) -> DataFrame:
-    """Add ``donor``: the ``columns`` of another row, by a random permutation per ``shuffle_no``.
+    """Give each row once per ``shuffle_no``, with a random other row's ``column`` as ``donated``.
 
-    Rows are dealt at random into rings, and each takes the values of the next one around its ring.
-    So every row gives its values exactly once, and no global order is needed.
+    Rows are dealt at random into rings, and in shuffle n each takes from the row n places further
+    round its ring. So every shuffle is a permutation, and all of them cost one exchange together.
     """
-    ring_no, place = random_order([*key, "shuffle_no"], f"shuffle/{seed}")
-    ring = Window.partitionBy("shuffle_no", F.pmod(ring_no, F.lit(n_rings))).orderBy(place)
-    first = F.first("own").over(ring.rowsBetween(Window.unboundedPreceding, 0))
-    packed = rows.withColumn("own", F.struct(*columns))
-    others = [column for column in rows.columns if column not in columns]
-    donor = F.coalesce(F.lead("own").over(ring), first).alias("donor")
-    return packed.select(*others, "own", donor).select(*others, "own.*", "donor")
+    ring_no, place = random_order(key, f"shuffle/{seed}")
+    members = F.sort_array(F.collect_list(F.struct(place.alias("place"), *rows.columns)))
+    rings = rows.groupBy(F.pmod(ring_no, F.lit(n_rings))).agg(members.alias("ring"))
+    return (
+        rings.selectExpr("ring", "posexplode_outer(ring) AS (seat, own)")
+        .withColumn("shuffle_no", F.expr(f"explode(sequence(1, {n_shuffles}))"))
+        .withColumn("donated", F.expr("ring[(seat + shuffle_no) % size(ring)]")[column])
+        .select("own.*", "shuffle_no", "donated")
+        .drop("place")
+    )
+
+
+def _predict_variants(scorer: Scorer, variants: DataFrame) -> DataFrame:
+    """Predict for rows whose answer ``feature_no`` is replaced by ``swapped_in``."""
+    (model,) = scorer.models
+    if model.trees is None:
+        weight = F.lit(list(model.coefficients))[F.col("feature_no")]
+        moved = F.col("score") + weight * F.expr("swapped_in - answers[feature_no]")
+        return variants.withColumn("prediction", (moved > model.cutoff).cast("float"))
+    answers = (
+        f"if(feature_no = {no}, swapped_in, answers[{no}]) AS {identifier(column)}"
+        for no, column in enumerate(columns_of(model.features))
+    )
+    return scorer.score_each(variants.selectExpr("shuffle_no", "feature_no", "label", *answers))
 
 
 def impurity_importance(model: Model) -> DataFrame:

@@ -1,6 +1,6 @@
 """Applying models to tables and streams. Scoring never shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import feature_array, is_complete, weighted_sum
-from riskloom.functions.sql_text import literal_array
+from riskloom.functions.sql_text import literal, literal_doubles
 from riskloom.models.ensembles import LeafSums, Limits
 from riskloom.models.model import RANDOM_FOREST, Model
 from riskloom.schema import FEATURES
 
-_LEAF_SUMS = "_leaf_sums"
-
 
 class Scorer:
     """Models made ready for scoring. Their trees are loaded and sent to the executors only once.
@@ -27,51 +25,67 @@ class Scorer:
         pairs = zip(models, limits or [Limits()] * len(models), strict=True)
         ensembles = [(model, part) for model, part in pairs if model.trees is not None]
         self._leaf_sums = LeafSums(ensembles) if ensembles else None
+        linear = (name for model in models if model.trees is None for name in model.features)
+        self._weighted_features = list(dict.fromkeys(linear))
+        self._recipes = list(self._describe_models())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the one model's ``score``, ``probability`` and ``prediction``; null if incomplete."""
-        (model,), (value,) = self.models, self._scores()
-        scored = self._prepare(rows).withColumn("score", F.when(is_complete(model.features), value))
-        return self._interpret(scored, model_no="0")
+        (model,), (recipe,) = self.models, self._recipes
+        value = F.when(is_complete(model.features), self._score())
+        return self._finish(self._prepare(rows).withColumn("_model", F.expr(recipe)), value)
 
     def score_each(self, complete_rows: DataFrame) -> DataFrame:
         """Give each row once per model, as ``score`` does, with ``model_no`` and ``model_name``."""
-        scores = F.posexplode_outer(F.array(*self._scores())).alias("model_no", "score")
-        name = F.expr(f"{literal_array(model.name for model in self.models)}[model_no]")
-        scored = self._prepare(complete_rows).select("*", scores).withColumn("model_name", name)
-        return self._interpret(scored, model_no="model_no")
+        recipes = F.expr(f"explode_outer(array({', '.join(self._recipes)}))")
+        repeated = self._prepare(complete_rows).withColumn("_model", recipes)
+        named = repeated.select("*", "_model.model_no", "_model.model_name")
+        return self._finish(named, self._score())
 
     def flag(self, complete_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add one boolean column per model: whether it predicts 1."""
-        flags = {
-            column: value > model.cutoff
-            for column, model, value in zip(columns, self.models, self._scores(), strict=True)
-        }
-        return self._prepare(complete_rows).withColumns(flags).drop(_LEAF_SUMS)
+        rows = self._prepare(complete_rows)
+        for column, recipe in zip(columns, self._recipes, strict=True):
+            rows = rows.withColumn("_model", F.expr(recipe))
+            rows = rows.withColumn(column, self._score() > F.col("_model.cutoff"))
+        return rows.drop("_model", "_leaf_sums")
 
-    def _prepare(self, rows: DataFrame) -> DataFrame:
-        return self._leaf_sums.add_to(rows, _LEAF_SUMS) if self._leaf_sums else rows
+    def _describe_models(self) -> Iterator[str]:
+        """Write each model's numbers as a SQL struct, for one expression to serve all of them.
 
-    def _scores(self) -> list[Column]:
+        An expression per model would soon generate a method too long for the JVM to compile.
+        """
         tree_counts = enumerate(self._leaf_sums.tree_counts if self._leaf_sums else [])
-        scores = []
-        for model in self.models:
-            if model.trees is None:
-                scores.append(weighted_sum(model.features, model.coefficients) + model.intercept)
-                continue
-            no, n_trees = next(tree_counts)
-            leaves = F.col(_LEAF_SUMS)[no]
-            is_forest = model.family == RANDOM_FOREST
-            scores.append(leaves / n_trees if is_forest else leaves + model.intercept)
-        return scores
-
-    def _interpret(self, scored: DataFrame, model_no: str) -> DataFrame:
-        forests = ", ".join(str(model.family == RANDOM_FOREST) for model in self.models)
-        cutoffs = ", ".join(f"{model.cutoff}D" for model in self.models)
-        probability = F.expr(f"if(array({forests})[{model_no}], score, 1 / (1 + exp(-score)))")
-        prediction = F.expr(f"float(score > array({cutoffs})[{model_no}])")
-        meanings = {"probability": probability, "prediction": prediction}
-        return scored.withColumns(meanings).drop(_LEAF_SUMS)
+        for model_no, model in enumerate(self.models):
+            ensemble_no, n_trees = (-1, 0) if model.trees is None else next(tree_counts)
+            by_name = dict(zip(model.features, model.coefficients, strict=False))
+            weights = literal_doubles(by_name.get(name, 0) for name in self._weighted_features)
+            yield f"""named_struct(
+                'model_no', {model_no}, 'model_name', {literal(model.name)},
+                'is_forest', {model.family == RANDOM_FOREST}, 'cutoff', {model.cutoff}D,
+                'intercept', {float(model.intercept)!r}D, 'weights', {weights},
+                'ensemble_no', {ensemble_no}, 'n_trees', {n_trees})"""
+
+    def _prepare(self, rows: DataFrame) -> DataFrame:
+        return self._leaf_sums.add_to(rows, "_leaf_sums") if self._leaf_sums else rows
+
+    def _score(self) -> Column:
+        weighted = weighted_sum(self._weighted_features, "_model.weights") or "NULL"
+        leaves = "get(_leaf_sums, _model.ensemble_no)" if self._leaf_sums else "NULL"
+        return F.expr(f"""CASE
+            WHEN _model.ensemble_no < 0 THEN {weighted} + _model.intercept
+            WHEN _model.is_forest THEN {leaves} / _model.n_trees
+            ELSE {leaves} + _model.intercept END""")
+
+    @staticmethod
+    def _finish(rows: DataFrame, value: Column) -> DataFrame:
+        verdicts = rows.withColumn("score", value).withColumns(
+            {
+                "probability": F.expr("if(_model.is_forest, score, 1 / (1 + exp(-score)))"),
+                "prediction": F.expr("float(score > _model.cutoff)"),
+            }
+        )
+        return verdicts.drop("_model", "_leaf_sums")
 
 
 def score(model: Model, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import literal, literal_array
+from riskloom.functions.sql_text import literal, literal_array, literal_doubles
 from riskloom.models.model import LOGISTIC_REGRESSION, Model
 from riskloom.schema import DEPLOYED_MODEL
 from riskloom.sources.folders import finished_versions, next_version
@@ -20,7 +20,6 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     It is written as a new version, one Parquet row per tree. Until that write has finished,
     ``load_model`` still gives the previous version, which also stays available for a rollback.
     """
-    coefficients = ", ".join(f"{float(value)!r}D" for value in model.coefficients)
     trees = model.trees
     if trees is None:
         trees = spark.sql(f"SELECT NULL AS tree_id, CAST(NULL AS {NODES_TYPE}) AS nodes")
@@ -29,7 +28,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
         f"{literal(model.family)} AS family",
         f"{literal_array(model.features)} AS features",
         f"{float(model.intercept)!r}D AS intercept",
-        f"CAST(array({coefficients}) AS ARRAY<DOUBLE>) AS coefficients",
+        f"{literal_doubles(model.coefficients)} AS coefficients",
         f"bigint({model.n_rows or 'NULL'}) AS n_rows",
         "bigint(tree_id) AS tree_id",
         "nodes",

@@ -6,33 +6,30 @@ are handled where they lie, so a very large file is no slower than many small on
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import csv_text
-from riskloom.functions.features import is_complete
-from riskloom.functions.sql_text import computed_once, identifier, literal, literal_array
+from riskloom.functions.sql_text import (
+    fields_once,
+    identifier,
+    is_finite,
+    let,
+    literal,
+    literal_array,
+)
 from riskloom.operators.lookups import Lookup
 from riskloom.schema import EXPORT_LABEL, FEATURES, LABEL_COLUMN, columns_of
 
 LINE_KEY = ("file_name", "line_no")
 
-
-def _content() -> Column:
-    return csv_text.without_line_end(F.col("line_text"))
-
-
-def _is_data_line() -> Column:
-    return (F.col("line_no") > 1) & (F.trim(_content()) != "")
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(_is_data_line()).withColumn("fields", csv_text.split_fields(_content()))
+_CONTENT = csv_text.without_line_end("line_text")
+_IS_DATA_LINE = f"line_no > 1 AND trim({_CONTENT}) != ''"
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    names = csv_text.split_fields(csv_text.without_byte_order_mark(_content()))
-    return lines.where("line_no = 1").select("file_name", names.alias("names"))
+    names = csv_text.split_fields(csv_text.without_byte_order_mark(_CONTENT))
+    return lines.where("line_no = 1").selectExpr("file_name", f"{names} AS names")
 
 
 def parse_exports(
@@ -54,28 +51,24 @@ def parse_exports(
     layouts = layouts.where("NOT array_contains(places, -1)")
     placed = Lookup(layouts).attach(lines, ["file_name"], spread_by="line_no", how="left")
 
-    columns = [identifier(column) for column in (LABEL_COLUMN, *columns_of(features))]
-    numbers = (
-        f"{csv_text.number_sql(f'get(fields, places[{no}])')} AS {column}"
-        for no, column in enumerate(columns)
-    )
-    typed = _data_lines(placed).selectExpr(
-        *LINE_KEY, "line_text", "size(fields) - width AS n_extra", *numbers
+    status = f"""CASE
+        WHEN places IS NULL THEN 'bad_header'
+        WHEN size(fields) > width THEN 'too_many_fields'
+        WHEN NOT forall(slice(numbers, 2, {len(features)}), answer -> {is_finite("answer")})
+            THEN 'bad_feature'
+        WHEN numbers[0] = 0 OR numbers[0] = 1 THEN 'ok'
+        ELSE 'bad_label' END"""
+    numbers = csv_text.numbers_at("line_text", "fields", "places")
+    verdict = let("numbers", numbers, f"named_struct('status', {status}, 'numbers', numbers)")
+    typed = placed.where(_IS_DATA_LINE).selectExpr(
+        *LINE_KEY, "line_text", fields_once(let("fields", csv_text.split_fields(_CONTENT), verdict))
     )
-    status = (
-        F.when(F.col("n_extra").isNull(), "bad_header")
-        .when(F.col("n_extra") > 0, "too_many_fields")
-        .when(~is_complete(features), "bad_feature")
-        .when(F.col(LABEL_COLUMN).isin(0, 1), "ok")
-        .otherwise("bad_label")
+    values = (
+        f"get(if(status = 'ok', numbers, NULL), {no}) AS {identifier(column)}"
+        for no, column in enumerate([LABEL_COLUMN, *columns_of(features)])
     )
-    checked = typed.withColumn("status", status).selectExpr(
-        *LINE_KEY,
-        "status",
-        *(f"if(status = 'ok', {column}, NULL) AS {column}" for column in columns),
-        "if(status = 'ok', NULL, line_text) AS line_text",
-    )
-    return checked.selectExpr(*LINE_KEY, computed_once(["status", *columns, "line_text"]))
+    rejected_text = "if(status = 'ok', NULL, line_text) AS line_text"
+    return typed.selectExpr(*LINE_KEY, "status", *values, rejected_text)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -84,18 +77,23 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Absent and empty values, ``NA`` and ``NaN`` are missing, and one missing value makes a column of
     whole numbers a ``double``. Lines with more fields than their header are left out.
     """
-    values = _data_lines(lines).selectExpr(
+    data_lines = lines.where(_IS_DATA_LINE)
+    fields = data_lines.withColumn("fields", F.expr(csv_text.split_fields(_CONTENT)))
+    values = fields.selectExpr(
         "file_name", "size(fields) AS width", "posexplode_outer(fields) AS (place, value)"
     )
+    is_whole = f"NOT contains(value, '.') AND value RLIKE {literal(csv_text.WHOLE_NUMBER)}"
     # Counting by line width lets overlong lines be dropped after the lines have been reduced.
     by_width = values.groupBy("file_name", "place", "width").agg(
         F.expr("count(*) AS n_values"),
         F.expr("count_if(trim(value) NOT IN ('', 'NA', 'NaN')) AS n_present"),
-        F.count_if(F.col("value").rlike(csv_text.NUMBER)).alias("n_numbers"),
-        F.count_if(F.col("value").rlike(csv_text.WHOLE_NUMBER)).alias("n_whole"),
+        F.expr(f"count_if(value RLIKE {literal(csv_text.NUMBER)}) AS n_numbers"),
+        F.expr(f"count_if({is_whole}) AS n_whole"),
     )
     columns = _headers(lines).selectExpr(
-        "file_name", "size(names) AS header_width", "posexplode(names) AS (place, column_name)"
+        "file_name",
+        "size(names) AS header_width",
+        "posexplode_outer(names) AS (place, column_name)",
     )
     sums = (
         F.expr(f"sum(if(width <= header_width, {count}, 0)) AS {count}")
@@ -122,7 +120,7 @@ def compare_headers(
     lines: DataFrame, features: Sequence[str], label: str = EXPORT_LABEL
 ) -> DataFrame:
     """Report, for each file, how its header differs from the ordered list ``features``."""
-    files = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("n_lines"))
+    files = lines.groupBy("file_name").agg(F.expr(f"count_if({_IS_DATA_LINE}) AS n_lines"))
     named = files.join(_headers(lines), "file_name", "left")
     expected = literal_array(features)
     found = f"array_remove(names, {literal(label)})"

@@ -16,7 +16,7 @@ def usable_rows(
 ) -> DataFrame:
     """Keep rows with finite features and a label of 0 or 1, which becomes the integer ``label``."""
     usable = rows.where(F.col(label).isin(0, 1) & is_complete(features))
-    return usable.withColumn(label, (F.col(label) == 1).cast("int")).withColumnRenamed(label, "label")
+    return usable.withColumnRenamed(label, "label").withColumn("label", F.expr("int(label = 1)"))
 
 
 def with_balanced_weights(rows: DataFrame, label: str = "label") -> DataFrame:
@@ -38,7 +38,7 @@ def class_balance(rows: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Count each numeric column's unusable values and summarise its finite ones, in one scan."""
     values = rows.unpivot([], rows.columns, "column_name", "value")
-    frequencies = values.groupBy("column_name", F.col("value").cast("double").alias("value")).count()
+    frequencies = values.groupBy("column_name", F.expr("double(value) AS value")).count()
     every_column = small_table(
         rows.sparkSession,
         [(column, None, 0) for column in rows.columns],

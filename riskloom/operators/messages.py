@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import json_text
 from riskloom.functions.features import is_complete
-from riskloom.functions.sql_text import computed_once, identifier, is_finite, literal
+from riskloom.functions.sql_text import fields_once, identifier, is_finite, literal
 from riskloom.schema import FEATURES, columns_of
 from riskloom.session import checkpoint
 from riskloom.sources.tables import small_table
@@ -30,23 +30,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = FEATURES) -> DataFrame:
     """Add a float column per field, null without a number, and ``readable`` and ``scorable``."""
-    text = "string(payload)"
-    schema = ", ".join(f"{identifier(field)} FLOAT" for field in fields)
-    routed = messages.selectExpr("*", f"{json_text.is_plain_object(text, fields)} AS is_plain")
-    parsed = routed.selectExpr(
-        "*",
-        f"if(is_plain, from_json({text}, {literal(schema)}), NULL) AS plain",
-        f"if(is_plain, NULL, {json_text.object_members(text)}) AS members",
-    )
-    columns = [identifier(column) for column in columns_of(fields)]
-    values = (
-        f"ifnull(plain.{identifier(field)}, members[{literal(field)}].value) AS {column}"
-        for field, column in zip(fields, columns, strict=True)
-    )
-    kept = [identifier(column) for column in messages.columns]
-    flat = parsed.selectExpr(*kept, *values, "plain IS NOT NULL OR members IS NOT NULL AS readable")
-    checked = flat.withColumn("scorable", is_complete(fields))
-    return checked.selectExpr(*kept, computed_once([*columns, "readable", "scorable"]))
+    columns = ", ".join(map(identifier, columns_of(fields)))
+    numbers = f"{fields_once(json_text.object_numbers('payload', fields))} AS ({columns}, _damage)"
+    checks = {"readable": F.expr("_damage IS NULL"), "scorable": is_complete(fields)}
+    return messages.selectExpr("*", numbers).withColumns(checks).drop("_damage")
 
 
 def scorable_messages(messages: DataFrame, fields: Sequence[str] = FEATURES) -> DataFrame:
@@ -61,9 +48,9 @@ def parse_results(messages: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
 
 def with_identifiers(messages: DataFrame, schema: str) -> DataFrame:
-    """Add the members of ``schema``, such as ``"form_id STRING"``, that senders put in a payload."""
+    """Add the payload's members that ``schema`` lists, such as ``"form_id STRING"``."""
     identifiers = F.from_json(F.col("payload").cast("string"), schema)
-    return messages.withColumn("identifiers", identifiers).select(*messages.columns, "identifiers.*")
+    return messages.withColumn("_members", identifiers).select(*messages.columns, "_members.*")
 
 
 def explain_rejects(parsed: DataFrame, fields: Sequence[str] = FEATURES) -> DataFrame:

@@ -22,7 +22,7 @@ COPIES_PER_CHUNK = 10_000
 
 
 def random_order(key: Sequence[str], seed: str) -> list[Column]:
-    """Two independent 64-bit hashes of the key: a repeatable shuffle that has no ties in practice."""
+    """Two independent 64-bit hashes of the key: a repeatable shuffle with no ties in practice."""
     # xxhash64 skips nulls, so (NULL, 1) and (1, NULL) need flags to tell them apart.
     parts = ", ".join(f"isnull({column}), {column}" for column in map(identifier, key))
     return [F.expr(f"xxhash64({draw}, {literal(seed)}, {parts})") for draw in (0, 1)]
@@ -110,17 +110,20 @@ def assign_folds(
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy_no``, which counts identical rows, so that all columns together form a key.
+    """Add the key ``copy_id``: a 128-bit hash of the row, and its number among identical rows.
 
     Copies are counted before the shuffle and written out again after it. A row with very many
     copies is written out in chunks that are dealt to different tasks. -0.0 comes back as 0.0.
     """
-    counted = stage(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies")))
-    few = counted.where(f"n_copies <= {COPIES_PER_CHUNK}").withColumn("first_no", F.expr("1L"))
+    content = F.struct(*random_order(rows.columns, "content"))
+    counts = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies"))
+    counts = stage(counts.withColumn("content", content))
+    few = counts.where(f"n_copies <= {COPIES_PER_CHUNK}").withColumn("first_no", F.expr("1L"))
     many = (
-        counted.where(f"n_copies > {COPIES_PER_CHUNK}")
+        counts.where(f"n_copies > {COPIES_PER_CHUNK}")
         .withColumn("first_no", F.expr(f"explode(sequence(1L, n_copies, {COPIES_PER_CHUNK}L))"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "first_no")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "content", "first_no")
     )
     copy_no = f"explode(sequence(first_no, least(first_no + {COPIES_PER_CHUNK - 1}, n_copies)))"
-    return few.union(many).select(*rows.columns, F.expr(copy_no).alias("copy_no"))
+    copies = few.union(many).withColumn("copy_no", F.expr(copy_no))
+    return copies.select(*rows.columns, F.expr("struct(content, copy_no) AS copy_id"))

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the ``*_sql`` modules share. Each is a subquery over standard tables."""
+"""Pieces of DuckDB SQL over the standard tables, shared by the ``*_sql`` modules."""
 
 from collections.abc import Sequence
 
@@ -27,7 +27,8 @@ F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
 
 def usable(table: str = "offline_rows", label: str = "diabetesbinary") -> str:
     """The complete rows with a label of 0 or 1, which is added as ``label``."""
-    return f"(SELECT *, ({label} = 1)::INT AS label FROM {table} WHERE {label} IN (0, 1) AND {IS_COMPLETE})"
+    return f"""(
+    SELECT *, ({label} = 1)::INT AS label FROM {table} WHERE {label} IN (0, 1) AND {IS_COMPLETE})"""
 
 
 OFFLINE_FOLDS = f"""(
@@ -45,7 +46,8 @@ def scored(rows: str, models: str = "model_name = 'deployed'") -> str:
         SELECT row_number() OVER () AS case_no, *
         FROM (SELECT DISTINCT answers FROM given) JOIN saved_models ON {models}),
     nodes AS MATERIALIZED (
-        SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node_no, unnest(nodes, recursive := true)
+        SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node_no,
+               unnest(nodes, recursive := true)
         FROM model_trees),
     walk(case_no, answers, tree_id, node_no) AS (
         SELECT case_no, answers, tree_id, 0 FROM cases JOIN model_trees USING (model_name)
@@ -90,13 +92,15 @@ def members(objects: str, key: str) -> str:
 def topic_objects(table: str = "input_messages", topic: str = INPUT_TOPIC) -> str:
     """A topic's messages, with the text of the readable ones as ``object``."""
     return f"""(
-    SELECT *, {json_object("try(decode(payload))")} AS object FROM {table} WHERE topic = '{topic}')"""
+    SELECT *, {json_object("try(decode(payload))")} AS object
+    FROM {table} WHERE topic = '{topic}')"""
 
 
 def _parsed(objects: str, fields: Sequence[str]) -> str:
     values = ", ".join(f"max(number) FILTER (name = '{f}') AS {f.lower()}" for f in fields)
     return f"""(
-    SELECT topic, partition_no, offset_no, sent_at, payload, object IS NOT NULL AS readable, {values}
+    SELECT topic, partition_no, offset_no, sent_at, payload, object IS NOT NULL AS readable,
+           {values}
     FROM {objects} LEFT JOIN {members(objects, "partition_no, offset_no")}
     USING (partition_no, offset_no) GROUP BY ALL)"""
 
@@ -104,13 +108,15 @@ def _parsed(objects: str, fields: Sequence[str]) -> str:
 POSITIONS = """(
     SELECT reader_name, topic, partition_no, next_offset FROM reader_offsets
     QUALIFY row_number() OVER (
-        PARTITION BY reader_name, topic, partition_no ORDER BY saved_at DESC, next_offset DESC) = 1)"""
+        PARTITION BY reader_name, topic, partition_no
+        ORDER BY saved_at DESC, next_offset DESC) = 1)"""
 
 INPUTS = f"""(
     SELECT *, {IS_COMPLETE} AS scorable, {SENT_DATE} AS sent_date,
            coalesce(offset_no < next_offset, false) AS is_read
     FROM {_parsed(topic_objects(), FEATURES)}
-    LEFT JOIN (FROM {POSITIONS} WHERE reader_name = '{SCORING_READER}') USING (topic, partition_no))"""
+    LEFT JOIN (FROM {POSITIONS} WHERE reader_name = '{SCORING_READER}')
+    USING (topic, partition_no))"""
 
 SCORABLE_INPUTS = f"(FROM {INPUTS} WHERE scorable)"
 

@@ -31,7 +31,8 @@ TYPED_LINES = f"""{_LINES},
 typed AS (SELECT *, {_VALUES} FROM data_lines LEFT JOIN headers USING (file_name)),
 checked AS (
     SELECT *, CASE
-        WHEN list_has_all(names, {FEATURE_NAMES} || ['{EXPORT_LABEL}']) IS NOT TRUE THEN 'bad_header'
+        WHEN list_has_all(names, {FEATURE_NAMES} || ['{EXPORT_LABEL}']) IS NOT TRUE
+            THEN 'bad_header'
         WHEN len(fields) > len(names) THEN 'too_many_fields'
         WHEN NOT {IS_COMPLETE} THEN 'bad_feature'
         WHEN {LABEL_COLUMN} IN (0, 1) THEN 'ok' ELSE 'bad_label' END AS status
@@ -46,7 +47,8 @@ named AS (
 cells AS (
     SELECT named.*, line_no, trim(coalesce(fields[column_no], ''), ' ') AS cell,
            cell IN ('', 'NA', 'NaN') AS is_missing
-    FROM named LEFT JOIN data_lines ON named.file_name = data_lines.file_name AND len(fields) <= width)
+    FROM named LEFT JOIN data_lines
+    ON named.file_name = data_lines.file_name AND len(fields) <= width)
 SELECT file_name, column_no, column_name, count(line_no) FILTER (is_missing) AS n_missing,
        CASE WHEN count(line_no) = 0 THEN 'string'
             WHEN NOT bool_and(is_missing OR regexp_full_match(cell, '{_NUMBER}')) THEN 'string'
@@ -61,11 +63,12 @@ files AS (
            (SELECT features FROM saved_models WHERE model_name = 'deployed') AS features
     FROM (SELECT DISTINCT file_name FROM lines)
     LEFT JOIN headers USING (file_name)
-    LEFT JOIN (SELECT file_name, count(*) AS n_lines FROM data_lines GROUP BY ALL) USING (file_name))
+    LEFT JOIN (SELECT file_name, count(*) AS n_lines FROM data_lines GROUP BY 1) USING (file_name))
 SELECT file_name, n_lines, '{EXPORT_LABEL}' IN found AS has_label,
        coalesce(array_to_string(list_filter(features, lambda name: name NOT IN found), ','), '')
            AS missing_names,
-       coalesce(array_to_string(list_filter(unlabelled, lambda name: name NOT IN features), ','), '')
+       coalesce(
+           array_to_string(list_filter(unlabelled, lambda name: name NOT IN features), ','), '')
            AS extra_names,
        unlabelled = features AS same_order
 FROM files"""

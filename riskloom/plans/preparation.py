@@ -48,7 +48,7 @@ def assemble_feature_vectors(
 def split_keyless_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ``survey_rows`` 80/20, treating identical rows as the separate respondents they are."""
     rows = number_copies(usable_survey_rows(spark, data_dir))
-    sides = stratified_split(rows, rows.columns, OFFLINE_ONLINE)
+    sides = stratified_split(rows, ["copy_id"], OFFLINE_ONLINE)
     return sides.selectExpr("side", f"float(label) AS {LABEL_COLUMN}", *FEATURE_COLUMNS)
 
 

@@ -16,7 +16,8 @@ GROUP BY ALL"""
 
 FEATURE_VECTORS = f"""
 SELECT row_id, label,
-       list_transform(features, lambda name: [{COLUMNS}][list_position({FEATURE_NAMES}, name)]::DOUBLE)
+       list_transform(features,
+           lambda name: [{COLUMNS}][list_position({FEATURE_NAMES}, name)]::DOUBLE)
            AS feature_vector
 FROM {usable()} JOIN saved_models ON model_name = 'linear_2'"""
 

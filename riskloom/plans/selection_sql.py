@@ -22,5 +22,6 @@ WITH tested AS (
     FROM {scored(usable("survey_rows", "diabetes_binary"), "true")} GROUP BY ALL)
 SELECT family, model_name, mean_f1, {F1} AS test_f1,
        test_f1 > 0 AND 1 = row_number() OVER (ORDER BY test_f1 DESC,
-           list_position(['logistic_regression', 'random_forest', 'boosted_trees'], family)) AS chosen
+           list_position(['logistic_regression', 'random_forest', 'boosted_trees'], family))
+           AS chosen
 FROM ({RANKED_CANDIDATES}) LEFT JOIN tested USING (model_name) WHERE best"""

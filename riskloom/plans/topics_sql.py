@@ -37,7 +37,8 @@ FULL JOIN (SELECT unnest({FEATURE_NAMES}) AS name) USING (name)
 GROUP BY name"""
 
 COUNT_MISMATCHES = f"""
-WITH asked AS (SELECT {COLUMNS}, count(*) AS n FROM {INPUTS} WHERE scorable AND is_read GROUP BY ALL),
+WITH
+asked AS (SELECT {COLUMNS}, count(*) AS n FROM {INPUTS} WHERE scorable AND is_read GROUP BY ALL),
 answered AS (SELECT {COLUMNS}, count(*) AS n FROM {VALID_RESULTS} GROUP BY ALL)
 SELECT {COLUMNS}, coalesce(asked.n, 0) AS n_inputs, coalesce(answered.n, 0) AS n_results,
        CASE WHEN n_inputs = 0 THEN 'unexpected' WHEN n_results < n_inputs THEN 'lost'

@@ -57,7 +57,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: compact and prunable, for tables as large as the input."""
+    """Like ``checkpoint``, but as compact, prunable Parquet, for tables as large as the input."""
     path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -92,5 +92,6 @@ _EVENT_OBJECTS = f"(SELECT DISTINCT props, {json_object('props')} AS object FROM
 
 EVENT_NUMBERS = f"""
 SELECT event_id, number AS k
-FROM events LEFT JOIN (FROM {members(_EVENT_OBJECTS, "props")} WHERE name = 'k' AND isfinite(number))
+FROM events
+LEFT JOIN (FROM {members(_EVENT_OBJECTS, "props")} WHERE name = 'k' AND isfinite(number))
 USING (props)"""

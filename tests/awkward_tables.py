@@ -25,7 +25,7 @@ def _with_member(member: str, **answers) -> bytes:
 def _lines() -> list[dict]:
     files = {
         "ärger, v2.csv": [
-            f'﻿{HEADER},BMI," a, ""b"" ",\r',
+            f'\ufeff{HEADER},BMI," a, ""b"" ",\r',
             f"1,1,{ONES}",
             f'0,"2",{ONES},x,"open, to the end',
             f"-0, +.5e1 ,{ONES},,,\r",

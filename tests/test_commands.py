@@ -53,7 +53,8 @@ def test_the_stages_run_one_by_one(exports, lines, tmp_path, capsys):
     command("train", offline=offline, model=model, grids=json.dumps(GRIDS))
     assert "random_forest" in capsys.readouterr().out
     command("publish", online=online, broker=broker)
-    command("score", model=model, broker=broker, progress=tmp_path / "p1", quarantine=tmp_path / "q2")
+    folders = {"progress": tmp_path / "p1", "quarantine": tmp_path / "q2"}
+    command("score", model=model, broker=broker, **folders)
     for _ in range(2):
         command("results", broker=broker, table=tmp_path / "results", quarantine=tmp_path / "q3")
     results = pd.read_parquet(tmp_path / "results")
@@ -61,11 +62,11 @@ def test_the_stages_run_one_by_one(exports, lines, tmp_path, capsys):
 
     command("score-batch", model=model, online=online, table=tmp_path / "batch")
     assert multiset(pd.read_parquet(tmp_path / "batch")) == multiset(results)
-    folders = {"table": tmp_path / "files", "quarantine": tmp_path / "q4", "progress": tmp_path / "p2"}
+    folders = dict(table=tmp_path / "files", quarantine=tmp_path / "q4", progress=tmp_path / "p2")
     command("score-files", model=model, online=online, **folders)
     assert multiset(pd.read_parquet(tmp_path / "files")) == multiset(results)
 
-    folders = {"table": tmp_path / "hours", "progress": tmp_path / "p3", "output": tmp_path / "sums"}
+    folders = dict(table=tmp_path / "hours", progress=tmp_path / "p3", output=tmp_path / "sums")
     command("monitor", model=model, broker=broker, **folders)
     assert pd.read_parquet(tmp_path / "sums").n_flagged.sum() == results.prediction.sum()
     command("read", broker=broker, show=1)

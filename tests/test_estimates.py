@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.models.importance import with_donors
 from riskloom.operators.sketches import frequent_rows, percentile_cutoffs
@@ -60,12 +59,13 @@ def test_frequent_answers(spark, data_dir, messages):
 
 def test_frequent_rows_are_found_among_far_more_rare_ones(spark):
     value = "CASE id % 200 WHEN 0 THEN 0F WHEN 1 THEN -0F WHEN 2 THEN -1F ELSE float(id) END AS a"
-    ((found, estimate),) = rows_of(frequent_rows(spark.range(400_000).selectExpr(value), ["a"], 0.01))
+    rows = spark.range(400_000).selectExpr(value)
+    ((found, estimate),) = rows_of(frequent_rows(rows, ["a"], 0.01))
     assert found == 0 and estimate == pytest.approx(4000, abs=400)
 
 
 def test_bootstrap_intervals_match_resampled_rows(spark, data_dir, duck):
-    verdicts = duck.sql(f"SELECT model_name, label, prediction FROM {scored(usable(), 'true')}").df()
+    verdicts = duck.sql(f"FROM {scored(usable(), 'true')} ORDER BY row_id").df()
     intervals = rows_of(evaluation.bootstrap_f1_interval(spark, data_dir))
     assert [row[0] for row in intervals] == sorted(set(verdicts.model_name))
     draws = np.random.default_rng(5)
@@ -78,9 +78,8 @@ def test_bootstrap_intervals_match_resampled_rows(spark, data_dir, duck):
 
 
 def test_donors_form_a_different_permutation_for_each_shuffle(spark):
-    rows = spark.range(500).selectExpr("id", "id AS a", "explode(array(1, 2)) AS shuffle_no")
-    donors = with_donors(rows, ["id"], ["a"], n_rings=7, seed=0)
-    given = [row[2] for row in rows_of(donors.select("shuffle_no", "id", F.col("donor.a")))]
+    donors = with_donors(spark.range(500), ["id"], "id", n_rings=7, n_shuffles=2, seed=0)
+    given = [row[2] for row in rows_of(donors.select("shuffle_no", "id", "donated"))]
     first, second = np.array(given[:500]), np.array(given[500:])
     assert sorted(first) == sorted(second) == list(range(500))
     assert (first == second).mean() < 0.02 and abs(np.corrcoef(first, range(500))[0, 1]) < 0.15

@@ -94,7 +94,7 @@ def test_loaded_models_predict_like_the_fitted_ones(spark, data_dir, offline, on
         np.testing.assert_array_equal(rows[COLUMNS], online.sort_values(COLUMNS))
     risk = probabilities(linear, exact_logistic(offline))
     assert ((linear.prediction_loaded == (risk > 0.5)) | (abs(risk - 0.5) < 0.001)).all()
-    assert (linear.prediction_loaded.to_numpy() == forest.prediction_loaded.to_numpy()).mean() > 0.75
+    assert np.mean(linear.prediction_loaded.values == forest.prediction_loaded.values) > 0.75
 
 
 def test_contenders_are_tested_on_the_latest_rows(spark, data_dir, offline):

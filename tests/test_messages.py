@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from codecs import BOM_UTF8
 
 import numpy as np
 
@@ -19,12 +20,12 @@ NAMES = ['"a"', '"b"', '"a"', '"b"', '"A"', '"\\u0061"', '"last"', '"parts"', '"
 VALUES = """1 -0 2.5 27.3 1E+2 16777217 1e39 -1e400 123456789012345678901234567890 NaN Infinity
     -Infinity +INF -INF +Infinity nan 01 1. .5 +1 null true "1" "NaN" "-Infinity" "+INF" "INF" "="
     "\\"" "\\\\" "\\x" [] [1,{"a":2}] [1,,2] {"a":3} {"a":NaN}""".split()
-DAMAGE = [*(bytes([byte]) for byte in b"{}[],:\"\\' \n\x00\xff1"), b',{"last":0}]}', b"\xef\xbb\xbf"]
+DAMAGE = [bytes([byte]) for byte in b"{}[],:\"\\' \n\x00\xff1"] + [b',{"last":0}]}', BOM_UTF8]
 
 
 def random_payload(draw: random.Random) -> bytes:
     members = (
-        f"{draw.choice(NAMES)}:{draw.choice(['', ' '])}{draw.choice(VALUES[: draw.choice([6, 99])])}"
+        draw.choice(NAMES) + draw.choice([":", ": "]) + draw.choice(VALUES[: draw.choice([6, 99])])
         for _ in range(draw.randrange(5))
     )
     text = ("{" + ",".join(members) + "}").encode()
@@ -99,5 +100,6 @@ def test_floats_and_identifiers_survive_a_round_trip(spark):
 
 
 def test_results_hold_the_features_then_the_prediction_and_nothing_else(spark):
-    scored = small_table(spark, [(1, 2.5, 0.3, 0)], "prediction FLOAT, b FLOAT, score DOUBLE, a FLOAT")
+    schema = "prediction FLOAT, b FLOAT, score DOUBLE, a FLOAT"
+    scored = small_table(spark, [(1, 2.5, 0.3, 0)], schema)
     assert rows_of(encode_results(scored, ["A", "b"])) == [('{"A":0.0,"b":2.5,"prediction":1.0}',)]

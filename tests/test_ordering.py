@@ -1,4 +1,4 @@
-"""Ranks, running totals and lookups, with limits lowered so that small tables take the large paths."""
+"""Ranks, running totals and lookups. Limits are lowered so small tables take the large paths."""
 
 import itertools
 import random
@@ -57,7 +57,10 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, monkeypatch, limit
     assert "BroadcastHashJoin" in physical_plan(broadcast)
 
     monkeypatch.setattr(lookups, limit, 10)
-    fixed_plan = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    fixed_plan = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
     with settings(spark, fixed_plan):
         salted = lookups.Lookup(table).attach(rows, ["key"], "id", "left")
         assert "Broadcast" not in physical_plan(salted)

@@ -11,7 +11,10 @@ from tests.support import physical_plan
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
-    lengths = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}
+    lengths = {
+        "spark.sql.maxMetadataStringLength": "9999",
+        "spark.sql.debug.maxToStringFields": "999",
+    }
     with settings(spark, lengths):
         yield
 

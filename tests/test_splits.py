@@ -63,17 +63,17 @@ def test_copies_are_numbered_and_a_flood_of_them_is_spread(spark, monkeypatch):
     monkeypatch.setattr(splits, "COPIES_PER_CHUNK", 10)
     given = [(1, None)] * 995 + [(None, 1)] * 10 + [(2, 2)]
     numbered = splits.number_copies(small_table(spark, given, "a INT, b INT"))
-    assert Counter(rows_of(numbered)) == Counter(
+    assert Counter(rows_of(numbered.select("a", "b", "copy_id.copy_no"))) == Counter(
         (*row, no) for row, count in Counter(given).items() for no in range(1, count + 1)
     )
     tasks = numbered.groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in rows_of(tasks)) < 995
-    assert len(set(rows_of(numbered.select(splits.random_order(numbered.columns, "")[0])))) == 1006
+    assert numbered.select("copy_id").distinct().count() == len(given)
 
 
 def test_ten_copies_split_eight_and_two(spark):
     rows = splits.number_copies(small_table(spark, [(1, 27.5)] * 10, "label INT, bmi FLOAT"))
-    sides = splits.stratified_split(rows, rows.columns).groupBy("side").count()
+    sides = splits.stratified_split(rows, ["copy_id"]).groupBy("side").count()
     assert rows_of(sides) == [("test", 2), ("train", 8)]
 
 
@@ -91,7 +91,11 @@ def test_the_latest_fifth_is_held_out(spark):
 
 @pytest.mark.parametrize(
     ("sizes", "weights", "balance"),
-    [((8, 2), {0: 0.625, 1: 2.5}, (8, 2, 4.0)), ((3,), {0: 1.0}, (3, 0, None)), ((), {}, (0, 0, None))],
+    [
+        ((8, 2), {0: 0.625, 1: 2.5}, (8, 2, 4.0)),
+        ((3,), {0: 1.0}, (3, 0, None)),
+        ((), {}, (0, 0, None)),
+    ],
 )
 def test_class_weights(spark, sizes, weights, balance):
     rows = classes(spark, sizes)
@@ -111,7 +115,8 @@ def test_train_test_split_of_the_offline_table(spark, data_dir, duck):
 
 def test_keyless_split_keeps_every_copy(spark, data_dir, duck):
     sides = preparation.split_keyless_rows(spark, data_dir).toArrow()
-    given = duck.sql(f"SELECT label::FLOAT, {COLUMNS} FROM {usable('survey_rows', 'diabetes_binary')}")
+    table = usable("survey_rows", "diabetes_binary")
+    given = duck.sql(f"SELECT label::FLOAT, {COLUMNS} FROM {table}")
     assert rows_of(sides.drop("side")) == rows_of(given.to_arrow_table())
     online = Counter(row[1] for row in rows_of(sides) if row[0] == "online")
     assert online == binary_quota(sides["diabetesbinary"].to_pylist())
@@ -119,7 +124,8 @@ def test_keyless_split_keeps_every_copy(spark, data_dir, duck):
 
 def test_many_classes_share_places_by_largest_remainder(spark, data_dir, duck):
     sides = rows_of(preparation.split_many_classes(spark, data_dir))
-    given = duck.sql("SELECT vec_id, label FROM embeddings WHERE label NOTNULL ORDER BY 1").fetchall()
+    labelled = "SELECT vec_id, label FROM embeddings WHERE label IS NOT NULL ORDER BY vec_id"
+    given = duck.sql(labelled).fetchall()
     assert [row[:2] for row in sides] == given
     sizes, places = Counter(label for _, label in given), math.ceil(len(given) / 5)
     quota = Counter({label: places * size // len(given) for label, size in sizes.items()})

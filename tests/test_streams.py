@@ -21,7 +21,13 @@ from riskloom.streaming.files import start_export_evaluation, start_row_scoring
 from riskloom.streaming.labelled import start_refitting
 from riskloom.streaming.monitors import flag_totals
 from riskloom.streaming.resends import read_scored_once, start_scoring_once
-from riskloom.streaming.scoring import halts, start_scoring, start_strict_scoring, to_table, to_topic
+from riskloom.streaming.scoring import (
+    halts,
+    start_scoring,
+    start_strict_scoring,
+    to_table,
+    to_topic,
+)
 from tests.support import NOON, arrive, bmi_rule, exact_logistic, message, payload, rows_of
 
 LIGHT, HEAVY = payload(BMI=20), payload(BMI=40)
@@ -50,7 +56,7 @@ def crashing_after(step):
     return run_and_crash
 
 
-def test_a_crash_and_a_new_model_neither_lose_nor_repeat_a_message(spark, tmp_path, inbox, messages):
+def test_a_crash_and_a_new_model_lose_and_repeat_nothing(spark, tmp_path, inbox, messages):
     results = FolderTopic("results", f"{tmp_path}/results")
 
     def run(model, deliver):

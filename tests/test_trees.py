@@ -91,7 +91,7 @@ def test_a_short_boosting_run_is_the_beginning_of_a_long_one(examples):
 def test_the_forest_grid(spark, data_dir, duck):
     scores = rows_of(training.grid_search_forest(spark, data_dir))
     assert [row[1:4] for row in scores] == [
-        (depth, split, trees) for depth in (10, 20, None) for split in (2, 5) for trees in (100, 200)
+        (depth, split, size) for depth in (10, 20, None) for split in (2, 5) for size in (100, 200)
     ]
     floor = f1_of_flagging_all(duck.sql(f"FROM {usable()}").df().label)
     best = max(scores, key=lambda row: row[6])
