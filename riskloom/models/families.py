@@ -24,6 +24,9 @@ from riskloom.session import run_together, scratch_path, stage
 Params = Mapping[str, Any]
 
 MAX_ITERATIONS = 500
+# Coefficients end within about 0.00001 of the optimum. Any tighter, and the solver spends passes on
+# gains that rounding hides.
+TOLERANCE = 1e-7
 MAX_BINS = 128
 # MLlib's greatest depth, which stands for an unlimited one.
 MAX_DEPTH = 30
@@ -47,7 +50,7 @@ def fit_logistic(training: TrainingSet, c: float = 1.0, weighting: str = "balanc
         regParam=1 / (c * training.total_weight(weighting)),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=1e-10,
+        tol=TOLERANCE,
         weightCol="weight",
     ).fit(training.weighted(weighting))
     return Model(

@@ -1,6 +1,6 @@
 """Applying models to tables and streams. Scoring never shuffles."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +112,12 @@ def apply_predictor(
 
     complete = rows.where(is_complete(features))
     return complete.withColumn("prediction", classes(feature_array(features)))
+
+
+def prediction_step(
+    model: Model | object, features: Sequence[str] = FEATURES
+) -> Callable[[DataFrame], DataFrame]:
+    """Return a step that adds ``prediction`` to complete rows, for a model or any predictor."""
+    if isinstance(model, Model):
+        return Scorer(model).score
+    return lambda rows: apply_predictor(model, rows, features)

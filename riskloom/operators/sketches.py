@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import identifier
 
 # A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # The summaries of all tasks are first merged in this many groups, so that no task merges them all.
@@ -59,8 +59,10 @@ def frequent_rows(rows: DataFrame, columns: Sequence[str], share: float) -> Data
         F.expr("count(*) AS n_rows"),
         F.expr(f"approx_top_k_accumulate({item}, {tracked}) AS sketch"),
     )
-    whole = parts.selectExpr(
-        "sum(n_rows) AS n_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # Grouped by a constant, since an ungrouped merge fails in a task that has no summary to merge.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
     )
     items = whole.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
     values = (

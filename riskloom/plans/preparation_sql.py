@@ -4,14 +4,16 @@ from riskloom.plans.common_sql import COLUMNS, FEATURE_NAMES, usable
 
 COLUMN_PROFILE = """
 SELECT column_name,
-       count(*) FILTER (cell IS NULL) AS n_null,
+       count(*) FILTER (is_null) AS n_null,
        count(*) FILTER (isnan(cell)) AS n_nan,
        count(*) FILTER (isinf(cell)) AS n_infinite,
        count(finite) AS n_finite,
        count(DISTINCT finite) AS n_distinct,
        min(finite) AS min_value, max(finite) AS max_value, avg(finite) AS mean_value
-FROM (SELECT *, if(isfinite(cell), cell::DOUBLE, NULL) AS finite
-      FROM survey_rows UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
+FROM (DESCRIBE survey_rows) LEFT JOIN (
+    SELECT *, cell IS NULL AS is_null, if(isfinite(cell), cell::DOUBLE, NULL) AS finite
+    FROM survey_rows UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
+USING (column_name)
 GROUP BY ALL"""
 
 FEATURE_VECTORS = f"""

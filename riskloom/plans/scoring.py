@@ -1,16 +1,14 @@
 """Jobs that score whole tables."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_date
 from riskloom.functions.features import is_complete
 from riskloom.models.model import Model
+from riskloom.models.rules import SCREENING_RULE
 from riskloom.models.scoring import Scorer, apply_predictor, score
 from riskloom.models.store import catalogue_model, catalogue_models
 from riskloom.operators.messages import (
@@ -20,7 +18,7 @@ from riskloom.operators.messages import (
     scorable_messages,
 )
 from riskloom.plans.topics import input_by_progress
-from riskloom.schema import CORRECTION_TOPIC, DEPLOYED_MODEL, FEATURE_COLUMNS, FEATURES
+from riskloom.schema import CORRECTION_TOPIC, DEPLOYED_MODEL, FEATURE_COLUMNS
 from riskloom.session import scratch_path, stage
 from riskloom.sources.folders import replace_table
 from riskloom.sources.keyed_table import KeyedTable
@@ -28,28 +26,6 @@ from riskloom.sources.tables import input_topic, past_result_topic, read_table
 from riskloom.sources.topics import Topic, open_topic
 
 
-@dataclass(frozen=True)
-class PointsRule:
-    """A pen-and-paper screening rule: flag a respondent whose points exceed ``cutoff``."""
-
-    points: Mapping[str, float]
-    cutoff: float
-
-    def predict(self, answers: np.ndarray) -> np.ndarray:
-        """Return 0 or 1 for each row of answers in model order."""
-        if not np.isfinite(answers).all():
-            raise ValueError("The rule needs finite answers.")
-        totals = sum(
-            points * answers[:, FEATURES.index(name)] for name, points in self.points.items()
-        )
-        return (totals > self.cutoff).astype(int)
-
-
-SCREENING_RULE = PointsRule(
-    {"HighBP": 8, "HighChol": 5, "BMI": 1, "GenHlth": 4, "Age": 1, "HeartDiseaseorAttack": 4}, 63.5
-)
-
-
 def score_table(model: Model, rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and their ``prediction``, null if incomplete."""
     return replace_table(score(model, rows).drop("score", "probability"), path)

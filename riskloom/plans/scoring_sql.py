@@ -11,10 +11,11 @@ TREE_PREDICTIONS = f"""
 SELECT row_id, model_name, probability, prediction
 FROM {scored(f"(FROM offline_rows WHERE {IS_COMPLETE})", "family != 'logistic_regression'")}"""
 
-RULE_PREDICTIONS = f"""
-SELECT *, (8 * highbp::DOUBLE + 5 * highchol::DOUBLE + bmi + 4 * genhlth::DOUBLE + age
-           + 4 * heartdiseaseorattack::DOUBLE > 63.5)::FLOAT AS prediction
-FROM online_rows WHERE {IS_COMPLETE}"""
+RULE_VERDICT = """
+    (8 * highbp::DOUBLE + 5 * highchol::DOUBLE + bmi + 4 * genhlth::DOUBLE + age
+     + 4 * heartdiseaseorattack::DOUBLE > 63.5)::FLOAT AS prediction"""
+
+RULE_PREDICTIONS = f"SELECT *, {RULE_VERDICT} FROM online_rows WHERE {IS_COMPLETE}"
 
 BACKFILLED_PREDICTIONS = f"""
 SELECT partition_no, offset_no, sent_date, model_name, prediction

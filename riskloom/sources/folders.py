@@ -4,11 +4,14 @@ Spark adds a ``_SUCCESS`` file when a write has finished. A folder without one i
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _VERSION = re.compile(r"version=(\d+)")
+_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,12 +27,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_names(spark: SparkSession, path: str) -> int:
-    """Return the number of names in a folder without fetching them."""
-    system, location = _locate(spark, path)
-    return len(system.listStatus(location)) if system.exists(location) else 0
-
-
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder has run to its end."""
     system, marker = _locate(spark, f"{path}/_SUCCESS")
@@ -41,7 +38,7 @@ def _version_numbers(spark: SparkSession, path: str) -> list[int]:
     return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
-def finished_versions(spark: SparkSession, path: str):
+def finished_versions(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the finished ``version=N`` folders under ``path``, the newest first."""
     for number in _version_numbers(spark, path):
         if is_finished(spark, folder := f"{path}/version={number}"):
@@ -77,7 +74,23 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path, recursiveFileLookup=True)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier job's output, such as its input."""
+    foreign = [name for name in list_names(spark, path) if not name.startswith(_OUTPUT_NAMES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which no job wrote. Use another folder.")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of the Parquet table at ``path``, and return the written table."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """Return a reader that takes every new file. By default Spark skips those over a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is None:
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)

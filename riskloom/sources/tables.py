@@ -15,6 +15,7 @@ from riskloom.schema import (
     MESSAGE_SCHEMA,
     PAST_RESULT_TOPIC,
 )
+from riskloom.sources.folders import file_stream
 from riskloom.sources.topics import FolderTopic
 
 NODES_TYPE = "ARRAY<STRUCT<feature STRING, threshold DOUBLE, low INT, high INT, leaf DOUBLE>>"
@@ -54,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table as a stream of its files."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = file_stream(spark).schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 

@@ -5,14 +5,15 @@ no job depends on which it is given.
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schema import MESSAGE_SCHEMA
-from riskloom.sources.folders import Batch, append_batch, count_names
+from riskloom.sources.folders import Batch, append_batch, file_stream, list_names
 
 KAFKA_SCHEME = "kafka://"
 
@@ -101,25 +102,29 @@ class FolderTopic:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._load(reader)
+        return self._load(file_stream(spark, self.files_per_batch))
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        first_offset = count_names(messages.sparkSession, self.path) * _OFFSETS_PER_WRITE
+        batch = batch or Batch(uuid.uuid4().hex)
+        write_no = self._write_number(messages.sparkSession, batch)
         place_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE
         records = messages.select(
             F.lit(self.name).alias("topic"),
             F.spark_partition_id().cast("bigint").alias("partition_no"),
-            (place_in_task + first_offset).alias("offset_no"),
+            (place_in_task + write_no * _OFFSETS_PER_WRITE).alias("offset_no"),
             F.current_timestamp().alias("sent_at"),
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("payload").cast("binary"),
         )
-        append_batch(records, self.path, batch or Batch(f"published-{uuid.uuid4().hex}"))
+        append_batch(records, self.path, replace(batch, name=f"{write_no:010d}-{batch.name}"))
 
-    def _load(self, reader) -> DataFrame:
+    def _write_number(self, spark: SparkSession, batch: Batch) -> int:
+        """Number the writes in order, so that their offsets rise. A retry keeps its number."""
+        folders = (name.partition("-") for name in list_names(spark, self.path))
+        numbers = {name: int(number) for number, _, name in folders if number.isdigit()}
+        return numbers.get(batch.name, max(numbers.values(), default=-1) + 1)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         messages = reader.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         return messages.where(F.col("topic") == self.name)
 

@@ -13,6 +13,8 @@ Deliver = Callable[[DataFrame, Batch], None]
 
 # Totals have few keys and are summed inside each task first, so a few state stores serve any rate.
 TOTALS_PARTITIONS = 4
+# Every batch of totals adds a version to their table, so batches are spaced out.
+TOTALS_INTERVAL = "1 minute"
 
 
 def start_batches(
@@ -21,20 +23,21 @@ def start_batches(
     progress_path: str,
     follow: bool = False,
     output_mode: str = "append",
+    interval: str = "0 seconds",
 ) -> StreamingQuery:
     """Hand each batch of a stream to ``deliver``, resuming from ``progress_path``.
 
     A batch that is replayed after a crash has the same rows and the same name as before. The query
-    ends when the backlog is done or, with ``follow``, runs until it is stopped.
+    ends when the backlog is done or, with ``follow``, looks for more every ``interval`` until it is
+    stopped.
     """
 
     def handle(rows: DataFrame, batch_no: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         deliver(rows, Batch(f"batch-{stream_id}-{batch_no:010d}"))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    if not follow:
-        writer = writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if follow else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
     return writer.start(checkpointLocation=progress_path)
 
 
@@ -47,8 +50,9 @@ def start_totals(
     totals and not increments, so a replayed batch writes the same values again. There is no
     watermark: a late row counts however late it is.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(TOTALS_PARTITIONS)}
-    with settings(totals.sparkSession, partitions):
-        return start_batches(
-            totals, lambda rows, _: table.upsert(rows), progress_path, follow, "update"
-        )
+
+    def upsert(changed: DataFrame, _: Batch) -> None:
+        table.upsert(changed)
+
+    with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(TOTALS_PARTITIONS)}):
+        return start_batches(totals, upsert, progress_path, follow, "update", TOTALS_INTERVAL)

@@ -13,11 +13,14 @@ from riskloom.plans.common_sql import (
     usable,
 )
 from riskloom.plans.exports_sql import TYPED_LINES
+from riskloom.plans.scoring_sql import RULE_VERDICT
 
 _SCORED_INPUTS = scored(SCORABLE_INPUTS)
 
 RESULT_MESSAGES = f"SELECT {COLUMNS}, prediction FROM {_SCORED_INPUTS}"
 
+RULE_RESULT_MESSAGES = f"SELECT {COLUMNS}, {RULE_VERDICT} FROM {SCORABLE_INPUTS}"
+
 QUARANTINE = f"""
 SELECT partition_no, offset_no, payload,
        CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'empty'

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.models.model import Model
-from riskloom.models.scoring import Scorer
+from riskloom.models.rules import SCREENING_RULE
+from riskloom.models.scoring import prediction_step
 from riskloom.models.store import catalogue_model
 from riskloom.operators.lookups import Lookup
 from riskloom.operators.messages import (
@@ -46,7 +47,7 @@ def to_table(path: str, *columns: Column | str) -> Deliver:
 
 def start_scoring(
     messages: DataFrame,
-    model: Model,
+    model: Model | object,
     deliver: Deliver,
     progress_path: str,
     quarantine_path: str | None = None,
@@ -56,16 +57,17 @@ def start_scoring(
     """Score every scorable message and deliver it. No message can stop the stream.
 
     Unscorable messages go to ``quarantine_path`` unchanged, with a reason, or else are skipped. The
-    saved progress does not depend on the model, so a restart may bring another one.
+    saved progress does not depend on the model, so a restart may bring another one. It may also be
+    any predictor that ``apply_predictor`` accepts.
     """
-    scorer = Scorer(model)
+    predict = prediction_step(model, features)
 
     def score_batch(rows: DataFrame, batch: Batch) -> None:
         if quarantine_path is None:
-            deliver(scorer.score(scorable_messages(rows, features)), batch)
+            deliver(predict(scorable_messages(rows, features)), batch)
             return
         with cached(_parse_for_routing(rows, features)) as parsed:
-            deliver(scorer.score(parsed.where("scorable")), batch)
+            deliver(predict(parsed.where("scorable")), batch)
             rejects = explain_rejects(parsed.where("NOT scorable"), features)
             append_batch(rejects, quarantine_path, batch)
 
@@ -74,7 +76,7 @@ def start_scoring(
 
 def start_strict_scoring(
     messages: DataFrame,
-    model: Model,
+    model: Model | object,
     deliver: Deliver,
     progress_path: str,
     blockers_path: str,
@@ -86,20 +88,20 @@ def start_strict_scoring(
     Those messages are recorded in ``blockers_path``. The batch stays open, so a restart fails there
     again, and ``start_scoring`` with the same progress gets past it without losing a message.
     """
-    scorer = Scorer(model)
+    predict = prediction_step(model, features)
 
     def score_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(_parse_for_routing(rows, features)) as parsed:
             rejects = explain_rejects(parsed.where("NOT scorable"), features)
             earliest = F.min_by(F.struct(*rejects.columns), "offset_no").alias("first")
-            blockers = checkpoint(rejects.groupBy("partition_no").agg(earliest).select("first.*"))
-            blocker = blockers.orderBy("partition_no").drop("payload").first()
+            blockers = Lookup(rejects.groupBy("partition_no").agg(earliest).select("first.*")).table
+            blocker = blockers.orderBy("partition_no").first()
             if blocker:
                 batch = replace(batch, final=False)
-                stops = blockers.selectExpr("partition_no", "offset_no AS stop")
-                parsed = Lookup(stops).attach(parsed, ["partition_no"], "offset_no", "left")
+                stops = Lookup(blockers.selectExpr("partition_no", "offset_no AS stop"))
+                parsed = stops.attach(parsed, ["partition_no"], spread_by="offset_no", how="left")
                 parsed = parsed.where("stop IS NULL OR offset_no < stop").drop("stop")
-            deliver(scorer.score(parsed), batch)
+            deliver(predict(parsed), batch)
             append_batch(blockers, blockers_path, batch)
         if blocker:
             raise BadMessageError(
@@ -127,13 +129,12 @@ def _parse_for_routing(messages: DataFrame, features: Sequence[str]) -> DataFram
     return parsed.withColumn("payload", F.expr("if(scorable, NULL, payload)"))
 
 
-def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the input topic into a new result topic, and return that topic's messages, parsed."""
+def _score_into_topic(spark: SparkSession, data_dir: str, model: Model | object) -> DataFrame:
     folder = scratch_path(spark, "scoring")
     results = open_topic(f"{folder}/topics", RESULT_TOPIC)
     start_scoring(
         input_topic(data_dir).stream(spark),
-        catalogue_model(spark, data_dir),
+        model,
         to_topic(results),
         f"{folder}/progress",
         f"{folder}/quarantine",
@@ -141,6 +142,18 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_results(results.read(spark)).select(*FEATURE_COLUMNS, "prediction")
 
 
+def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the input topic into a new result topic, and return that topic's messages, parsed."""
+    return _score_into_topic(spark, data_dir, catalogue_model(spark, data_dir))
+
+
+def stream_custom_predictor(
+    spark: SparkSession, data_dir: str, predictor: object = SCREENING_RULE
+) -> DataFrame:
+    """Like ``score_message_stream``, but with a predictor from outside this library."""
+    return _score_into_topic(spark, data_dir, predictor)
+
+
 def stream_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the input topic, and return the messages that were quarantined, with their reasons."""
     folder = scratch_path(spark, "scoring")

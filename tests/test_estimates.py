@@ -62,6 +62,7 @@ def test_frequent_rows_are_found_among_far_more_rare_ones(spark):
     rows = spark.range(400_000).selectExpr(value)
     ((found, estimate),) = rows_of(frequent_rows(rows, ["a"], 0.01))
     assert found == 0 and estimate == pytest.approx(4000, abs=400)
+    assert rows_of(frequent_rows(rows.where("a = -2"), ["a"], 0.01)) == []
 
 
 def test_bootstrap_intervals_match_resampled_rows(spark, data_dir, duck):

@@ -19,7 +19,7 @@ from tests.support import rows_of
 NAMES = ['"a"', '"b"', '"a"', '"b"', '"A"', '"\\u0061"', '"last"', '"parts"', '""', '"é:"']
 VALUES = """1 -0 2.5 27.3 1E+2 16777217 1e39 -1e400 123456789012345678901234567890 NaN Infinity
     -Infinity +INF -INF +Infinity nan 01 1. .5 +1 null true "1" "NaN" "-Infinity" "+INF" "INF" "="
-    "\\"" "\\\\" "\\x" [] [1,{"a":2}] [1,,2] {"a":3} {"a":NaN}""".split()
+    "\\"" "\\\\" "\\x" [] [1,{"a":2}] [1,,2] {"a":3} {"a":NaN} ["\\ud800"] ["\\x"] [01]""".split()
 DAMAGE = [bytes([byte]) for byte in b"{}[],:\"\\' \n\x00\xff1"] + [b',{"last":0}]}', BOM_UTF8]
 
 

@@ -1,6 +1,7 @@
 """Streams across batches, restarts and crashes. All respondents and bad messages are made up."""
 
 import json
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -154,6 +155,7 @@ def test_each_landed_file_is_scored_once_and_never_by_position(spark, tmp_path,
     (inbox / "a.csv").write_text(csv_text(FEATURES, {"BMI": 40}, {"BMI": "", "Age": 5}))
     run()
     (inbox / "b.csv").write_text(csv_text(FEATURES, {"BMI": 40}, {"BMI": 20}))
+    os.utime(inbox / "b.csv", (0, NOON.timestamp()))
     run()
     assert read(spark, tmp_path / "scored", "bmi", "prediction") == [(20, 0), (40, 1), (40, 1)]
     assert read(spark, tmp_path / "incomplete", "bmi", "age") == [(None, 5)]
