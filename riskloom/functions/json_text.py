@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import identifier, let, literal
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 # Put before the content of every string, so that "1" and 1 still differ once both are text.
 _STRING_MARK = "="
 _NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
@@ -71,7 +71,7 @@ def _entries(text: str) -> str:
     The text is parsed inside an envelope, followed by an object with an unmarked name that the text
     cannot contain. Finding that object in second place proves that nothing was left over.
     """
-    marked = f"""regexp_replace({text}, {literal(_STRING)}, '"{_STRING_MARK}$1"')"""
+    marked = f"""regexp_replace({text}, {literal(_STRING)}, '"{_STRING_MARK}$1')"""
     envelope = f"""from_json(
         concat('{{"parts":[', {marked}, ',{{"last":0}}]}}'),
         'parts ARRAY<MAP<STRING, STRING>>, _damage STRING',

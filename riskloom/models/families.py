@@ -4,6 +4,7 @@ Every fit runs over all its rows on the cluster, and class weights are counted o
 """
 
 import itertools
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -34,10 +35,10 @@ MAX_DEPTH = 30
 # large the table is, and has no effect until a class has over a quarter of a million rows.
 MIN_LEAF_SHARE = 2.0**-19
 
-# MLlib keeps a growing forest in memory and sends its nodes with every task, so forests are grown
-# a few trees at a time and each part is written out as soon as it is done.
-MAX_TREES_PER_FIT = 25
-MAX_NODES_PER_FIT = 2_000_000
+# MLlib keeps a growing forest in memory and sends its nodes with every task. So a forest is grown
+# in parts of limited size, a few at a time, and each is written out as soon as it is done.
+MIN_FOREST_PARTS = 4
+MAX_NODES_PER_PART = 2_000_000
 _FOREST_FITS = threading.BoundedSemaphore(8)
 
 
@@ -77,7 +78,7 @@ def fit_forest(
     """
     rows = training.weighted("balanced")
     nodes_per_tree = min(training.n_rows, 2 / MIN_LEAF_SHARE, 2 << (max_depth or MAX_DEPTH))
-    step = max(1, min(MAX_TREES_PER_FIT, int(MAX_NODES_PER_FIT / nodes_per_tree)))
+    step = math.ceil(min(n_trees / MIN_FOREST_PARTS, MAX_NODES_PER_PART // nodes_per_tree))
 
     def grow(first_tree: int) -> DataFrame:
         estimator = RandomForestClassifier(

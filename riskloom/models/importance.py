@@ -52,7 +52,7 @@ def with_donors(
     """Give each row once per ``shuffle_no``, with a random other row's ``column`` as ``donated``.
 
     Rows are dealt at random into rings, and in shuffle n each takes from the row n places further
-    round its ring. So every shuffle is a permutation, and all of them cost one exchange together.
+    along its ring. So every shuffle is a permutation, and all of them cost one exchange together.
     """
     ring_no, place = random_order(key, f"shuffle/{seed}")
     members = F.sort_array(F.collect_list(F.struct(place.alias("place"), *rows.columns)))

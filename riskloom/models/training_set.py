@@ -15,16 +15,16 @@ WEIGHTINGS = ("none", "balanced", "ratio")
 
 # A fit is hundreds of short jobs, and a task with fewer rows costs more to start than to run.
 MIN_ROWS_PER_TASK = 25_000
-# From this many rows per core on, the table's own partitions are kept and nothing is shuffled.
-MAX_ROWS_PER_TASK = 1_000_000
+# From this many rows per core on, a table is fitted where it lies, without a shuffle or a copy.
+MAX_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Usable rows, checkpointed so that iterative fits neither rescan the source nor lose it.
+    """Usable rows and their class sizes, counted once for all the fits that use them.
 
-    ``rows`` holds the feature columns, their ``vector``, ``label`` and ``fold``. ``counts`` gives
-    the number of rows for each fold and label.
+    ``rows`` holds the feature columns, ``label`` and ``fold``. ``counts`` gives the number of rows
+    for each fold and label.
     """
 
     rows: DataFrame
@@ -33,15 +33,18 @@ class TrainingSet:
 
     @classmethod
     def of(cls, usable: DataFrame, features: Sequence[str] = FEATURES) -> "TrainingSet":
-        """Prepare rows with a ``label`` of 0 or 1. Without a ``fold`` column, all are in fold 0."""
+        """Prepare rows with a ``label`` of 0 or 1. Without a ``fold`` column, all are in fold 0.
+
+        Each fit scans them a few times before MLlib has cached them, so stage costly ones first.
+        """
         if "fold" not in usable.columns:
             usable = usable.withColumn("fold", F.lit(0))
         rows = usable.select(*columns_of(features), "label", "fold")
         counts = {row[:2]: row[2] for row in rows.groupBy("fold", "label").count().collect()}
         n_rows, cores = sum(counts.values()), rows.sparkSession.sparkContext.defaultParallelism
         if n_rows < cores * MAX_ROWS_PER_TASK:
-            rows = rows.repartition(min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK) or 1))
-        rows = checkpoint(rows.withColumn("vector", feature_vector(features)))
+            n_tasks = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK) or 1)
+            rows = checkpoint(rows.repartition(n_tasks))
         return cls(rows, tuple(features), counts)
 
     @property
@@ -83,5 +86,8 @@ class TrainingSet:
     def weighted(self, weighting: str) -> DataFrame:
         """Return MLlib's input: ``features``, ``label`` and ``weight``."""
         negative, positive = self.class_weights(weighting)
-        weight = f"if(label = 1, {positive!r}D, {negative!r}D) AS weight"
-        return self.rows.selectExpr("vector AS features", "double(label) AS label", weight)
+        return self.rows.select(
+            feature_vector(self.features).alias("features"),
+            F.expr("double(label) AS label"),
+            F.expr(f"if(label = 1, {positive!r}D, {negative!r}D) AS weight"),
+        )

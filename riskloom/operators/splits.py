@@ -18,7 +18,7 @@ HELD_OUT_SHARE = Fraction(1, 5)
 TRAIN_TEST = ("train", "test")
 OFFLINE_ONLINE = ("offline", "online")
 
-COPIES_PER_CHUNK = 10_000
+MIN_COPIES_PER_CHUNK = 1_000
 
 
 def random_order(key: Sequence[str], seed: str) -> list[Column]:
@@ -118,12 +118,15 @@ def number_copies(rows: DataFrame) -> DataFrame:
     content = F.struct(*random_order(rows.columns, "content"))
     counts = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies"))
     counts = stage(counts.withColumn("content", content))
-    few = counts.where(f"n_copies <= {COPIES_PER_CHUNK}").withColumn("first_no", F.expr("1L"))
+    # With the square root, neither the list of chunks nor a chunk's list of copies grows large.
+    size = F.expr(f"greatest({MIN_COPIES_PER_CHUNK}, ceil(sqrt(n_copies)))")
+    sized = counts.withColumn("chunk_size", size)
+    few = sized.where(f"n_copies <= {MIN_COPIES_PER_CHUNK}").withColumn("first_no", F.expr("1L"))
     many = (
-        counts.where(f"n_copies > {COPIES_PER_CHUNK}")
-        .withColumn("first_no", F.expr(f"explode(sequence(1L, n_copies, {COPIES_PER_CHUNK}L))"))
+        sized.where(f"n_copies > {MIN_COPIES_PER_CHUNK}")
+        .withColumn("first_no", F.expr("explode(sequence(1L, n_copies, chunk_size))"))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "content", "first_no")
     )
-    copy_no = f"explode(sequence(first_no, least(first_no + {COPIES_PER_CHUNK - 1}, n_copies)))"
+    copy_no = "explode(sequence(first_no, least(first_no + chunk_size - 1, n_copies)))"
     copies = few.union(many).withColumn("copy_no", F.expr(copy_no))
     return copies.select(*rows.columns, F.expr("struct(content, copy_no) AS copy_id"))

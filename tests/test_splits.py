@@ -60,7 +60,7 @@ def test_sides_depend_on_the_seed_but_not_on_the_layout(spark):
 
 
 def test_copies_are_numbered_and_a_flood_of_them_is_spread(spark, monkeypatch):
-    monkeypatch.setattr(splits, "COPIES_PER_CHUNK", 10)
+    monkeypatch.setattr(splits, "MIN_COPIES_PER_CHUNK", 10)
     given = [(1, None)] * 995 + [(None, 1)] * 10 + [(2, 2)]
     numbered = splits.number_copies(small_table(spark, given, "a INT, b INT"))
     assert Counter(rows_of(numbered.select("a", "b", "copy_id.copy_no"))) == Counter(

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
+from riskloom.functions.features import feature_vector
 from riskloom.models import families
 from riskloom.models.ensembles import Limits
 from riskloom.models.scoring import Scorer, score
@@ -50,9 +51,10 @@ def test_converted_trees_give_mllibs_probabilities(examples, monkeypatch, fit, p
         return saved_nodes(spark, mllib_model)
 
     monkeypatch.setattr(families, "_saved_nodes", remember)
+    monkeypatch.setattr(families, "MIN_FOREST_PARTS", 1)
     ours = score(fit(examples, **params), examples.rows)
-    both = fitted[0].transform(ours.selectExpr("vector AS features", "probability AS ours"))
-    pairs = np.array(rows_of(both.select("ours", vector_to_array("probability")[1])))
+    both = fitted[0].transform(ours.select(feature_vector(), "probability").toDF("features", "p"))
+    pairs = np.array(rows_of(both.select("p", vector_to_array("probability")[1])))
     np.testing.assert_allclose(pairs[:, 0], pairs[:, 1], atol=1e-12)
 
 
@@ -64,8 +66,7 @@ def walk(nodes, row, limits):
     return node.value
 
 
-def test_limits_give_the_smaller_forests_inside_a_large_one(examples, monkeypatch):
-    monkeypatch.setattr(families, "MAX_TREES_PER_FIT", 2)
+def test_limits_give_the_smaller_forests_inside_a_large_one(examples):
     forest = families.fit_forest(examples, max_depth=6, n_trees=3)
     trees = [row.nodes for row in forest.trees.orderBy("tree_id").collect()]
     assert len({str(tree) for tree in trees}) == 3
