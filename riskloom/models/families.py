@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import literal_array
 from riskloom.models.ensembles import Limits
 from riskloom.models.model import BOOSTED_TREES, LOGISTIC_REGRESSION, RANDOM_FOREST, Model
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import MAX_ROWS_PER_TASK, TrainingSet
 from riskloom.session import run_together, scratch_path, stage
 
 Params = Mapping[str, Any]
@@ -79,6 +79,10 @@ def fit_forest(
     rows = training.weighted("balanced")
     nodes_per_tree = min(training.n_rows, 2 / MIN_LEAF_SHARE, 2 << (max_depth or MAX_DEPTH))
     step = math.ceil(min(n_trees / MIN_FOREST_PARTS, MAX_NODES_PER_PART // nodes_per_tree))
+    # Every task sends statistics for every open node, so deep trees are best grown by large tasks.
+    n_tasks = math.ceil(training.n_rows / min(nodes_per_tree, MAX_ROWS_PER_TASK))
+    if n_tasks < rows.sparkSession.sparkContext.defaultParallelism:
+        rows = rows.coalesce(n_tasks)
 
     def grow(first_tree: int) -> DataFrame:
         estimator = RandomForestClassifier(
@@ -96,11 +100,12 @@ def fit_forest(
             nodes = _saved_nodes(rows.sparkSession, estimator.fit(rows))
         return nodes.withColumn("tree_id", F.col("tree_id") + first_tree)
 
+    parts = run_together(grow, range(0, n_trees, step))
     weight = "(impurityStats[0] + impurityStats[1])"
     return _tree_model(
         RANDOM_FOREST,
         training,
-        reduce(DataFrame.union, run_together(grow, range(0, n_trees, step))),
+        reduce(DataFrame.union, parts).repartition(len(parts), "tree_id"),
         value=f"ifnull(try_divide(impurityStats[1], {weight}), 0.5D)",
         weight=weight,
         is_leaf=f"leftChild < 0 OR rawCount < {min_split}",
@@ -212,7 +217,7 @@ class Forest(Family):
         return fit_forest(training, **params)
 
     def fit_candidates(self, training: TrainingSet) -> list[tuple[Model, Limits]]:
-        """Grow only the largest forest: with fewer or shallower trees it is each of the others."""
+        """Grow only the largest forest, and read the others off its first trees and top levels."""
         largest = fit_forest(
             training,
             max_depth=max(depth or MAX_DEPTH for depth in self.grid["max_depth"]),

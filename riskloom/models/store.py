@@ -46,7 +46,10 @@ def load_model(spark: SparkSession, path: str) -> Model:
 
 
 def catalogue_models(spark: SparkSession, data_dir: str, *names: str) -> list[Model]:
-    """Return the named models of the tables ``saved_models`` and ``model_trees``, or else all."""
+    """Return the named models of the tables ``saved_models`` and ``model_trees``, or else all.
+
+    Only one short row per model is fetched here; its trees stay a table.
+    """
     catalogue = read_table(spark, data_dir, "saved_models")
     if names:
         catalogue = catalogue.where(F.col("model_name").isin(*names))

@@ -3,19 +3,20 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import feature_vector
 from riskloom.schema import FEATURES, columns_of
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, stage
 
 WEIGHTINGS = ("none", "balanced", "ratio")
 
 # A fit is hundreds of short jobs, and a task with fewer rows costs more to start than to run.
 MIN_ROWS_PER_TASK = 25_000
-# From this many rows per core on, a table is fitted where it lies, without a shuffle or a copy.
+# From this many rows per core on, a table keeps its partitions and is not shuffled.
 MAX_ROWS_PER_TASK = 250_000
 
 
@@ -32,10 +33,14 @@ class TrainingSet:
     counts: Mapping[tuple[int, int], int]
 
     @classmethod
-    def of(cls, usable: DataFrame, features: Sequence[str] = FEATURES) -> "TrainingSet":
+    def of(
+        cls, usable: DataFrame, features: Sequence[str] = FEATURES, is_stored: bool = False
+    ) -> Self:
         """Prepare rows with a ``label`` of 0 or 1. Without a ``fold`` column, all are in fold 0.
 
-        Each fit scans them a few times before MLlib has cached them, so stage costly ones first.
+        The rows are written to the shared folder. MLlib pairs them with its own state by position,
+        so a lost executor's share must come back in the same order. A large table that
+        ``is_stored`` as files already is used as it is.
         """
         if "fold" not in usable.columns:
             usable = usable.withColumn("fold", F.lit(0))
@@ -45,6 +50,8 @@ class TrainingSet:
         if n_rows < cores * MAX_ROWS_PER_TASK:
             n_tasks = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK) or 1)
             rows = checkpoint(rows.repartition(n_tasks))
+        elif not is_stored:
+            rows = stage(rows)
         return cls(rows, tuple(features), counts)
 
     @property
@@ -58,7 +65,7 @@ class TrainingSet:
         n_positive = sum(count for (_, label), count in self.counts.items() if label)
         return self.n_rows - n_positive, n_positive
 
-    def without_fold(self, fold: int) -> "TrainingSet":
+    def without_fold(self, fold: int) -> Self:
         """Return the rows of all other folds."""
         counts = {key: count for key, count in self.counts.items() if key[0] != fold}
         return replace(self, rows=self.rows.where(f"fold != {fold}"), counts=counts)

@@ -21,6 +21,7 @@ def usable_rows(
 
 def with_balanced_weights(rows: DataFrame, label: str = "label") -> DataFrame:
     """Add ``weight``, such that all classes weigh the same and the weights average 1."""
+    # The window runs over one row per class.
     classes = Window.partitionBy()
     per_class = F.sum("count").over(classes) / (F.count("*").over(classes) * F.col("count"))
     weights = rows.groupBy(label).count().select(label, per_class.alias("weight"))

@@ -16,6 +16,7 @@ class Lookup:
     """A summary table that has been computed and measured, so that joining to it is safe."""
 
     def __init__(self, table: DataFrame) -> None:
+        # One row more than may be broadcast tells whether these rows are the whole table.
         head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
         self.is_small = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
         if self.is_small:

@@ -36,6 +36,7 @@ def distinct_over_time(rows: DataFrame, period: str, columns: Sequence[str]) ->
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg(F.xxhash64(*columns), DISTINCT_PRECISION).alias("sketch"),
     )
+    # The window runs over one sketch per period.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy(period))
     return sketches.select(
         period,

@@ -53,7 +53,7 @@ def start_refitting(
 
     def refit(arrived: DataFrame, batch: Batch) -> None:
         append_batch(arrived, history_path, batch)
-        training = TrainingSet.of(read_batches(spark, history_path))
+        training = TrainingSet.of(read_batches(spark, history_path), is_stored=True)
         if all(training.class_sizes):
             save_model(spark, fit_logistic(training), model_path)
 
