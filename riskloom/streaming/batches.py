@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.session import settings
+from riskloom.session import SHUFFLE_PARTITIONS, settings
 from riskloom.sources.folders import Batch
 from riskloom.sources.keyed_table import KeyedTable
 
@@ -54,5 +54,5 @@ def start_totals(
     def upsert(changed: DataFrame, _: Batch) -> None:
         table.upsert(changed)
 
-    with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(TOTALS_PARTITIONS)}):
+    with settings(totals.sparkSession, {SHUFFLE_PARTITIONS: str(TOTALS_PARTITIONS)}):
         return start_batches(totals, upsert, progress_path, follow, "update", TOTALS_INTERVAL)

@@ -8,7 +8,7 @@ from riskloom.models.model import Model
 from riskloom.models.scoring import score
 from riskloom.models.store import catalogue_model
 from riskloom.operators.messages import MESSAGE_KEY, scorable_messages
-from riskloom.session import scratch_path, settings
+from riskloom.session import SHUFFLE_PARTITIONS, scratch_path, settings
 from riskloom.sources.folders import read_batches
 from riskloom.sources.tables import input_topic
 from riskloom.streaming.batches import start_batches
@@ -27,12 +27,20 @@ _LARGE_STATE = {
 
 
 def start_scoring_once(
-    messages: DataFrame, model: Model, output_path: str, progress_path: str, follow: bool = False
+    messages: DataFrame,
+    model: Model,
+    output_path: str,
+    progress_path: str,
+    state_partitions: int | None = None,
+    follow: bool = False,
 ) -> StreamingQuery:
     """Score one of each set of copies: messages with equal partition, send time and payload bytes.
 
     Respondents who merely gave the same answers differ in one of these and stay separate.
     ``dropDuplicates`` would keep an arbitrary copy; this keeps the one with the lowest offset.
+
+    The first start fixes ``state_partitions`` for good; the default is the session's number of
+    shuffle partitions.
     """
     scored = score(model, scorable_messages(messages))
     originals = (
@@ -48,7 +56,8 @@ def start_scoring_once(
     # In a stream, current_timestamp() is the batch's time. A set that only gained a later copy
     # keeps its earlier time and is not written again.
     fresh = originals.where("scored_at = current_timestamp()")
-    with settings(messages.sparkSession, _LARGE_STATE):
+    partitions = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+    with settings(messages.sparkSession, {**_LARGE_STATE, **partitions}):
         return start_batches(fresh, to_table(output_path, "*"), progress_path, follow, "update")
 
 
@@ -67,6 +76,11 @@ def read_scored_once(spark: SparkSession, output_path: str) -> DataFrame:
 def stream_score_resends_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the input topic with the deployed model, giving one row for each set of copies."""
     folder = scratch_path(spark, "resends")
-    messages, model = input_topic(data_dir).stream(spark), catalogue_model(spark, data_dir)
-    start_scoring_once(messages, model, f"{folder}/scored", f"{folder}/progress").awaitTermination()
+    topic, model = input_topic(data_dir), catalogue_model(spark, data_dir)
+    # Each state partition opens a database, so a short backlog gets no more than it can keep busy.
+    needed = max(topic.read(spark).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    start_scoring_once(
+        topic.stream(spark), model, f"{folder}/scored", f"{folder}/progress", partitions
+    ).awaitTermination()
     return read_scored_once(spark, f"{folder}/scored")
