@@ -54,7 +54,7 @@ def next_version(spark: SparkSession, path: str) -> str:
 class Batch:
     """A delivery of rows that has the same ``name`` whenever it is retried.
 
-    A delivery that is not ``final`` holds only some of its rows, and a retry replaces it.
+    A retry leaves a ``final`` delivery as it is, and replaces any other.
     """
 
     name: str

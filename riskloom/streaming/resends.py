@@ -1,5 +1,7 @@
 """Scoring a message once although its sender sent it several times."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,9 @@ from riskloom.models.scoring import score
 from riskloom.models.store import catalogue_model
 from riskloom.operators.messages import MESSAGE_KEY, scorable_messages
 from riskloom.session import SHUFFLE_PARTITIONS, scratch_path, settings
-from riskloom.sources.folders import read_batches
+from riskloom.sources.folders import Batch, append_batch, read_batches
 from riskloom.sources.tables import input_topic
 from riskloom.streaming.batches import start_batches
-from riskloom.streaming.scoring import to_table
 
 _COPIES = ["partition_no", "sent_at", "digest"]
 
@@ -56,9 +57,14 @@ def start_scoring_once(
     # In a stream, current_timestamp() is the batch's time. A set that only gained a later copy
     # keeps its earlier time and is not written again.
     fresh = originals.where("scored_at = current_timestamp()")
+
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        # A replayed batch is written again, not skipped: computing it is what saves the state.
+        append_batch(rows, output_path, replace(batch, final=False))
+
     partitions = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
     with settings(messages.sparkSession, {**_LARGE_STATE, **partitions}):
-        return start_batches(fresh, to_table(output_path, "*"), progress_path, follow, "update")
+        return start_batches(fresh, deliver, progress_path, follow, "update")
 
 
 def read_scored_once(spark: SparkSession, output_path: str) -> DataFrame:

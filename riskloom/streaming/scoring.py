@@ -56,9 +56,9 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score every scorable message and deliver it. No message can stop the stream.
 
-    Unscorable messages go to ``quarantine_path`` unchanged, with a reason, or else are skipped. The
-    saved progress does not depend on the model, so a restart may bring another one. It may also be
-    any predictor that ``apply_predictor`` accepts.
+    ``model`` is a ``Model`` or any predictor that ``apply_predictor`` accepts. The saved progress
+    does not depend on it, so a restart may bring another one. Unscorable messages go to
+    ``quarantine_path`` unchanged, with a reason, or else are skipped.
     """
     predict = prediction_step(model, features)
 

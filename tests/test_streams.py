@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from riskloom.models.store import load_model
 from riskloom.plans.common_sql import usable
@@ -50,8 +51,8 @@ def read(spark, folder, *columns):
 
 
 def crashing_after(step):
-    def run_and_crash(*arguments):
-        step(*arguments)
+    def run_and_crash(*arguments, **options):
+        step(*arguments, **options)
         raise RuntimeError("made-up crash")
 
     return run_and_crash
@@ -109,13 +110,16 @@ def test_a_strict_stream_stays_halted_until_the_policy_changes(spark, tmp_path,
     assert read(spark, tmp_path / "bad", "offset_no") == [(2,), (4,)]
 
 
-def test_copies_are_recognised_after_a_restart(spark, tmp_path, inbox, messages):
+def test_copies_are_recognised_after_a_crash(spark, tmp_path, inbox, messages, monkeypatch):
     def run():
         folders = f"{tmp_path}/scored", f"{tmp_path}/progress"
         start_scoring_once(messages, bmi_rule(), *folders).awaitTermination()
         return [row[:2] for row in rows_of(read_scored_once(spark, folders[0]))]
 
     arrive(inbox, [message(6, HEAVY), message(5, HEAVY), message(7, HEAVY + b" ")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(DataFrameWriter, "parquet", crashing_after(DataFrameWriter.parquet))
+        run()
     assert run() == [(0, 5), (0, 7)]
     later = NOON + timedelta(microseconds=1)
     arrive(inbox, [message(8, HEAVY), message(9, HEAVY, sent_at=later), message(8, HEAVY, 1)])
