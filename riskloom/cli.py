@@ -5,6 +5,7 @@ import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from riskloom.streaming.batches import start_totals
 from riskloom.streaming.files import start_row_scoring
 from riskloom.streaming.monitors import flag_totals, hourly_totals
 from riskloom.streaming.scoring import start_scoring, start_strict_scoring, to_topic
+from riskloom.streaming.viewer import start_viewing
 
 Args = argparse.Namespace
 
@@ -66,7 +68,7 @@ OPTIONS = {
     "strict": {"action": "store_true", "default": False, "help": "stop at a bad message"},
     "follow": {"action": "store_true", "default": False, "help": "go on after the backlog"},
     "output": {"default": None, "help": "new Parquet folder for the whole result"},
-    "show": {"type": int, "default": 20, "help": "rows to print if there is no --output"},
+    "show": {"type": int, "default": 20, "help": "most rows to print at a time"},
 }
 
 
@@ -134,6 +136,12 @@ def read(spark: SparkSession, args: Args) -> DataFrame:
     return read_as_text(spark, [open_topic(args.broker, name) for name in args.topics])
 
 
+def watch(spark: SparkSession, args: Args) -> None:
+    """Print messages of some topics as they arrive."""
+    streams = (open_topic(args.broker, name).stream(spark) for name in args.topics)
+    start_viewing(reduce(DataFrame.union, streams), args.show, args.follow).awaitTermination()
+
+
 def results(spark: SparkSession, args: Args) -> None:
     """Turn the result topic into a typed table."""
     messages = open_topic(args.broker, args.result_topic).read(spark)
@@ -164,6 +172,7 @@ COMMANDS: dict[Callable[[SparkSession, Args], DataFrame | None], str] = {
     score_files: "model online table quarantine progress batch-size follow",
     monitor: "model broker input-topic by table progress batch-size follow output show",
     read: "broker topics output show",
+    watch: "broker topics show follow",
     results: "broker result-topic table quarantine",
     run: "exports work-dir broker families grids folds seed output show",
     report: "job data-dir output show",

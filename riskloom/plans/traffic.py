@@ -26,7 +26,8 @@ def _scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_messages(spark: SparkSession, data_dir: str, per_day: int = 100) -> DataFrame:
     """List each day's highest-scoring respondents for follow-up.
 
-    Spark applies the limit inside each task before it shuffles, so a busy day is never gathered.
+    Spark applies a limit of up to 1,000 inside each task before it shuffles, so a busy day is never
+    gathered in one place.
     """
     ranking = Window.partitionBy("sent_date").orderBy(F.desc("score"), *MESSAGE_KEY)
     ranked = _scored_messages(spark, data_dir).select(

@@ -69,8 +69,9 @@ def test_the_stages_run_one_by_one(exports, lines, tmp_path, capsys):
     folders = dict(table=tmp_path / "hours", progress=tmp_path / "p3", output=tmp_path / "sums")
     command("monitor", model=model, broker=broker, **folders)
     assert pd.read_parquet(tmp_path / "sums").n_flagged.sum() == results.prediction.sum()
-    command("read", broker=broker, show=1)
-    assert '"prediction":' in capsys.readouterr().out
+    for viewer in ("read", "watch"):
+        command(viewer, broker=broker, show=1)
+        assert '"prediction":' in capsys.readouterr().out
 
 
 def test_the_chain_runs_in_one_go(exports, lines, tmp_path):
