@@ -45,6 +45,7 @@ class KeyedTable:
         with cached(changes):
             current = self.read(spark)
             if self.date_column:
+                # As literals, the touched dates prune the folders that are read.
                 dates = [row[0] for row in changes.select(self.date_column).distinct().collect()]
                 current = current.where(F.col(self.date_column).isin(dates))
             untouched = current.join(changes, list(self.keys), "left_anti")

@@ -5,10 +5,13 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskloom import cli
+from riskloom.models.store import save_model
 from riskloom.plans.exports_sql import TYPED_LINES
-from tests.support import COLUMNS, f1_of, f1_of_flagging_all
+from riskloom.schema import INPUT_TOPIC
+from tests.support import COLUMNS, arrive, bmi_rule, f1_of, f1_of_flagging_all, message, payload
 
 GRIDS = {"logistic_regression": {"c": [1]}, "random_forest": {"max_depth": [5], "n_trees": [10]}}
 
@@ -88,7 +91,7 @@ def test_the_chain_runs_in_one_go(exports, lines, tmp_path):
     for side in (online, test):
         assert abs(side.label.sum() - len(side) * found.label.mean()) <= 1
     assert f1_of(online.label, online.prediction) >= 1.5 * f1_of_flagging_all(online.label)
-    published = pd.read_parquet(tmp_path / "topics" / "health_data_topic")
+    published = pd.read_parquet(tmp_path / "topics" / INPUT_TOPIC)
     assert [name.lower() for name in json.loads(published.payload[0])] == [
         *COLUMNS,
         "file_name",
@@ -96,6 +99,16 @@ def test_the_chain_runs_in_one_go(exports, lines, tmp_path):
     ]
 
 
+def test_strict_scoring_fails_at_a_bad_message(spark, tmp_path):
+    save_model(spark, bmi_rule(), f"{tmp_path}/model")
+    (tmp_path / INPUT_TOPIC).mkdir()
+    # The damaged message is made up for the test.
+    arrive(tmp_path / INPUT_TOPIC, [message(7, payload(Age=None))])
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("model", "progress", "quarantine")]
+    with pytest.raises(StreamingQueryException, match="Offset 7 of partition 0 .* bad_field Age"):
+        cli.main(["score", "--strict", f"--broker={tmp_path}", *folders])
+
+
 def test_ingesting_deploying_and_reporting(exports, lines, data_dir, tmp_path, capsys):
     command("ingest", exports=exports, table=tmp_path / "rows", quarantine=tmp_path / "bad")
     typed, usable = pd.read_parquet(tmp_path / "rows"), lines[lines.status == "ok"]
