@@ -28,9 +28,8 @@ def object_numbers(payload: str, fields: Sequence[str]) -> str:
     """
     text = f"string({payload})"
     schema = ", ".join([*(f"{identifier(field)} FLOAT" for field in fields), "_damage STRING"])
-    before_last_byte = f"string(substr(binary({payload}), 1, octet_length({payload}) - 1))"
     is_trusted = f"""quick._damage IS NULL AND is_valid_utf8({text}) AND {_is_standard(text)}
-        AND endswith({text}, '}}') AND NOT contains({before_last_byte}, '}}')"""
+        AND {_ends_at_first_brace(text)}"""
     values = ", ".join(f"{name}, members[{name}].value" for name in map(literal, fields))
     picked = f"named_struct({values}, '_damage', if(members IS NULL, 'unreadable', NULL))"
     strict = let("members", object_members(text), picked)
@@ -38,6 +37,14 @@ def object_numbers(payload: str, fields: Sequence[str]) -> str:
     return let("quick", quick, f"if({is_trusted}, quick, {strict})")
 
 
+def _ends_at_first_brace(text: str) -> str:
+    """SQL for whether only white space follows the first closing brace. A pattern is slower."""
+    tail = f"substring_index({text}, '}}', -1)"
+    head_size = f"octet_length({text}) - octet_length({tail}) - 1"
+    head = f"string(substr(binary({text}), 1, {head_size}))"
+    return rf"{head_size} > 0 AND btrim({tail}, ' \t\r\n') = '' AND NOT contains({head}, '}}')"
+
+
 def _is_standard(text: str) -> str:
     """SQL for whether ``text`` is free of the spellings of infinity that only Spark accepts."""
     return f"NOT (contains({text}, 'INF') OR contains({text}, '+Infinity'))"
@@ -98,5 +105,6 @@ def to_number_object(fields: Sequence[str], identifiers: Sequence[str] = ()) ->
     )
     parts = [F.expr(f"concat_ws(',', {', '.join(members)})")]
     if identifiers:
-        parts.append(F.nullif(F.regexp_replace(to_object(identifiers), r"\A.|.\z", ""), F.lit("")))
+        without_braces = F.regexp_replace(to_object(identifiers), r"\A\{|\}\z", "")
+        parts.append(F.nullif(without_braces, F.lit("")))
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))

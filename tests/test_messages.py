@@ -78,8 +78,9 @@ def test_long_payloads_are_read_to_their_end(spark):
     assert parse(spark, map(str.encode, bodies)) == [(1.0, 2.0, True, True)] * 3
 
 
-def test_null_and_empty_payloads_are_unreadable(spark):
-    assert parse(spark, [None, b""]) == [(None, None, False, False)] * 2
+def test_payloads_without_an_object_are_unreadable(spark):
+    bodies = [None, b"", b" \n", b"}", b" }", b"null", b"null}", b"[]}", b"1}", b'"}']
+    assert parse(spark, bodies) == [(None, None, False, False)] * len(bodies)
 
 
 def test_inputs_spell_missing_values_as_bare_words(spark):
