@@ -5,16 +5,20 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 16
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def open_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,6 +69,39 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A staged table and its size before compression."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The table as the right side of a join: broadcast if it is small, else shuffled.
+
+        Being a plain scan, a shuffled side lets adaptive execution split the join's hot keys.
+        """
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
+
+def stage_measured(rows: DataFrame) -> Measured:
+    """Stage ``rows``, measuring them on the executors as they are written."""
+    row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("long")
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    size = Observation()
+    staged = stage(rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    return Measured(staged, size.get["rows"], size.get["bytes"] or 0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block reads them several times."""
