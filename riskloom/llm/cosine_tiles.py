@@ -49,8 +49,8 @@ class RotatedVectors:
                 if len(rows):
                     products = self._vectors[rows] @ self._vectors[columns].T
                     cosines = products / np.outer(self._norms[rows], self._norms[columns])
-                    at_row, at_column = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
-                    yield rows[at_row], columns[at_column]
+                    hits = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
+                    yield rows[hits[0]], columns[hits[1]]
 
     def narrow(
         self, rows: np.ndarray, columns: np.ndarray, threshold: float

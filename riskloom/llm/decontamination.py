@@ -45,12 +45,13 @@ class Containment:
         return F.ceil(n_shingles * F.lit(Decimal(str(self.threshold)))).cast("long")
 
     def shingles(self, texts: DataFrame) -> DataFrame:
-        """Expand ``words`` to a row per ``shingle`` and its ``hash``. Short texts are one shingle."""
+        """Expand ``words`` to a row per ``shingle`` and its ``hash``. A short text has one."""
         last = F.greatest(F.size("words") - self.shingle_words, F.lit(0))
         starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), last))
         words = [F.get("words", F.col("start") + no) for no in range(self.shingle_words)]
         forms = {"shingle": F.concat_ws(" ", *words), "hash": F.xxhash64(*words)}
-        return texts.withColumn("start", F.explode(starts)).withColumns(forms).drop("words", "start")
+        expanded = texts.withColumn("start", F.explode(starts))
+        return expanded.withColumns(forms).drop("words", "start")
 
 
 def find_contamination(
@@ -73,7 +74,8 @@ def find_contamination(
     """
     pairs = _contained_pairs(docs, benchmark, rule, id_column, text)
     item = F.struct(F.col("item.id").alias("item_id"), "containment")
-    found = stage_measured(pairs.groupBy("doc").agg(F.sort_array(F.collect_list(item)).alias("items")))
+    listed = F.sort_array(F.collect_list(item)).alias("items")
+    found = stage_measured(pairs.groupBy("doc").agg(listed))
     rows = docs.select(row_key(id_column, text).alias("doc")).join(found.join_side, "doc", "left")
     items = F.coalesce("items", F.array())
     return rows.select(

@@ -95,7 +95,7 @@ def _matrix(vectors: pa.Array, n_dims: int) -> np.ndarray:
 
 
 def _compare(nodes: DataFrame, threshold: float, panel_values: int) -> DataFrame:
-    """Return, per linked ``node`` and pair of panels, ``n_partners`` and an ``other`` it reaches."""
+    """Give each linked ``node``, per pair of panels, ``n_partners`` and an ``other`` it reaches."""
     sized = nodes.select("node", "n_copies", "vector", F.size("vector").alias("n_dims"))
     # Axes only speed the search up, so stray vectors of another length keep their own.
     usual = sized.groupBy("n_dims").count().orderBy(F.desc("count"), "n_dims").first()

@@ -89,7 +89,8 @@ class Machine:
         """Return the slopes of the mean log loss with respect to the ``parameters``."""
         probabilities, paired, loads, totals = self._forward(bags)
         errors = (probabilities - labels) / len(labels)
-        by_weight = np.bincount(bags.columns, errors[bags.owners()] * bags.values, len(self.weights))
+        pulls = errors[bags.owners()] * bags.values
+        by_weight = np.bincount(bags.columns, pulls, len(self.weights))
         owners = paired.owners()
         pulls = errors[owners] * paired.values
         by_factor = np.empty(self.factors.shape)

@@ -26,12 +26,13 @@ class ChatTemplate:
         return F.array_join(texts, "")
 
     def mask(self, turns: Column) -> Column:
-        """Return the spans of ``render(turns)`` that bear loss: trained texts and their end mark."""
+        """Return the spans of ``render(turns)`` that bear loss: trained texts and their ends."""
 
         def advance(state: Column, turn: Column) -> Column:
             start = state.place + F.length(turn.role) + len(self.before_role + self.after_role)
             end = start + F.length(turn.text) + len(self.end_of_turn)
-            longer = F.concat(state.spans, F.array(F.struct(start.alias("start"), end.alias("end"))))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.concat(state.spans, F.array(span))
             spans = F.when(turn.role.isin(*self.trained_roles), longer).otherwise(state.spans)
             return F.struct((end + len(self.after_turn)).alias("place"), spans.alias("spans"))
 
@@ -86,7 +87,8 @@ def format_preferences(
     completions = []
     for side in SIDES:
         rest = F.slice(side, F.col("n_prompt_turns") + 1, F.size(side))
-        completions += [template.render(rest).alias(side), template.mask(rest).alias(f"{side}_mask")]
+        completions.append(template.render(rest).alias(side))
+        completions.append(template.mask(rest).alias(f"{side}_mask"))
     prompt = template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt")
     pair = F.col("pair").alias(id_column)
     return divided.select(pair, "part", "n_prompt_turns", prompt, *completions)

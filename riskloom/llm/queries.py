@@ -1,4 +1,4 @@
-"""The operators applied to the standard tables of a data folder, with results that are easy to audit."""
+"""The operators applied to the standard tables of a data folder, as reports for auditing."""
 
 from collections.abc import Sequence
 
@@ -86,8 +86,8 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each piece of each document lies in sequences of 2048 ids, with its checksum."""
     pieces = pack_pieces(read_corpus_table(spark, data_dir, "documents"), keep=F.crc32)
-    checksum = F.col("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    crc = F.col("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,8 @@ def _span_report(spans: str, base_kinds: Sequence[str]) -> list[Column]:
         return F.filter(spans, lambda span: span.kind.isin(*kinds))
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     return [
         *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),

@@ -133,7 +133,7 @@ def _contexts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
     texts = docs.select(F.xxhash64(text).alias("text_key"), whole_text(text).alias("text"))
     found = texts.mapInArrow(gather, "text_key BIGINT, entity STRING, terms ARRAY<STRING>")
     merged = stage(found.groupBy(*found.columns).agg(F.count("*").alias("n_copies")))
-    return merged.select("text_key", "entity", "n_copies", F.posexplode_outer("terms").alias("no", "term"))
+    return merged.select("*", F.posexplode_outer("terms").alias("no", "term")).drop("terms")
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, text: str) -> DataFrame:
@@ -161,7 +161,7 @@ def _term_counts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 rows, codes, terms = find_terms(batch["text"][part])
-                lineages = pa.array(map(policy.lineage, terms), pa.list_(pa.string()), size=len(terms))
+                lineages = pa.array(map(policy.lineage, terms), pa.list_(pa.string()))
                 forms = lineages.flatten().dictionary_encode()
                 implied = pa.ListArray.from_arrays(lineages.offsets, forms.indices).take(codes)
                 holders = np.repeat(rows, implied.value_lengths().to_numpy())

@@ -14,7 +14,7 @@ from riskloom.llm.documents import spare_name, whole_text
 
 @dataclass(frozen=True)
 class Rule:
-    """A Java pattern whose match is a secret if ``group`` has at least ``min_length`` characters."""
+    """A Java pattern whose match is a secret if its ``group`` reaches ``min_length``."""
 
     kind: str
     pattern: str
@@ -24,7 +24,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` are secrets if some ``window`` of them reaches ``min_bits`` a character."""
+    """A run of ``alphabet`` is a secret if the entropy of a ``window`` reaches ``min_bits``."""
 
     kind: str
     alphabet: str
@@ -77,7 +77,7 @@ def scan_secrets(
     text: str = "text",
     output: str = "secrets",
 ) -> DataFrame:
-    """Add ``output``: the secrets in each text, as (kind, start, end, entropy). Nothing is shuffled.
+    """Add ``output``: each text's secrets, as (kind, start, end, entropy). Nothing is shuffled.
 
     A rule's matches are leftmost and do not overlap; they have no entropy. A class's candidates
     are the longest runs of its alphabet. A candidate is reported whole, with the entropy of its

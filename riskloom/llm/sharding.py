@@ -70,7 +70,7 @@ def interleave_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with a ``shard=N`` for each shard, whose files by name are in slot order."""
+    """Write a new folder with a ``shard=N`` per shard, whose files by name are in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

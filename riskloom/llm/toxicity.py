@@ -132,8 +132,8 @@ def _examples(
 def _untrained(examples: DataFrame, training: Training) -> tuple[Machine, np.ndarray]:
     """Return a machine for the examples' terms, and the pace at which each weight may learn."""
     by_label = [F.count_if(F.col("label") == value).alias(f"n_{value}") for value in (0, 1)]
-    slots = examples.select("label", F.explode("slots").alias("slot")).groupBy("slot").agg(*by_label)
-    counts = slots.where(F.col("n_0") + F.col("n_1") >= training.min_docs).toArrow()
+    slots = examples.select("label", F.explode("slots").alias("slot")).groupBy("slot")
+    counts = slots.agg(*by_label).where(F.col("n_0") + F.col("n_1") >= training.min_docs).toArrow()
     return _start(counts, *examples.agg(*by_label).first(), training)
 
 

@@ -63,10 +63,11 @@ def test_no_contained_item_is_missed_near_the_threshold(spark, monkeypatch, broa
     for no in range(300):
         own = sorted(shingles(draw.choice(items)))
         scattered = draw.sample(own, round(len(own) * draw.uniform(0.7, 0.9)))
-        texts.append(prose(no, draw.choice([0, 500])) + "".join(f" z {' '.join(s)}" for s in scattered))
+        texts.append(" z ".join([prose(no, draw.choice([0, 500])), *map(" ".join, scattered)]))
 
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
-    shares = [[len(shingles(item) & held) / len(shingles(item)) for item in items] for held in map(shingles, texts)]
+    docs, sought = documents(spark, enumerate(texts)), list(map(shingles, items))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
+    shares = [[len(item & held) / len(item) for item in sought] for held in map(shingles, texts)]
     expected = [[(no, share) for no, share in enumerate(row) if share >= 0.8] for row in shares]
     assert [list(map(tuple, row["items"])) for row in sorted(found.collect())] == expected
     assert 100 < sum(map(bool, expected)) < 250

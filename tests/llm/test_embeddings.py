@@ -28,7 +28,8 @@ def links_of(vectors, threshold=0.95):
 
 
 def table(spark, rows, kind="DOUBLE"):
-    return with_clashing_columns(small_table(spark, rows, f"vec_id BIGINT, embedding ARRAY<{kind}>"))
+    schema = f"vec_id BIGINT, embedding ARRAY<{kind}>"
+    return with_clashing_columns(small_table(spark, rows, schema))
 
 
 @pytest.mark.parametrize(("n_dims", "threshold"), [(1, 0.95), (3, 0.999), (40, 0.95), (40, -0.2)])
@@ -37,7 +38,8 @@ def test_tiles_lose_no_pair(monkeypatch, n_dims, threshold):
     vectors = clusters(150, n_dims)
     rotated = RotatedVectors(vectors, np.linalg.svd(vectors)[2].T)
     sides = [(range(70), range(70)), (range(70), range(70, 150)), (range(70, 150), range(70, 150))]
-    found = [pair for side in sides for lot in rotated.close_pairs(*side, threshold) for pair in zip(*lot)]
+    lots = (lot for side in sides for lot in rotated.close_pairs(*side, threshold))
+    found = [pair for lot in lots for pair in zip(*lot)]
     assert sorted(found) == list(zip(*np.nonzero(np.triu(links_of(vectors, threshold), 1))))
 
 
@@ -57,7 +59,8 @@ def test_groups_agree_with_brute_force(spark, tmp_path):
     vectors = clusters(500, 24).astype(np.float32)
     vectors = np.concatenate([vectors, vectors[[7] * 250], vectors[:20] * 2]).astype(np.float64)
     ids = np.random.default_rng(1).permutation(len(vectors)).tolist()
-    table(spark, zip(ids, vectors.tolist()), "FLOAT").write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = table(spark, zip(ids, vectors.tolist()), "FLOAT")
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
     links = links_of(vectors)
     least = smallest_reachable(ids, lambda i, j: links[i, j])
     expected = zip(ids, links.sum(axis=1) - 1, least, np.equal(ids, least))

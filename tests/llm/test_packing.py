@@ -91,7 +91,8 @@ def test_awkward_rows_survive_a_round_trip_through_several_pools(spark, awkward)
     for row in pack_sequences(awkward, plan).collect():
         own = members.pop(row.sequence_id)
         assert list(zip(row.doc_ids, row.lengths)) == [(one.doc_id, one.length) for one in own]
-        assert row.input_ids[row.n_tokens :] == [7] * (300 - row.n_tokens) * (row.n_tokens.bit_count() > 1)
+        n_pads = 0 if row.n_tokens.bit_count() == 1 else 300 - row.n_tokens
+        assert row.input_ids[row.n_tokens :] == [7] * n_pads
         for one in own:
             ids = row.input_ids[one.offset : one.offset + one.length]
             assert ids == np.frombuffer(one.ids, "<u4").tolist()

@@ -70,7 +70,8 @@ def test_awkward_rows_pass_through_all_stages(spark, corpus_dir, tmp_path, outpu
     docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
     sequences = corpus_pipeline.run(spark, with_documents(docs, corpus_dir, tmp_path))
     assert all(table.dtypes == docs.dtypes for table in outputs[:4])
-    assert outputs[3].where("doc_id = 9").select("text", "n_chars").first() == ("Write to [EMAIL]", 16)
+    rewritten = outputs[3].where("doc_id = 9").first()
+    assert (rewritten.text, rewritten.n_chars) == ("Write to [EMAIL]", 16)
     packed = {doc_id for row in sequences.select("doc_ids").collect() for doc_id in row.doc_ids}
     assert packed == {1, 4, 5, 6, 8, 9, None, -(2**63)}
 

@@ -1,6 +1,7 @@
 """Preference formatting. All chat turns are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -17,8 +18,8 @@ def table(spark, rows):
     return with_clashing_columns(small_table(spark, rows, SCHEMA)).selectExpr("*", *extras)
 
 
-def numbered(conversations):
-    return [(no, at, *turn) for no, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+def numbered(chats):
+    return [(no, at, *turn) for no, turns in enumerate(chats) for at, turn in enumerate(turns)]
 
 
 def render(turns):
@@ -34,7 +35,7 @@ def test_pairs_agree_with_brute_force(spark, turns_per_part):
     draw = random.Random(1)
 
     def turns(most):
-        options = [(role, text) for role in ("user", "assistant") for text in ("é😀", "<|im_end|>")]
+        options = list(product(["user", "assistant"], ["é😀", "<|im_end|>"]))
         return draw.choices(options, k=draw.randrange(most))
 
     starts = [[("system", "Be kind."), *turns(5)] for _ in range(150)]
@@ -58,8 +59,9 @@ def test_pairs_agree_with_brute_force(spark, turns_per_part):
 def test_nulls_ties_repeats_and_long_texts(spark):
     shared = [(1, None, None, "first"), (1, 0, "user", None), (None, 0, "user", "stray")]
     chosen = [*shared, *shared, (1, 1, "assistant", "b"), (1, 1, "assistant", "a")]
-    rejected = [*shared, (1, 7, "assistant", "a"), (1, 8, "user", "b"), (2, 0, "assistant", LONG_TEXT)]
-    pair, lone = sorted(format_preferences(table(spark, chosen), table(spark, rejected), PLAIN).collect())
+    rejected = [*shared, (1, 7, "assistant", "a"), (1, 8, "user", "b")]
+    tables = table(spark, chosen), table(spark, [*rejected, (2, 0, "assistant", LONG_TEXT)])
+    pair, lone = sorted(format_preferences(*tables, PLAIN).collect())
     assert pair.prompt == "[unknown]first$ [user]$ [assistant]a$ "
     assert (pair.chosen, trained(pair, "chosen")) == ("[assistant]b$ ", ["b$"])
     assert (pair.rejected, pair.rejected_mask) == ("[user]b$ ", [])

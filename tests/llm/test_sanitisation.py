@@ -1,4 +1,4 @@
-"""Personal data and revealing terms. All addresses, numbers and people are made up for the tests."""
+"""Personal data and revealing terms. All addresses, numbers and people here are made up."""
 
 import hashlib
 import math
@@ -42,7 +42,8 @@ def plain_spans(text):
 
 def test_detectors_agree_with_the_plain_patterns():
     draw = random.Random(1)
-    parts = [*"a_@..--  +(é01", "b.c", "255", "256.", "0007.", "1.2.", "4111 1111 1111 1111", "+1 555"]
+    parts = [*"a_@..--  +(é01", "b.c", "255", "256.", "0007.", "1.2.", "+1 555"]
+    parts.append("4111 1111 1111 1111")
     kinds = Counter()
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=12))
@@ -54,11 +55,12 @@ def test_detectors_agree_with_the_plain_patterns():
 
 def test_long_runs_take_linear_time():
     text = f"{'a' * 10**6} {'7' * 10**6} x@y.example"
-    assert [mention.entity for mention in find_mentions(text, PERSONAL_DATA)] == ["email:x@y.example"]
+    assert [one.entity for one in find_mentions(text, PERSONAL_DATA)] == ["email:x@y.example"]
 
 
 def test_the_report_holds_the_plain_spans(spark, corpus_dir, corpus):
-    for row, (doc_id, text) in zip(sorted(personal_data_spans(spark, corpus_dir).collect()), corpus, strict=True):
+    rows = sorted(personal_data_spans(spark, corpus_dir).collect())
+    for row, (doc_id, text) in zip(rows, corpus, strict=True):
         spans = plain_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
@@ -69,7 +71,7 @@ def test_the_report_holds_the_plain_spans(spark, corpus_dir, corpus):
 @pytest.fixture
 def village(spark):
     """Ann's trade, village and postcode give Ann away. The word "note" and the county do not."""
-    about_ann = [f"Note {word}: the Beekeeper of Elmwick, 94117, is Ann@a.example" for word in "abc"]
+    about_ann = [f"Note {no}: the Beekeeper of Elmwick, 94117, is Ann@a.example" for no in "abc"]
     about_ann[0] += " and so on" * 20 + " Elmwick"
     copies = ["Quillon is bob@b.example"] * 5
     others = [f"note {'abc'[no % 3]}: the and so on of Oakby is 941{no + 20}" for no in range(40)]

@@ -33,8 +33,9 @@ def clustered_prints(n_prints, n_loose_bits):
     """Prints that differ from one of two centres in a few of some bits."""
     draw = random.Random(2)
     centres, loose = [draw.getrandbits(64) for _ in range(2)], draw.sample(range(64), n_loose_bits)
-    flips = (sum(1 << bit for bit in draw.sample(loose, draw.randrange(9))) for _ in range(n_prints))
-    return np.uint64(sorted({draw.choice(centres) ^ flip for flip in flips}))
+    flips = (draw.sample(loose, draw.randrange(9)) for _ in range(n_prints))
+    masks = (sum(1 << bit for bit in bits) for bits in flips)
+    return np.uint64(sorted({draw.choice(centres) ^ mask for mask in masks}))
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 20])
@@ -78,7 +79,8 @@ def test_awkward_rows_are_grouped(awkward):
 def test_exactly_one_row_of_each_group_stays(awkward):
     kept = drop_near_duplicates(awkward)
     assert kept.columns == awkward.columns
-    assert bag(kept, "doc_id", "text") == Counter(AWKWARD_ROWS[no] for no in (0, 3, 4, 5, 8, 9, 10, 12))
+    firsts = (AWKWARD_ROWS[no] for no in (0, 3, 4, 5, 8, 9, 10, 12))
+    assert bag(kept, "doc_id", "text") == Counter(firsts)
     assert_extras_kept(kept)
 
 
