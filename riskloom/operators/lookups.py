@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpoint
+from riskloom.session import MAX_BROADCAST_BYTES, checkpoint, stage_measured
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 128 << 20
+# A key with this share of the rows is hot.
+HOT_SHARE = 0.001
 SALTS = 64
 
 
@@ -16,13 +17,9 @@ class Lookup:
     """A summary table that has been computed and measured, so that joining to it is safe."""
 
     def __init__(self, table: DataFrame) -> None:
-        # One row more than may be broadcast tells whether these rows are the whole table.
-        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        self.is_small = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-        if self.is_small:
-            self.table = table.sparkSession.createDataFrame(head, table.schema)
-        else:
-            self.table = checkpoint(table)
+        size = stage_measured(table, checkpoint)
+        self.table = size.rows
+        self.is_small = size.n_rows <= MAX_BROADCAST_ROWS and size.n_bytes <= MAX_BROADCAST_BYTES
 
     def attach(
         self, rows: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
@@ -30,10 +27,14 @@ class Lookup:
         """Inner- or left-join ``rows`` to the summary, although one key may hold most of them.
 
         A small summary is broadcast, so the rows stay where they are. A large one is joined by
-        shuffle, with each key's rows salted by ``spread_by``, which should differ among them.
+        shuffle. A scan of the keys finds the hot ones first, and only their rows are salted, by
+        ``spread_by``, which should differ among them.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        key = F.xxhash64(*keys)
+        is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+        n_salts = F.when(is_hot, SALTS).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -91,14 +91,14 @@ class Measured:
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
 
-def stage_measured(rows: DataFrame) -> Measured:
-    """Stage ``rows``, measuring them on the executors as they are written."""
+def stage_measured(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = stage) -> Measured:
+    """Stage or checkpoint ``rows``, measuring them on the executors as they are written."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     size = Observation()
-    staged = stage(rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    staged = save(rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
     return Measured(staged, size.get["rows"], size.get["bytes"] or 0)
 
 
