@@ -113,10 +113,18 @@ def number_copies(rows: DataFrame) -> DataFrame:
     """Add the key ``copy_id``: a 128-bit hash of the row, and its number among identical rows.
 
     Copies are counted before the shuffle and written out again after it. A row with very many
-    copies is written out in chunks that are dealt to different tasks. -0.0 comes back as 0.0.
+    copies is written out in chunks that are dealt to different tasks.
     """
-    content = F.struct(*random_order(rows.columns, "content"))
-    counts = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies"))
+    # Grouping turns -0.0 into 0.0, so the signs of zeros are kept beside the values.
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    signs = (F.expr(f"{value} = 0 AND pow({value}, -1) < 0") for value in map(identifier, floats))
+    signed = rows.withColumn("minus_zeros", F.array(*signs).cast("ARRAY<BOOLEAN>"))
+    restored = {
+        name: F.expr(f"if(minus_zeros[{no}], -{identifier(name)}, {identifier(name)})")
+        for no, name in enumerate(floats)
+    }
+    content = F.struct(*random_order(signed.columns, "content"))
+    counts = signed.groupBy(*signed.columns).agg(F.expr("count(*) AS n_copies"))
     counts = stage(counts.withColumn("content", content))
     # With the square root, neither the list of chunks nor a chunk's list of copies grows large.
     size = F.expr(f"greatest({MIN_COPIES_PER_CHUNK}, ceil(sqrt(n_copies)))")
@@ -128,5 +136,5 @@ def number_copies(rows: DataFrame) -> DataFrame:
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "content", "first_no")
     )
     copy_no = "explode(sequence(first_no, least(first_no + chunk_size - 1, n_copies)))"
-    copies = few.union(many).withColumn("copy_no", F.expr(copy_no))
+    copies = few.union(many).withColumn("copy_no", F.expr(copy_no)).withColumns(restored)
     return copies.select(*rows.columns, F.expr("struct(content, copy_no) AS copy_id"))

@@ -71,6 +71,13 @@ def test_copies_are_numbered_and_a_flood_of_them_is_spread(spark, monkeypatch):
     assert numbered.select("copy_id").distinct().count() == len(given)
 
 
+def test_copies_keep_the_sign_of_zero(spark):
+    given = [(-0.0, 0.0), (0.0, -0.0), (0.0, 0.0), (-0.0, 0.0), (None, -1.0)]
+    numbered = splits.number_copies(small_table(spark, given, "a FLOAT, b DOUBLE"))
+    assert sorted(map(str, rows_of(numbered.select("a", "b")))) == sorted(map(str, given))
+    assert numbered.select("copy_id").distinct().count() == len(given)
+
+
 def test_ten_copies_split_eight_and_two(spark):
     rows = splits.number_copies(small_table(spark, [(1, 27.5)] * 10, "label INT, bmi FLOAT"))
     sides = splits.stratified_split(rows, ["copy_id"]).groupBy("side").count()
