@@ -1,10 +1,10 @@
 """Fitting logistic regression, random forests and boosted trees with MLlib.
 
-Every fit runs over all its rows on the cluster, and class weights are counted on those rows.
+Every fit runs on the cluster, and class weights are counted on its rows. Logistic regression and
+boosting use all rows; a forest uses up to ``max_label_rows`` of each label.
 """
 
 import itertools
-import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import literal_array
 from riskloom.models.ensembles import Limits
 from riskloom.models.model import BOOSTED_TREES, LOGISTIC_REGRESSION, RANDOM_FOREST, Model
-from riskloom.models.training_set import MAX_ROWS_PER_TASK, TrainingSet
+from riskloom.models.training_set import TrainingSet
 from riskloom.session import run_together, scratch_path, stage
 
 Params = Mapping[str, Any]
@@ -31,14 +31,14 @@ TOLERANCE = 1e-7
 MAX_BINS = 128
 # MLlib's greatest depth, which stands for an unlimited one.
 MAX_DEPTH = 30
-# No leaf of a forest holds less than this part of the weight. That bounds a tree's size however
-# large the table is, and has no effect until a class has over a quarter of a million rows.
-MIN_LEAF_SHARE = 2.0**-19
-
-# MLlib keeps a growing forest in memory and sends its nodes with every task. So a forest is grown
-# in parts of limited size, a few at a time, and each is written out as soon as it is done.
-MIN_FOREST_PARTS = 4
-MAX_NODES_PER_PART = 2_000_000
+
+# An unlimited tree grows with its rows, so a forest learns from at most so many of each label.
+MAX_LABEL_ROWS = 500_000
+# MLlib keeps a growing forest in memory and sends its nodes with every task, and every task sends
+# statistics for every open node. So a forest is grown in parts, several at a time, each by a few
+# large tasks, and a part is written out as soon as it is done.
+TREES_PER_PART = 25
+TASKS_PER_PART = 2
 _FOREST_FITS = threading.BoundedSemaphore(8)
 
 
@@ -70,27 +70,24 @@ def fit_forest(
     min_split: int = 2,
     n_trees: int = 100,
     seed: int = 0,
+    max_label_rows: int = MAX_LABEL_ROWS,
 ) -> Model:
     """Grow a class-balanced forest of Gini trees on bootstrap samples.
 
     A node is split only if it holds ``min_split`` rows. MLlib has no such setting, but undoing the
     splits of smaller nodes afterwards gives the same tree.
+
+    Of a label with more than ``max_label_rows`` rows, that many are chosen by a seeded hash. The
+    forest depends on the rows and the parameters only, not on their partitions or on the cluster.
     """
-    rows = training.weighted("balanced")
-    nodes_per_tree = min(training.n_rows, 2 / MIN_LEAF_SHARE, 2 << (max_depth or MAX_DEPTH))
-    step = math.ceil(min(n_trees / MIN_FOREST_PARTS, MAX_NODES_PER_PART // nodes_per_tree))
-    # Every task sends statistics for every open node, so deep trees are best grown by large tasks.
-    n_tasks = math.ceil(training.n_rows / min(nodes_per_tree, MAX_ROWS_PER_TASK))
-    if n_tasks < rows.sparkSession.sparkContext.defaultParallelism:
-        rows = rows.coalesce(n_tasks)
+    rows = training.sampled(max_label_rows, seed).dealt(TASKS_PER_PART).weighted("balanced")
 
     def grow(first_tree: int) -> DataFrame:
         estimator = RandomForestClassifier(
-            numTrees=min(step, n_trees - first_tree),
+            numTrees=min(TREES_PER_PART, n_trees - first_tree),
             maxDepth=max_depth or MAX_DEPTH,
             maxBins=MAX_BINS,
             featureSubsetStrategy="sqrt",
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
             cacheNodeIds=True,
             weightCol="weight",
             # MLlib adds partition numbers to the seed, so parts need seeds that lie far apart.
@@ -100,7 +97,7 @@ def fit_forest(
             nodes = _saved_nodes(rows.sparkSession, estimator.fit(rows))
         return nodes.withColumn("tree_id", F.col("tree_id") + first_tree)
 
-    parts = run_together(grow, range(0, n_trees, step))
+    parts = run_together(grow, range(0, n_trees, TREES_PER_PART))
     weight = "(impurityStats[0] + impurityStats[1])"
     return _tree_model(
         RANDOM_FOREST,
@@ -207,14 +204,18 @@ class Logistic(Family):
 
 
 class Forest(Family):
-    """Class-balanced random forests. A ``max_depth`` of None is unlimited."""
+    """Class-balanced random forests, as in ``fit_forest``. A ``max_depth`` of None is unlimited."""
 
     name = RANDOM_FOREST
     default_grid = {"max_depth": (10, 20, None), "min_split": (2, 5), "n_trees": (100, 200)}
     grid_schema = "max_depth INT, min_split INT, n_trees INT"
 
+    def __init__(self, max_label_rows: int = MAX_LABEL_ROWS, **grid: Sequence) -> None:
+        super().__init__(**grid)
+        self.max_label_rows = max_label_rows
+
     def fit(self, training: TrainingSet, params: Params) -> Model:
-        return fit_forest(training, **params)
+        return fit_forest(training, **params, max_label_rows=self.max_label_rows)
 
     def fit_candidates(self, training: TrainingSet) -> list[tuple[Model, Limits]]:
         """Grow only the largest forest, and read the others off its first trees and top levels."""
@@ -223,6 +224,7 @@ class Forest(Family):
             max_depth=max(depth or MAX_DEPTH for depth in self.grid["max_depth"]),
             min_split=min(self.grid["min_split"]),
             n_trees=max(self.grid["n_trees"]),
+            max_label_rows=self.max_label_rows,
         )
         return [(largest, Limits(**params)) for params in self.candidates()]
 

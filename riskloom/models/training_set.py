@@ -9,32 +9,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import feature_vector
+from riskloom.operators.ordering import flag_first_rows
+from riskloom.operators.splits import number_copies, random_order
 from riskloom.schema import FEATURES, columns_of
 from riskloom.session import checkpoint, stage
 
 WEIGHTINGS = ("none", "balanced", "ratio")
 
 # A fit is hundreds of short jobs, and a task with fewer rows costs more to start than to run.
-MIN_ROWS_PER_TASK = 25_000
-# From this many rows per core on, a table keeps its partitions and is not shuffled.
-MAX_ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 25_000
+MIN_TASKS = 2
+# A larger table has enough partitions of its own, and is not shuffled.
+MAX_DEALT_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Usable rows and their class sizes, counted once for all the fits that use them.
 
-    ``rows`` holds the feature columns, ``label`` and ``fold``. ``counts`` gives the number of rows
-    for each fold and label.
+    ``rows`` holds the feature columns, ``label``, ``fold`` and the columns ``key``, if there are
+    any that identify a row. ``counts`` gives the number of rows for each fold and label.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     counts: Mapping[tuple[int, int], int]
+    key: tuple[str, ...] = ()
 
     @classmethod
     def of(
-        cls, usable: DataFrame, features: Sequence[str] = FEATURES, is_stored: bool = False
+        cls,
+        usable: DataFrame,
+        features: Sequence[str] = FEATURES,
+        is_stored: bool = False,
+        key: Sequence[str] = (),
     ) -> Self:
         """Prepare rows with a ``label`` of 0 or 1. Without a ``fold`` column, all are in fold 0.
 
@@ -44,15 +52,31 @@ class TrainingSet:
         """
         if "fold" not in usable.columns:
             usable = usable.withColumn("fold", F.lit(0))
-        rows = usable.select(*columns_of(features), "label", "fold")
-        counts = {row[:2]: row[2] for row in rows.groupBy("fold", "label").count().collect()}
-        n_rows, cores = sum(counts.values()), rows.sparkSession.sparkContext.defaultParallelism
-        if n_rows < cores * MAX_ROWS_PER_TASK:
-            n_tasks = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK) or 1)
-            rows = checkpoint(rows.repartition(n_tasks))
-        elif not is_stored:
-            rows = stage(rows)
-        return cls(rows, tuple(features), counts)
+        rows = usable.select(*columns_of(features), "label", "fold", *key)
+        training = cls(rows, tuple(features), _count(rows), tuple(key))
+        if training.n_rows <= MAX_DEALT_ROWS:
+            return training.dealt(max(MIN_TASKS, math.ceil(training.n_rows / ROWS_PER_TASK)))
+        return training if is_stored else replace(training, rows=stage(rows))
+
+    def dealt(self, n_tasks: int) -> Self:
+        """Return the rows in partitions and an order that follow from their content alone."""
+        order = random_order(self.rows.columns, "layout")
+        rows = self.rows.repartition(n_tasks, order[0]).sortWithinPartitions(*order)
+        return replace(self, rows=checkpoint(rows))
+
+    def sampled(self, max_label_rows: int, seed: int = 0) -> Self:
+        """Return at most so many rows of each label, chosen by a seeded hash.
+
+        Rows with a key are chosen where they lie; others are shuffled once to number their copies.
+        """
+        if max(self.class_sizes) <= max_label_rows:
+            return self
+        keyed = self.rows if self.key else number_copies(self.rows)
+        order = random_order(self.key or ["copy_id"], f"sample/{seed}")
+        quota = {"is_chosen": F.least("n_rows", F.lit(max_label_rows))}
+        chosen = flag_first_rows(keyed, "label", order, quota).where("is_chosen")
+        rows = stage(chosen.select(self.rows.columns))
+        return replace(self, rows=rows, counts=_count(rows))
 
     @property
     def n_rows(self) -> int:
@@ -98,3 +122,7 @@ class TrainingSet:
             F.expr("double(label) AS label"),
             F.expr(f"if(label = 1, {positive!r}D, {negative!r}D) AS weight"),
         )
+
+
+def _count(rows: DataFrame) -> dict[tuple[int, int], int]:
+    return {row[:2]: row[2] for row in rows.groupBy("fold", "label").count().collect()}

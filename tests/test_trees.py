@@ -1,6 +1,7 @@
 """Fitting forests and boosted trees: held-out accuracy, and agreement with MLlib's own scoring."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -51,7 +52,6 @@ def test_converted_trees_give_mllibs_probabilities(examples, monkeypatch, fit, p
         return saved_nodes(spark, mllib_model)
 
     monkeypatch.setattr(families, "_saved_nodes", remember)
-    monkeypatch.setattr(families, "MIN_FOREST_PARTS", 1)
     ours = score(fit(examples, **params), examples.rows)
     both = fitted[0].transform(ours.select(feature_vector(), "probability").toDF("features", "p"))
     pairs = np.array(rows_of(both.select("p", vector_to_array("probability")[1])))
@@ -80,6 +80,43 @@ def test_limits_give_the_smaller_forests_inside_a_large_one(examples):
         assert row.score == pytest.approx(np.mean(leaves))
 
 
+def test_a_forest_isolates_one_row_among_very_many(spark):
+    """Rows with A = 1 are one negative at B = 1 and a few positives, which outweigh it."""
+    columns = ["float(id < 9) AS a", "float(id = 0) AS b", "int(id BETWEEN 1 AND 8) AS label"]
+    rows = spark.range(300_000).selectExpr(*columns)
+    forest = families.fit_forest(TrainingSet.of(rows, ["A", "B"]), max_depth=None, n_trees=25)
+    assert score(forest, rows.where("b = 1")).first().prediction == 0
+
+
+@pytest.mark.parametrize("key", [["row_id"], []])
+def test_a_forest_learns_from_a_bounded_sample_of_each_label(spark, data_dir, key):
+    rows = usable_offline_rows(spark, data_dir)
+    whole = TrainingSet.of(rows, key=key)
+    sample = whole.sampled(1000)
+    assert sample.class_sizes == (1000, whole.class_sizes[1])
+    assert sample.rows.exceptAll(whole.rows).isEmpty()
+    again = TrainingSet.of(rows.repartition(5), key=key).sampled(1000)
+    assert rows_of(again.rows) == rows_of(sample.rows)
+
+    family = families.Forest(max_label_rows=100, max_depth=[2], min_split=[2], n_trees=[4])
+    roots = family.fit(whole, *family.candidates()).trees.selectExpr("avg(nodes[0].n_rows)")
+    assert roots.first()[0] == pytest.approx(200, rel=0.15)
+
+
+def test_a_forest_does_not_depend_on_partitions_and_never_runs_in_one_task(examples, monkeypatch):
+    def spread_fit(estimator, rows, fit=families.RandomForestClassifier.fit):
+        assert rows.rdd.getNumPartitions() > 1
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(families.RandomForestClassifier, "fit", spread_fit)
+    reshuffled = replace(examples, rows=examples.rows.repartition(7))
+    one, other = (
+        score(families.fit_forest(rows, max_depth=None, n_trees=3), examples.rows)
+        for rows in (examples, reshuffled)
+    )
+    assert rows_of(one) == rows_of(other)
+
+
 def test_a_short_boosting_run_is_the_beginning_of_a_long_one(examples):
     family = families.Boosted(learning_rate=[0.1], max_depth=[2], n_rounds=[2, 5])
     (longest, beginning), _ = family.fit_candidates(examples)
