@@ -2,12 +2,16 @@
 
 Thousands of nodes are too many for generated ``CASE`` expressions, and joining rows to nodes would
 shuffle every row once per tree and level. So the trees are broadcast and each Arrow batch walks
-them as arrays, without a shuffle. Ensembles beyond ``MAX_BROADCAST_NODES`` take several passes.
+them as arrays, in one pass and without a shuffle, on tables and streams alike.
+
+The trees are measured first and sent in loads of ``MAX_BROADCAST_NODES``. A worker keeps them all;
+the rows that a forest may be fitted on bound how many nodes that is.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.features import feature_array
 from riskloom.models.model import Model
-from riskloom.session import checkpoint
 
 # About 130 MB once packed.
 MAX_BROADCAST_NODES = 4_000_000
@@ -64,25 +67,14 @@ class LeafSums:
                 self._walks[tree][limits.max_depth, limits.min_split].append(no)
             self.tree_counts.append(len(trees))
 
-        self._loads = _divide(sizes)
-        self._only_load = self._broadcast(self._table) if len(self._loads) == 1 else None
+        self._loads = [self._broadcast(first, last) for first, last in _divide(sizes)]
 
     def add_to(self, rows: DataFrame, column: str) -> DataFrame:
         """Add an array ``column`` with each ensemble's sum. Incomplete rows get arbitrary sums."""
-        if self._only_load is not None:
-            return rows.withColumn(column, self._sums(self._only_load))
-        if rows.isStreaming:
-            raise ValueError("Trees this large must be applied to a stream in foreachBatch.")
-        rows = rows.withColumn(column, F.array_repeat(F.lit(0.0), len(self.tree_counts)))
-        for first, last in self._loads:
-            between = f"array(model_no, tree_id) BETWEEN array{first} AND array{last}"
-            load = self._broadcast(self._table.where(between))
-            total = F.zip_with(column, self._sums(load), lambda so_far, more: so_far + more)
-            rows = checkpoint(rows.withColumn(column, total))
-            load.destroy()
-        return rows
-
-    def _broadcast(self, table: DataFrame) -> Broadcast:
+        return rows.withColumn(column, self._sums())
+
+    def _broadcast(self, first: tuple[int, int], last: tuple[int, int]) -> Broadcast:
+        table = self._table.where(f"array(model_no, tree_id) BETWEEN array{first} AND array{last}")
         lists = table.toArrow()
         keys = zip(lists["model_no"].to_pylist(), lists["tree_id"].to_pylist(), strict=True)
         trees = [
@@ -91,15 +83,15 @@ class LeafSums:
         ]
         return table.sparkSession.sparkContext.broadcast(trees)
 
-    def _sums(self, load: Broadcast) -> Column:
-        n_features, n_ensembles = len(self._features), len(self.tree_counts)
+    def _sums(self) -> Column:
+        n_features, n_ensembles, loads = len(self._features), len(self.tree_counts), self._loads
 
         @F.arrow_udf("array<double>")
         def leaf_sums(vectors: pa.Array) -> pa.Array:
             by_row = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
             answers = np.ascontiguousarray(by_row.T)
             sums = np.zeros((n_ensembles, len(vectors)))
-            for tree, walks in load.value:
+            for tree, walks in chain.from_iterable(load.value for load in loads):
                 descend = _sweep if len(tree["value"]) <= MAX_SWEPT_NODES else _walk
                 for (max_depth, min_split), ensembles in walks.items():
                     values = tree["value"].take(descend(tree, answers, max_depth, min_split))
