@@ -7,12 +7,13 @@ all traffic. ``object_members`` reads the rest strictly, at a higher price.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import identifier, let, literal
+from riskloom.schema import columns_of
 
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 # Put before the content of every string, so that "1" and 1 still differ once both are text.
@@ -89,7 +90,7 @@ def _entries(text: str) -> str:
 
 def to_object(fields: Sequence[str]) -> Column:
     """A standard JSON object of the fields' columns, in order. Nulls are left out."""
-    members = (f"{literal(field)}, {identifier(field.lower())}" for field in fields)
+    members = (f"{literal(field)}, {column}" for field, column in _with_columns(fields))
     return F.to_json(F.expr(f"named_struct({', '.join(members)})"), {"ignoreNullFields": "true"})
 
 
@@ -100,11 +101,15 @@ def to_number_object(fields: Sequence[str], identifiers: Sequence[str] = ()) ->
     topic's other senders write them.
     """
     members = (
-        f"{literal(json.dumps(field) + ':')} || ifnull(string({identifier(field.lower())}), 'NaN')"
-        for field in fields
+        f"{literal(json.dumps(field) + ':')} || ifnull(string({column}), 'NaN')"
+        for field, column in _with_columns(fields)
     )
     parts = [F.expr(f"concat_ws(',', {', '.join(members)})")]
     if identifiers:
         without_braces = F.regexp_replace(to_object(identifiers), r"\A\{|\}\z", "")
         parts.append(F.nullif(without_braces, F.lit("")))
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+
+def _with_columns(fields: Sequence[str]) -> Iterator[tuple[str, str]]:
+    return zip(fields, map(identifier, columns_of(fields)), strict=True)

@@ -86,7 +86,8 @@ def impurity_importance(model: Model) -> DataFrame:
     Every tree counts equally, and ``importance`` adds up to 1 unless no tree has a split.
     """
     splits = model.trees.selectExpr("tree_id", "inline(nodes)").where("leaf IS NULL")
-    by_tree = splits.groupBy("tree_id", F.lower("feature").alias("feature")).agg(
+    splits = splits.replace(model.features, columns_of(model.features), "feature")
+    by_tree = splits.groupBy("tree_id", "feature").agg(
         F.expr("sum(gain) AS gain"), F.expr("count(*) AS n_splits")
     )
     shares = by_tree.selectExpr(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.schema import columns_of
+from riskloom.schema import FEATURES, columns_of
 
 LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
@@ -55,6 +55,11 @@ class Model:
         """The score above which the model predicts 1."""
         return 0.5 if self.family == RANDOM_FOREST else 0.0
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """The features as files and messages list them: the survey's own always in its order."""
+        return FEATURES if set(self.features) == set(FEATURES) else self.features
+
     def terms(self) -> list[tuple[str, float]]:
         """Return a logistic model's coefficients by column name, and its ``intercept``."""
         named = zip(columns_of(self.features), self.coefficients, strict=True)

@@ -114,10 +114,25 @@ def apply_predictor(
     return complete.withColumn("prediction", classes(feature_array(features)))
 
 
+def fields_of(model: Model | object, features: Sequence[str] | None = None) -> Sequence[str]:
+    """Return ``features`` if given, else a model's own, or the survey's for another predictor."""
+    return features or (model.fields if isinstance(model, Model) else FEATURES)
+
+
 def prediction_step(
-    model: Model | object, features: Sequence[str] = FEATURES
+    model: Model | object, features: Sequence[str] | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """Return a step that adds ``prediction`` to complete rows, for a model or any predictor."""
-    if isinstance(model, Model):
-        return Scorer(model).score
-    return lambda rows: apply_predictor(model, rows, features)
+    fields = list(fields_of(model, features))
+    scorer = Scorer(model) if isinstance(model, Model) else None
+
+    def predict(rows: DataFrame) -> DataFrame:
+        scored = scorer.score(rows) if scorer else apply_predictor(model, rows, fields)
+        return scored.withMetadata("prediction", {"fields": fields})
+
+    return predict
+
+
+def predicted_from(scored: DataFrame) -> Sequence[str]:
+    """Return the fields from which a ``prediction_step`` made these rows' prediction."""
+    return scored.schema["prediction"].metadata["fields"]

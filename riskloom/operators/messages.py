@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import json_text
 from riskloom.functions.features import is_complete
 from riskloom.functions.sql_text import fields_once, identifier, is_finite, literal
-from riskloom.schema import FEATURES, columns_of
+from riskloom.schema import FEATURES, column_of, columns_of
 from riskloom.session import checkpoint
 from riskloom.sources.tables import small_table
 
@@ -60,7 +60,8 @@ def explain_rejects(parsed: DataFrame, fields: Sequence[str] = FEATURES) -> Data
     first field that holds no finite number.
     """
     checks = " ".join(
-        f"WHEN NOT {is_finite(identifier(field.lower()))} THEN {literal(field)}" for field in fields
+        f"WHEN NOT {is_finite(identifier(column_of(field)))} THEN {literal(field)}"
+        for field in fields
     )
     return parsed.selectExpr(
         "topic",

@@ -1,6 +1,7 @@
 """Names and layouts of the health survey's files, tables and topics."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 # The answers that models read, in model order, spelled as in CSV headers and JSON messages.
 FEATURES = (
@@ -46,10 +47,36 @@ MESSAGE_SCHEMA = (
     "msg_key BINARY, payload BINARY"
 )
 
+# Everyday words that jobs use for columns of their own.
+_WORKING_COLUMNS = frozenset(
+    "content digest fault fold label numbers payload probability readable scorable score side "
+    "status topic valid".split()
+)
+
+
+def column_of(name: str) -> str:
+    """Return the table column that holds a file's or message's field: its name in lower case.
+
+    Characters that SQL would need quoted are replaced, and a name that jobs use is set apart.
+    """
+    column = re.sub(r"\W", "_", name.lower())
+    return f"{column}_field" if column in _WORKING_COLUMNS else column
+
 
 def columns_of(names: Iterable[str]) -> tuple[str, ...]:
     """Return the table columns that hold the given file or message fields."""
-    return tuple(name.lower() for name in names)
+    return tuple(map(column_of, names))
+
+
+def features_beside(label: str, header: Sequence[str]) -> tuple[str, ...]:
+    """Return every name of a labelled file's header but the label."""
+    if label not in header:
+        raise ValueError(f"The header has no column {label}.")
+    features = tuple(name for name in header if name != label)
+    columns = columns_of([*features, "prediction"])
+    if len(set(columns)) < len(columns) or column_of(label) in columns[:-1]:
+        raise ValueError("Names must differ in more than case, and no feature may be 'prediction'.")
+    return features
 
 
 FEATURE_COLUMNS = columns_of(FEATURES)

@@ -26,7 +26,7 @@ from riskloom.streaming.batches import start_totals
 def hourly_totals(messages: DataFrame, model: Model) -> DataFrame:
     """Count the traffic, the unscorable messages and the flagged ones by ``hour_start``."""
     counts = (
-        score(model, parse_messages(messages))
+        score(model, parse_messages(messages, model.fields))
         .groupBy(utc_hour("sent_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS n_messages"),
@@ -38,9 +38,9 @@ def hourly_totals(messages: DataFrame, model: Model) -> DataFrame:
 
 
 def flag_totals(messages: DataFrame, model: Model, by: Sequence[str] = ("age", "sex")) -> DataFrame:
-    """Count scored and flagged messages by some of their answers, with the latest send time."""
+    """Count scored and flagged messages by some of the model's answers, with the last send time."""
     return (
-        score(model, scorable_messages(messages))
+        score(model, scorable_messages(messages, model.fields))
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS n_scored"),
@@ -53,7 +53,8 @@ def flag_totals(messages: DataFrame, model: Model, by: Sequence[str] = ("age", "
 def agreement_totals(messages: DataFrame, deployed: Model, challenger: Model) -> DataFrame:
     """Count scorable messages by ``sent_date`` and by which of two models flag them."""
     scorer = Scorer(deployed, challenger)
-    flags = scorer.flag(scorable_messages(messages), ["deployed", "challenger"])
+    fields = list(dict.fromkeys([*deployed.fields, *challenger.fields]))
+    flags = scorer.flag(scorable_messages(messages, fields), ["deployed", "challenger"])
     return flags.groupBy(utc_date("sent_at").alias("sent_date")).agg(
         F.expr("count_if(deployed AND challenger) AS n_both"),
         F.expr("count_if(deployed AND NOT challenger) AS n_deployed_only"),

@@ -43,7 +43,7 @@ def start_scoring_once(
     The first start fixes ``state_partitions`` for good; the default is the session's number of
     shuffle partitions.
     """
-    scored = score(model, scorable_messages(messages))
+    scored = score(model, scorable_messages(messages, model.fields))
     originals = (
         scored.withColumn("digest", F.expr("unhex(sha2(payload, 256))"))
         .withColumn("scored_at", F.current_timestamp())
