@@ -4,12 +4,16 @@ Spark adds a ``_SUCCESS`` file when a write has finished. A folder without one i
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A streamed batch takes so much of a backlog for each core, so that its progress is saved often.
+BATCH_BYTES_PER_CORE = 128 << 20
+
 _VERSION = re.compile(r"version=(\d+)")
 _OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
@@ -33,6 +37,31 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return system.exists(marker)
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Make an empty, finished folder, to record that a step has been done."""
+    system, marker = _locate(spark, f"{path}/_SUCCESS")
+    system.create(marker).close()
+
+
+def claim_number(spark: SparkSession, path: str) -> int:
+    """Return 0, 1, 2 and so on, over all jobs that count in the folder ``path``.
+
+    Each number leaves an empty file. The first free one is found by bisection, not by listing.
+    """
+    system, folder = _locate(spark, path)
+
+    def is_free(number: int) -> bool:
+        return not system.exists(folder.suffix(f"/{number}"))
+
+    limit = 1
+    while not is_free(limit):
+        limit *= 2
+    number = bisect_left(range(limit), True, limit // 2, key=is_free)
+    while not system.createNewFile(folder.suffix(f"/{number}")):
+        number += 1
+    return number
+
+
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
     matches = map(_VERSION.fullmatch, list_names(spark, path))
     return sorted((int(match[1]) for match in matches if match), reverse=True)
@@ -89,8 +118,12 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """Return a reader that takes every new file. By default Spark skips those over a week old."""
+    """Return a reader that takes every new file, in batches of so many or of a bounded size.
+
+    By default Spark would skip files over a week old, and take a whole backlog as one batch.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return reader
+        n_cores = spark.sparkContext.defaultParallelism
+        return reader.option("maxBytesPerTrigger", n_cores * BATCH_BYTES_PER_CORE)
     return reader.option("maxFilesPerTrigger", files_per_batch)

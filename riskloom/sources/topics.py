@@ -5,7 +5,8 @@ no job depends on which it is given.
 """
 
 import uuid
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schema import MESSAGE_SCHEMA
-from riskloom.sources.folders import Batch, append_batch, file_stream, list_names
+from riskloom.sources.folders import Batch, append_batch, claim_number, file_stream
 
 KAFKA_SCHEME = "kafka://"
+MESSAGES_PER_BATCH = 10_000_000
 
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 _OFFSETS_PER_WRITE = 1 << 33
@@ -38,16 +40,20 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, and a retried batch is delivered again."""
+    """A Kafka topic. It needs Spark's Kafka connector, and a retried batch is delivered again.
+
+    ``client_settings`` go to Kafka's consumers and producers, such as ``security.protocol``.
+    """
 
     name: str
     servers: str
     messages_per_batch: int | None = None
+    client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self) -> dict[str, str]:
         """Return the connector's options for reading. Spark commits no offsets to the broker."""
         return {
-            "kafka.bootstrap.servers": self.servers,
+            **self._client_options(),
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # A partition with a long backlog is divided among several tasks.
@@ -56,13 +62,16 @@ class KafkaTopic:
 
     def stream_options(self) -> dict[str, str]:
         """Return the connector's options for streaming."""
-        if self.messages_per_batch is None:
-            return self.read_options()
-        return {**self.read_options(), "maxOffsetsPerTrigger": str(self.messages_per_batch)}
+        limit = self.messages_per_batch or MESSAGES_PER_BATCH
+        return {**self.read_options(), "maxOffsetsPerTrigger": str(limit)}
 
     def write_options(self) -> dict[str, str]:
         """Return the connector's options for writing."""
-        return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
+        return {"kafka.acks": "all", **self._client_options(), "topic": self.name}
+
+    def _client_options(self) -> dict[str, str]:
+        given = {**self.client_settings, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in given.items()}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.load(format="kafka", **self.read_options()))
@@ -106,7 +115,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         batch = batch or Batch(uuid.uuid4().hex)
-        write_no = self._write_number(messages.sparkSession, batch)
+        # Writes are numbered in order, so that their offsets rise. A retry leaves a gap.
+        write_no = claim_number(messages.sparkSession, f"{self.path}/_writes")
         place_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE
         records = messages.select(
             F.lit(self.name).alias("topic"),
@@ -116,24 +126,25 @@ class FolderTopic:
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("payload").cast("binary"),
         )
-        append_batch(records, self.path, replace(batch, name=f"{write_no:010d}-{batch.name}"))
-
-    def _write_number(self, spark: SparkSession, batch: Batch) -> int:
-        """Number the writes in order, so that their offsets rise. A retry keeps its number."""
-        folders = (name.partition("-") for name in list_names(spark, self.path))
-        numbers = {name: int(number) for number, _, name in folders if number.isdigit()}
-        return numbers.get(batch.name, max(numbers.values(), default=-1) + 1)
+        append_batch(records, self.path, batch)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         messages = reader.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         return messages.where(F.col("topic") == self.name)
 
 
-def open_topic(broker: str, name: str, batch_size: int | None = None) -> Topic:
+def open_topic(
+    broker: str,
+    name: str,
+    batch_size: int | None = None,
+    client_settings: Mapping[str, str] | None = None,
+) -> Topic:
     """Return a topic of ``broker``: ``kafka://host:port``, or a folder with one folder per topic.
 
-    ``batch_size`` limits a streamed batch, in messages for Kafka and in files for a folder.
+    ``batch_size`` replaces the default limit of a streamed batch, in messages for Kafka and in
+    files for a folder. Only Kafka has ``client_settings``.
     """
     if broker.startswith(KAFKA_SCHEME):
-        return KafkaTopic(name, broker.removeprefix(KAFKA_SCHEME), batch_size)
+        servers = broker.removeprefix(KAFKA_SCHEME)
+        return KafkaTopic(name, servers, batch_size, client_settings or {})
     return FolderTopic(name, f"{broker}/{name}", batch_size)

@@ -42,17 +42,21 @@ def start_batches(
 
 
 def start_totals(
-    totals: DataFrame, table: KeyedTable, progress_path: str, follow: bool = False
+    totals: DataFrame,
+    table: KeyedTable,
+    progress_path: str,
+    follow: bool = False,
+    state_partitions: int = TOTALS_PARTITIONS,
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation.
 
     Spark's state holds the running totals and each batch upserts those that changed. They are
     totals and not increments, so a replayed batch writes the same values again. There is no
-    watermark: a late row counts however late it is.
+    watermark: a late row counts however late it is. The first start fixes ``state_partitions``.
     """
 
     def upsert(changed: DataFrame, _: Batch) -> None:
         table.upsert(changed)
 
-    with settings(totals.sparkSession, {SHUFFLE_PARTITIONS: str(TOTALS_PARTITIONS)}):
+    with settings(totals.sparkSession, {SHUFFLE_PARTITIONS: str(state_partitions)}):
         return start_batches(totals, upsert, progress_path, follow, "update", TOTALS_INTERVAL)

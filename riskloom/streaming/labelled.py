@@ -42,12 +42,18 @@ def start_splitting(
 
 
 def start_refitting(
-    rows: DataFrame, history_path: str, model_path: str, progress_path: str, follow: bool = False
+    rows: DataFrame,
+    history_path: str,
+    model_path: str,
+    progress_path: str,
+    follow: bool = False,
+    interval: str = "1 hour",
 ) -> StreamingQuery:
     """After each batch, save the balanced logistic model of all usable rows so far.
 
     New rows change the class weights of the old ones, so the model is fitted afresh from the rows
-    gathered in ``history_path``. Nothing is saved until both labels have arrived.
+    gathered in ``history_path``. Nothing is saved until both labels have arrived. With ``follow``,
+    arrivals are gathered for ``interval`` between two fits.
     """
     spark = rows.sparkSession
 
@@ -57,7 +63,7 @@ def start_refitting(
         if all(training.class_sizes):
             save_model(spark, fit_logistic(training), model_path)
 
-    return start_batches(usable_rows(rows), refit, progress_path, follow)
+    return start_batches(usable_rows(rows), refit, progress_path, follow, interval=interval)
 
 
 def stream_split_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
