@@ -18,8 +18,9 @@ from riskloom.operators.messages import (
     scorable_messages,
 )
 from riskloom.plans.topics import input_by_progress
-from riskloom.schema import CORRECTION_TOPIC, DEPLOYED_MODEL, FEATURE_COLUMNS
+from riskloom.schema import CORRECTION_TOPIC, DEPLOYED_MODEL, columns_of
 from riskloom.session import scratch_path, stage
+from riskloom.sources.csv_files import read_aligned_csv
 from riskloom.sources.folders import replace_table
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import input_topic, past_result_topic, read_table
@@ -31,6 +32,18 @@ def score_table(model: Model, rows: DataFrame, path: str) -> DataFrame:
     return replace_table(score(model, rows).drop("score", "probability"), path)
 
 
+def score_csv(
+    spark: SparkSession,
+    model: Model,
+    online_path: str,
+    table_path: str,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Apply ``score_table`` to CSV files, without the lines that ``read_aligned_csv`` refuses."""
+    rows = read_aligned_csv(spark, online_path, model.fields, quarantine_path)
+    return score_table(model, rows, table_path)
+
+
 def prediction_table(path: str) -> KeyedTable:
     """Return the table at ``path`` that holds each message's latest prediction, by date."""
     schema = (
@@ -41,7 +54,7 @@ def prediction_table(path: str) -> KeyedTable:
 
 def merge_predictions(model: Model, messages: DataFrame, table: KeyedTable) -> None:
     """Score messages into a ``prediction_table``. Only the dates that they have are rewritten."""
-    predictions = score(model, scorable_messages(messages)).select(
+    predictions = score(model, scorable_messages(messages, model.fields)).select(
         *MESSAGE_KEY,
         utc_date("sent_at").alias("sent_date"),
         F.lit(model.name).alias("model_name"),
@@ -57,13 +70,11 @@ def sent_between(messages: DataFrame, start: datetime, end: datetime) -> DataFra
 
 def publish_corrections(model: Model, results: DataFrame, corrections: Topic) -> DataFrame:
     """Publish a new result for each valid one that ``model`` disagrees with, and list them."""
-    sent = parse_results(results).where("valid").withColumnRenamed("prediction", "old_prediction")
-    changed = stage(
-        score(model, sent)
-        .where("prediction != old_prediction")
-        .select(*MESSAGE_KEY, *FEATURE_COLUMNS, "old_prediction", "prediction", "probability")
-    )
-    corrections.publish(encode_results(changed))
+    valid = parse_results(results, model.fields).where("valid")
+    old = F.col("prediction").alias("old_prediction")
+    sent = valid.select(*MESSAGE_KEY, *columns_of(model.fields), old)
+    changed = stage(score(model, sent).where("prediction != old_prediction"))
+    corrections.publish(encode_results(changed, model.fields))
     return changed.selectExpr(
         *MESSAGE_KEY, "old_prediction", "prediction AS new_prediction", "probability"
     )

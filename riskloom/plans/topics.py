@@ -16,17 +16,29 @@ from riskloom.operators.messages import (
     parse_results,
     scorable_messages,
 )
-from riskloom.schema import FEATURE_COLUMNS, FEATURES, SCORING_READER
+from riskloom.schema import FEATURE_COLUMNS, FEATURES, SCORING_READER, columns_of
 from riskloom.session import cached, scratch_path
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import read_aligned_csv, read_header
 from riskloom.sources.folders import replace_table
 from riskloom.sources.tables import input_topic, past_result_topic, read_table
 from riskloom.sources.topics import Topic
 
 
-def publish_csv(spark: SparkSession, online_path: str, topic: Topic) -> None:
-    """Publish every row of the online CSV files, complete or not, as one JSON message."""
-    topic.publish(encode_inputs(read_csv(spark, online_path, FEATURES)))
+def publish_csv(
+    spark: SparkSession,
+    online_path: str,
+    topic: Topic,
+    quarantine_path: str | None = None,
+    features: Sequence[str] | None = None,
+) -> None:
+    """Publish every row of the online CSV files, complete or not, as one JSON message.
+
+    It holds ``features``, by default all the files' columns. A line with too many fields is not
+    published; see ``read_aligned_csv``.
+    """
+    features = features or read_header(spark, online_path)
+    rows = read_aligned_csv(spark, online_path, features, quarantine_path)
+    topic.publish(encode_inputs(rows, features))
 
 
 def read_as_text(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
@@ -35,14 +47,16 @@ def read_as_text(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
     return messages.select("topic", *MESSAGE_KEY, "status", "message_text")
 
 
-def tabulate_results(results: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def tabulate_results(
+    results: DataFrame, table_path: str, quarantine_path: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Write valid results as a typed table, which is returned, and the others aside unchanged.
 
     Both folders are replaced, so running the job again adds no rows.
     """
-    columns = [*MESSAGE_KEY, "sent_at", *FEATURE_COLUMNS, "prediction"]
-    parsed = parse_results(results).withColumn("payload", F.expr("if(valid, NULL, payload)"))
-    with cached(parsed):
+    columns = [*MESSAGE_KEY, "sent_at", *columns_of(features), "prediction"]
+    invalid_payload = F.expr("if(valid, NULL, payload)")
+    with cached(parse_results(results, features).withColumn("payload", invalid_payload)) as parsed:
         replace_table(parsed.where("NOT valid").select(*results.columns), quarantine_path)
         return replace_table(parsed.where("valid").select(*columns), table_path)
 
