@@ -1,7 +1,6 @@
 """Scoring a stream of JSON messages."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.models.model import Model
 from riskloom.models.rules import SCREENING_RULE
-from riskloom.models.scoring import prediction_step
+from riskloom.models.scoring import fields_of, predicted_from, prediction_step
 from riskloom.models.store import catalogue_model
-from riskloom.operators.lookups import Lookup
 from riskloom.operators.messages import (
     MESSAGE_KEY,
     encode_results,
@@ -27,6 +25,7 @@ from riskloom.sources.folders import Batch, append_batch, read_batches
 from riskloom.sources.tables import input_topic
 from riskloom.sources.topics import Topic, open_topic
 from riskloom.streaming.batches import Deliver, start_batches
+from riskloom.streaming.halting import Halt
 
 
 class BadMessageError(RuntimeError):
@@ -34,10 +33,18 @@ class BadMessageError(RuntimeError):
 
 
 def to_topic(
-    topic: Topic, features: Sequence[str] = FEATURES, identifiers: Sequence[str] = ()
+    topic: Topic, features: Sequence[str] | None = None, identifiers: Sequence[str] = ()
 ) -> Deliver:
-    """Deliver scored rows as JSON messages of their features, prediction and any identifiers."""
-    return lambda scored, batch: topic.publish(encode_results(scored, features, identifiers), batch)
+    """Deliver scored rows as JSON messages of their features, prediction and any identifiers.
+
+    By default the features are those that the prediction was made from.
+    """
+
+    def publish(scored: DataFrame, batch: Batch) -> None:
+        fields = features or predicted_from(scored)
+        topic.publish(encode_results(scored, fields, identifiers), batch)
+
+    return publish
 
 
 def to_table(path: str, *columns: Column | str) -> Deliver:
@@ -51,24 +58,32 @@ def start_scoring(
     deliver: Deliver,
     progress_path: str,
     quarantine_path: str | None = None,
-    features: Sequence[str] = FEATURES,
+    features: Sequence[str] | None = None,
     follow: bool = False,
 ) -> StreamingQuery:
     """Score every scorable message and deliver it. No message can stop the stream.
 
-    ``model`` is a ``Model`` or any predictor that ``apply_predictor`` accepts. The saved progress
-    does not depend on it, so a restart may bring another one. Unscorable messages go to
-    ``quarantine_path`` unchanged, with a reason, or else are skipped.
+    ``model`` is a ``Model``, whose own features a message needs by default, or any predictor that
+    ``apply_predictor`` accepts. The saved progress does not depend on it, so a restart may bring
+    another one. Unscorable messages go to ``quarantine_path`` unchanged, with a reason, or else are
+    skipped.
     """
-    predict = prediction_step(model, features)
+    fields, predict = fields_of(model, features), prediction_step(model, features)
+
+    def send(rows: DataFrame, batch: Batch) -> None:
+        deliver(predict(scorable_messages(rows, fields)), batch)
 
     def score_batch(rows: DataFrame, batch: Batch) -> None:
+        halt = Halt(rows, batch, progress_path)
+        if halt.is_recorded():
+            halt.settle(send, quarantine_path)
+            rows = halt.rows_behind()
         if quarantine_path is None:
-            deliver(predict(scorable_messages(rows, features)), batch)
+            send(rows, batch)
             return
-        with cached(_parse_for_routing(rows, features)) as parsed:
+        with cached(_parse_for_routing(rows, fields)) as parsed:
             deliver(predict(parsed.where("scorable")), batch)
-            rejects = explain_rejects(parsed.where("NOT scorable"), features)
+            rejects = explain_rejects(parsed.where("NOT scorable"), fields)
             append_batch(rejects, quarantine_path, batch)
 
     return start_batches(messages, score_batch, progress_path, follow)
@@ -80,34 +95,35 @@ def start_strict_scoring(
     deliver: Deliver,
     progress_path: str,
     blockers_path: str,
-    features: Sequence[str] = FEATURES,
+    features: Sequence[str] | None = None,
     follow: bool = False,
 ) -> StreamingQuery:
     """Score each partition up to its first unscorable message, then fail with ``BadMessageError``.
 
     Those messages are recorded in ``blockers_path``. The batch stays open, so a restart fails there
-    again, and ``start_scoring`` with the same progress gets past it without losing a message.
+    again and sends nothing, and ``start_scoring`` with the same progress sends just the remainder.
     """
-    predict = prediction_step(model, features)
+    fields, predict = fields_of(model, features), prediction_step(model, features)
+
+    def send(rows: DataFrame, batch: Batch) -> None:
+        deliver(predict(scorable_messages(rows, fields)), batch)
 
     def score_batch(rows: DataFrame, batch: Batch) -> None:
-        with cached(_parse_for_routing(rows, features)) as parsed:
-            rejects = explain_rejects(parsed.where("NOT scorable"), features)
-            earliest = F.min_by(F.struct(*rejects.columns), "offset_no").alias("first")
-            blockers = Lookup(rejects.groupBy("partition_no").agg(earliest).select("first.*")).table
-            blocker = blockers.orderBy("partition_no").first()
-            if blocker:
-                batch = replace(batch, final=False)
-                stops = Lookup(blockers.selectExpr("partition_no", "offset_no AS stop"))
-                parsed = stops.attach(parsed, ["partition_no"], spread_by="offset_no", how="left")
-                parsed = parsed.where("stop IS NULL OR offset_no < stop").drop("stop")
-            deliver(predict(parsed), batch)
-            append_batch(blockers, blockers_path, batch)
-        if blocker:
-            raise BadMessageError(
-                f"Offset {blocker.offset_no} of partition {blocker.partition_no} cannot be scored: "
-                f"{blocker.reason} {blocker.bad_feature or ''}"
-            )
+        halt = Halt(rows, batch, progress_path)
+        if not halt.is_recorded():
+            with cached(_parse_for_routing(rows, fields)) as parsed:
+                rejects = explain_rejects(parsed.where("NOT scorable"), fields)
+                if rejects.isEmpty():
+                    deliver(predict(parsed), batch)
+                    append_batch(rejects, blockers_path, batch)
+                    return
+                halt.record(rejects)
+        halt.settle(send, blockers_path)
+        blocker = halt.blockers().orderBy("partition_no").first()
+        raise BadMessageError(
+            f"Offset {blocker.offset_no} of partition {blocker.partition_no} cannot be scored: "
+            f"{blocker.reason} {blocker.bad_feature or ''}"
+        )
 
     return start_batches(messages, score_batch, progress_path, follow)
 
