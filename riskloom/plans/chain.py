@@ -6,17 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.families import Family
+from riskloom.models.scoring import score
 from riskloom.models.store import load_model
 from riskloom.models.tuning import DEFAULT_FAMILIES, DEFAULT_FOLDS, select_model
 from riskloom.operators.exports import LINE_KEY
 from riskloom.operators.labelled import usable_rows
-from riskloom.operators.messages import encode_inputs, with_identifiers
+from riskloom.operators.messages import encode_inputs, parse_results, with_identifiers
 from riskloom.operators.splits import stratified_split
-from riskloom.plans.exports import split_exports
-from riskloom.schema import INPUT_TOPIC, RESULT_TOPIC
+from riskloom.plans.exports import offline_label, split_exports
+from riskloom.plans.selection import read_train_test
+from riskloom.plans.topics import publish_csv
+from riskloom.schema import (
+    EXPORT_LABEL,
+    FEATURES,
+    INPUT_TOPIC,
+    RESULT_TOPIC,
+    columns_of,
+    features_beside,
+)
 from riskloom.session import scratch_path
+from riskloom.sources.csv_files import read_header, read_lines
+from riskloom.sources.folders import list_names
 from riskloom.sources.tables import read_table
-from riskloom.sources.topics import open_topic
+from riskloom.sources.topics import Topic, open_topic
 from riskloom.streaming.scoring import start_scoring, to_topic
 
 _LINE_SCHEMA = "file_name STRING, line_no BIGINT"
@@ -25,29 +37,30 @@ _LINE_SCHEMA = "file_name STRING, line_no BIGINT"
 def run_chain(
     lines: DataFrame,
     work_dir: str,
-    broker: str | None = None,
+    topics: tuple[Topic, Topic] | None = None,
     families: Sequence[Family] = DEFAULT_FAMILIES,
     n_folds: int = DEFAULT_FOLDS,
     seed: int = 0,
+    label: str = EXPORT_LABEL,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Split the exports, choose a model, publish the online rows, score them and read the results.
 
-    Every stage leaves its output in ``work_dir``, which also holds the topics unless a ``broker``
-    is given. Returns each usable line's ``label``, its ``side`` (train, test or online), the
-    winning ``family`` and, for online lines, the ``prediction`` that came back.
+    Every stage leaves its output in ``work_dir``, which also holds the input and result ``topics``
+    unless they are given. Returns each usable line's ``label``, its ``side`` (train, test or
+    online), the winning ``family`` and, for online lines, the ``prediction`` that came back.
     """
     spark = lines.sparkSession
     folders = [f"{work_dir}/{name}" for name in ("offline", "online", "rejected_lines")]
-    usable = usable_rows(split_exports(lines, *folders, seed))
+    usable = usable_rows(split_exports(lines, *folders, seed, label, features), features=features)
     online = usable.where("side = 'online'")
     offline = stratified_split(usable.where("side = 'offline'"), LINE_KEY, seed=seed)
 
-    select_model(offline, LINE_KEY, f"{work_dir}/model", families, n_folds, seed=seed)
+    select_model(offline, LINE_KEY, f"{work_dir}/model", families, n_folds, features, seed)
     model = load_model(spark, f"{work_dir}/model")
 
-    broker = broker or f"{work_dir}/topics"
-    inputs, results = open_topic(broker, INPUT_TOPIC), open_topic(broker, RESULT_TOPIC)
-    inputs.publish(encode_inputs(online, identifiers=LINE_KEY))
+    inputs, results = topics or _topics_in(f"{work_dir}/topics")
+    inputs.publish(encode_inputs(online, features, LINE_KEY))
     start_scoring(
         with_identifiers(inputs.stream(spark), _LINE_SCHEMA),
         model,
@@ -68,6 +81,46 @@ def run_chain(
     )
 
 
+def run_on_own_columns(
+    spark: SparkSession,
+    csv_path: str,
+    label: str,
+    work_dir: str,
+    families: Sequence[Family] = DEFAULT_FAMILIES,
+    n_folds: int = DEFAULT_FOLDS,
+    seed: int = 0,
+) -> tuple[DataFrame, DataFrame]:
+    """Run the chain on any labelled CSV files, in which every other column is a feature.
+
+    Files and messages keep the header's names and gain no identifier, so ``work_dir`` must be new.
+    Returns each family's scores, and each usable row with its ``side``, its ``label`` unless it
+    went online, and the winner's ``prediction``. Online rows come from the result topic.
+    """
+    offline, online, broker = (f"{work_dir}/{name}" for name in ("offline", "online", "topics"))
+    if list_names(spark, broker):
+        raise FileExistsError(f"{broker} holds the messages of an earlier run. Use another folder.")
+    features = features_beside(label, read_header(spark, csv_path))
+    lines = read_lines(spark, csv_path)
+    split_exports(lines, offline, online, f"{work_dir}/rejected_lines", seed, label, features)
+
+    sides = read_train_test(spark, offline, offline_label(label), features, seed)
+    board = select_model(sides, ["copy_id"], f"{work_dir}/model", families, n_folds, features, seed)
+    model = load_model(spark, f"{work_dir}/model")
+
+    inputs, results = _topics_in(broker)
+    publish_csv(spark, online, inputs)
+    folders = f"{work_dir}/progress", f"{work_dir}/rejected_messages"
+    start_scoring(inputs.stream(spark), model, to_topic(results), *folders).awaitTermination()
+
+    answered = parse_results(results.read(spark), features).withColumn("side", F.lit("online"))
+    rows = score(model, sides).unionByName(answered, allowMissingColumns=True)
+    return board, rows.select("side", "label", *columns_of(features), "prediction")
+
+
+def _topics_in(folder: str) -> tuple[Topic, Topic]:
+    return open_topic(folder, INPUT_TOPIC), open_topic(folder, RESULT_TOPIC)
+
+
 def survey_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on ``survey_lines``."""
     return run_chain(read_table(spark, data_dir, "survey_lines"), scratch_path(spark, "chain"))

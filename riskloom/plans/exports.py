@@ -1,11 +1,13 @@
 """Jobs over the labelled CSV exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.store import catalogue_model
 from riskloom.operators.exports import LINE_KEY, compare_headers, infer_column_types, parse_exports
 from riskloom.operators.splits import OFFLINE_ONLINE, stratified_split
-from riskloom.schema import FEATURE_COLUMNS, FEATURES, LABEL, LABEL_COLUMN
+from riskloom.schema import EXPORT_LABEL, FEATURE_COLUMNS, FEATURES, LABEL, LABEL_COLUMN, column_of
 from riskloom.session import cached, scratch_path, stage
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.folders import replace_table
@@ -32,8 +34,19 @@ def ingest_exports(
         return table, replace_table(_rejected(parsed), quarantine_path)
 
 
+def offline_label(label: str) -> str:
+    """Return the name that the offline files give a label. Only the survey's own changes."""
+    return LABEL if label == EXPORT_LABEL else label
+
+
 def split_exports(
-    lines: DataFrame, offline_path: str, online_path: str, quarantine_path: str, seed: int = 0
+    lines: DataFrame,
+    offline_path: str,
+    online_path: str,
+    quarantine_path: str,
+    seed: int = 0,
+    label: str = EXPORT_LABEL,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Split the usable lines 80/20, keeping the label's share, into two CSV folders.
 
@@ -41,11 +54,13 @@ def split_exports(
     scoring. Other lines go to the quarantine. All three folders are replaced. Returns the usable
     lines, typed, with their ``side``.
     """
-    parsed = stage(parse_exports(lines))
+    parsed = stage(parse_exports(lines, label, features))
     replace_table(_rejected(parsed), quarantine_path)
     sides = stratified_split(_accepted(parsed), LINE_KEY, OFFLINE_ONLINE, LABEL_COLUMN, seed=seed)
-    write_csv(sides.where("side = 'offline'"), offline_path, [LABEL, *FEATURES])
-    write_csv(sides.where("side = 'online'"), online_path, FEATURES)
+    name = offline_label(label)
+    offline = sides.where("side = 'offline'").withColumnRenamed(LABEL_COLUMN, column_of(name))
+    write_csv(offline, offline_path, [name, *features])
+    write_csv(sides.where("side = 'online'"), online_path, features)
     return sides
 
 
