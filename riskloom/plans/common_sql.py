@@ -37,6 +37,11 @@ OFFLINE_FOLDS = f"""(
     FROM {usable()})"""
 
 
+TYPICAL_ANSWERS = f"""(
+    SELECT [{", ".join(f"quantile_disc({c}, 0.5)" for c in FEATURE_COLUMNS)}] AS typical
+    FROM {usable()} HAVING count(*) > 0)"""
+
+
 def scored(rows: str, models: str = "model_name = 'deployed'") -> str:
     """Complete ``rows``, once for each saved model that meets the condition, with its verdict."""
     return f"""(

@@ -1,17 +1,21 @@
-"""Reports on the scorable messages of the input topic. Each one parses the topic a single time."""
+"""Reports on the scorable messages of the input topic. Each parses the topic once for a model."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_date
+from riskloom.models.reasons import top_reasons
 from riskloom.models.scoring import score
-from riskloom.models.store import catalogue_model
+from riskloom.models.store import catalogue_model, catalogue_models
+from riskloom.operators.gaps import typical_answers
+from riskloom.operators.labelled import usable_rows
 from riskloom.operators.messages import MESSAGE_KEY, scorable_messages
 from riskloom.operators.sketches import distinct_over_time, frequent_rows, percentile_cutoffs
-from riskloom.schema import FEATURE_COLUMNS
-from riskloom.sources.tables import input_topic
+from riskloom.schema import DEPLOYED_MODEL, FEATURE_COLUMNS
+from riskloom.sources.tables import input_topic, read_table
 
 
 def _dated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,17 @@ def top_risk_messages(spark: SparkSession, data_dir: str, per_day: int = 100) ->
     return ranked.where(F.col("risk_rank") <= per_day)
 
 
+def explain_flagged_messages(
+    spark: SparkSession, data_dir: str, model_names: Sequence[str] = (DEPLOYED_MODEL, "forest_1")
+) -> DataFrame:
+    """Give each message that a model flags its three strongest reasons, against offline medians."""
+    typical = typical_answers(usable_rows(read_table(spark, data_dir, "offline_rows")))
+    messages = scorable_messages(input_topic(data_dir).read(spark))
+    models = catalogue_models(spark, data_dir, *model_names)
+    reasons = (top_reasons(model, messages, MESSAGE_KEY, typical) for model in models)
+    return reduce(DataFrame.union, reasons)
+
+
 def approx_score_cutoffs(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The exact results of ``plans.traffic`` in DuckDB's SQL."""
 
-from riskloom.plans.common_sql import SCORABLE_INPUTS, scored
+from riskloom.plans.common_sql import COLUMNS, SCORABLE_INPUTS, TYPICAL_ANSWERS, scored
+from riskloom.schema import FEATURE_COLUMNS
 
 DAILY_TOP_RISKS = f"""
 SELECT sent_date,
@@ -8,3 +9,27 @@ SELECT sent_date,
            AS risk_rank,
        partition_no, offset_no, score
 FROM {scored(SCORABLE_INPUTS)} QUALIFY risk_rank <= 100"""
+
+
+def _effects(model_name: str) -> str:
+    model = f"model_name = '{model_name}'"
+    swapped = ", ".join(
+        f"if(no = {no}, typical[{no}], {column}) AS {column}"
+        for no, column in enumerate(FEATURE_COLUMNS, 1)
+    )
+    variants = f"""(
+    SELECT partition_no, offset_no, score AS own_score, no, own[no] AS answer,
+           typical[no] AS typical_value, {swapped}
+    FROM (SELECT *, [{COLUMNS}] AS own, generate_subscripts(typical, 1) AS no
+          FROM {scored(SCORABLE_INPUTS, model)}, {TYPICAL_ANSWERS} WHERE prediction = 1))"""
+    return f"SELECT *, own_score - score AS effect FROM {scored(variants, model)}"
+
+
+STRONGEST_REASONS = f"""
+SELECT model_name, partition_no, offset_no,
+       row_number() OVER (
+           PARTITION BY model_name, partition_no, offset_no ORDER BY effect DESC, no)::INT
+           AS reason_no,
+       {list(FEATURE_COLUMNS)}[no] AS feature, answer, typical_value, effect
+FROM ({_effects("deployed")} UNION ALL {_effects("forest_1")})
+WHERE effect > 0 QUALIFY reason_no <= 3"""

@@ -72,6 +72,9 @@ def _inputs() -> list[dict]:
         payload().replace(b'"', b"'"),
         _with_member('"note": "caf?"').replace(b"?", b"\xe9"),
         b"{}",
+        payload(BMI=None, Age=math.nan, HighBP=None),
+        payload(BMI=None, Age=math.nan, HighBP=None, Sex=None),
+        payload(BMI=None, Age=True),
         b" \n" + payload(BMI=33) + b"\r\n",
     ]
     messages = [message(2**40 + 3 * no, body, partition_no=90) for no, body in enumerate(bodies)]
