@@ -5,26 +5,40 @@ import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.families import Boosted, Family, Forest, Logistic
+from riskloom.models.scoring import fields_of
 from riskloom.models.store import catalogue_model, load_model, save_model
 from riskloom.models.tuning import DEFAULT_FAMILIES, DEFAULT_FOLDS
+from riskloom.operators.gaps import MAX_GAPS, typical_answers
+from riskloom.operators.labelled import usable_rows
 from riskloom.plans.chain import run_chain
 from riskloom.plans.exports import ingest_exports, split_exports
-from riskloom.plans.scoring import score_table
+from riskloom.plans.scoring import score_csv
 from riskloom.plans.selection import train_from_csv
 from riskloom.plans.topics import publish_csv, read_as_text, tabulate_results
-from riskloom.schema import DEPLOYED_MODEL, FEATURES, INPUT_TOPIC, RESULT_TOPIC
+from riskloom.schema import (
+    DEPLOYED_MODEL,
+    EXPORT_LABEL,
+    FEATURES,
+    INPUT_TOPIC,
+    LABEL,
+    RESULT_TOPIC,
+    column_of,
+    features_beside,
+)
 from riskloom.session import open_session
-from riskloom.sources.csv_files import read_csv, read_lines, stream_csv
+from riskloom.sources.csv_files import read_csv, read_header, read_lines, stream_csv
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.topics import open_topic
+from riskloom.sources.terminal import print_rows
+from riskloom.sources.topics import FolderTopic, Topic, open_topic
 from riskloom.streaming.batches import start_totals
 from riskloom.streaming.files import start_row_scoring
 from riskloom.streaming.monitors import flag_totals, hourly_totals
+from riskloom.streaming.recovery import start_recovery
 from riskloom.streaming.scoring import start_scoring, start_strict_scoring, to_topic
 from riskloom.streaming.viewer import start_viewing
 
@@ -33,20 +47,30 @@ Args = argparse.Namespace
 FAMILY_TYPES = {family.name: family for family in (Logistic, Forest, Boosted)}
 MONITORS = {"hour": (hourly_totals, ["hour_start"]), "age-sex": (flag_totals, ["age", "sex"])}
 
-# Every option of every command. One without a default is required.
+# Every option of every command. One without a default is required, unless the command adds a "?".
 OPTIONS = {
     "exports": {"help": "labelled CSV exports: a file, folder or glob"},
     "offline": {"help": "folder of labelled CSV files for training"},
     "online": {"help": "folder of unlabelled CSV files for scoring"},
     "table": {"help": "folder of the Parquet table to write"},
     "quarantine": {"help": "folder for the input that cannot be used"},
+    "set-aside": {"help": "quarantine folder of the scoring stream"},
+    "label": {"default": None, "help": "name of the label; every other column is then a feature"},
+    "features": {"nargs": "+", "default": None, "help": "names of the features, in order"},
     "model": {"help": "model folder"},
+    "predictor": {"type": resolve_name, "help": "module:object with a predict method"},
     "progress": {"help": "folder in which the stream saves its progress"},
     "work-dir": {"help": "folder for the output of every stage"},
     "data-dir": {"help": "folder of the standard tables"},
     "job": {"help": "module and function, such as plans.evaluation.saved_model_f1"},
     "name": {"default": DEPLOYED_MODEL, "help": "name in the table saved_models"},
     "broker": {"help": "kafka://host:port, or a folder that holds one folder per topic"},
+    "kafka-setting": {
+        "type": lambda setting: setting.split("=", 1),
+        "action": "append",
+        "default": [],
+        "help": "client setting such as security.protocol=SSL; may be repeated",
+    },
     "input-topic": {"default": INPUT_TOPIC, "help": "topic of the messages to score"},
     "result-topic": {"default": RESULT_TOPIC, "help": "topic of the scored messages"},
     "topics": {"nargs": "+", "default": [RESULT_TOPIC], "help": "topics to read"},
@@ -65,10 +89,11 @@ OPTIONS = {
     "folds": {"type": int, "default": DEFAULT_FOLDS, "help": "cross-validation folds"},
     "seed": {"type": int, "default": 0, "help": "seed of the splits"},
     "batch-size": {"type": int, "default": None, "help": "most Kafka messages or files per batch"},
+    "max-gaps": {"type": int, "default": MAX_GAPS, "help": "most unanswered features to fill"},
     "strict": {"action": "store_true", "default": False, "help": "stop at a bad message"},
     "follow": {"action": "store_true", "default": False, "help": "go on after the backlog"},
     "output": {"default": None, "help": "new Parquet folder for the whole result"},
-    "show": {"type": int, "default": 20, "help": "most rows to print at a time"},
+    "show": {"type": int, "default": None, "help": "print only so many rows"},
 }
 
 
@@ -80,12 +105,15 @@ def ingest(spark: SparkSession, args: Args) -> None:
 def split(spark: SparkSession, args: Args) -> None:
     """Split labelled exports into offline and online CSV folders."""
     lines = read_lines(spark, args.exports)
-    split_exports(lines, args.offline, args.online, args.quarantine, args.seed)
+    folders = args.offline, args.online, args.quarantine
+    split_exports(lines, *folders, args.seed, *_export_columns(spark, args))
 
 
 def train(spark: SparkSession, args: Args) -> DataFrame:
     """Tune model families on the offline folder and save the best."""
-    return train_from_csv(spark, args.offline, args.model, _families(args), args.folds, args.seed)
+    search = _families(args), args.folds, args.seed
+    columns = args.label or LABEL, args.features
+    return train_from_csv(spark, args.offline, args.model, *search, *columns)
 
 
 def deploy(spark: SparkSession, args: Args) -> None:
@@ -95,28 +123,46 @@ def deploy(spark: SparkSession, args: Args) -> None:
 
 def publish(spark: SparkSession, args: Args) -> None:
     """Publish the online folder to the input topic."""
-    publish_csv(spark, args.online, open_topic(args.broker, args.input_topic))
+    publish_csv(spark, args.online, _topic(args, args.input_topic), args.quarantine, args.features)
 
 
 def score(spark: SparkSession, args: Args) -> None:
-    """Score the input topic into the result topic."""
+    """Score the input topic into the result topic, with a saved model or another predictor."""
+    if (args.model is None) == (args.predictor is None):
+        raise ValueError("Give either --model or --predictor.")
     start = start_strict_scoring if args.strict else start_scoring
-    messages = open_topic(args.broker, args.input_topic, args.batch_size).stream(spark)
-    model = load_model(spark, args.model)
-    deliver = to_topic(open_topic(args.broker, args.result_topic))
-    query = start(messages, model, deliver, args.progress, args.quarantine, follow=args.follow)
-    query.awaitTermination()
+    messages = _topic(args, args.input_topic).stream(spark)
+    model = load_model(spark, args.model) if args.model else args.predictor
+    deliver, folders = to_topic(_topic(args, args.result_topic)), (args.progress, args.quarantine)
+    start(messages, model, deliver, *folders, args.features, args.follow).awaitTermination()
+
+
+def recover(spark: SparkSession, args: Args) -> None:
+    """Score quarantined messages that lack a few answers, filled with the offline medians."""
+    model, label = load_model(spark, args.model), args.label or LABEL
+    offline = read_csv(spark, args.offline, [label, *model.fields])
+    typical = typical_answers(usable_rows(offline, column_of(label), model.fields), model.fields)
+    start_recovery(
+        FolderTopic(args.input_topic, args.set_aside).stream(spark),
+        model,
+        typical,
+        _topic(args, args.result_topic),
+        args.progress,
+        args.quarantine,
+        args.max_gaps,
+        args.follow,
+    ).awaitTermination()
 
 
 def score_batch(spark: SparkSession, args: Args) -> None:
     """Score the online folder at once, into a table."""
-    score_table(load_model(spark, args.model), read_csv(spark, args.online, FEATURES), args.table)
+    score_csv(spark, load_model(spark, args.model), args.online, args.table, args.quarantine)
 
 
 def score_files(spark: SparkSession, args: Args) -> None:
     """Score each CSV file that lands in the online folder, once."""
-    rows = stream_csv(spark, args.online, FEATURES, args.batch_size)
     model = load_model(spark, args.model)
+    rows = stream_csv(spark, args.online, model.fields, args.batch_size)
     query = start_row_scoring(rows, model, args.table, args.quarantine, args.progress, args.follow)
     query.awaitTermination()
 
@@ -124,7 +170,7 @@ def score_files(spark: SparkSession, args: Args) -> None:
 def monitor(spark: SparkSession, args: Args) -> DataFrame:
     """Keep a table of running prediction totals over the input topic."""
     summarise, keys = MONITORS[args.by]
-    messages = open_topic(args.broker, args.input_topic, args.batch_size).stream(spark)
+    messages = _topic(args, args.input_topic).stream(spark)
     totals = summarise(messages, load_model(spark, args.model))
     table = KeyedTable(args.table, totals.schema.toDDL(), keys)
     start_totals(totals, table, args.progress, args.follow).awaitTermination()
@@ -133,25 +179,28 @@ def monitor(spark: SparkSession, args: Args) -> DataFrame:
 
 def read(spark: SparkSession, args: Args) -> DataFrame:
     """Read topics from the start as text."""
-    return read_as_text(spark, [open_topic(args.broker, name) for name in args.topics])
+    return read_as_text(spark, [_topic(args, name) for name in args.topics])
 
 
 def watch(spark: SparkSession, args: Args) -> None:
-    """Print messages of some topics as they arrive."""
-    streams = (open_topic(args.broker, name).stream(spark) for name in args.topics)
-    start_viewing(reduce(DataFrame.union, streams), args.show, args.follow).awaitTermination()
+    """Print every message of some topics, from the earliest and as they arrive."""
+    topics = [_topic(args, name) for name in args.topics]
+    start_viewing(spark, topics, follow=args.follow).awaitTermination()
 
 
 def results(spark: SparkSession, args: Args) -> None:
-    """Turn the result topic into a typed table."""
-    messages = open_topic(args.broker, args.result_topic).read(spark)
-    tabulate_results(messages, args.table, args.quarantine)
+    """Turn the result topic into a typed table of the survey's, a model's or the given features."""
+    messages = _topic(args, args.result_topic).read(spark)
+    model = load_model(spark, args.model) if args.model else None
+    tabulate_results(messages, args.table, args.quarantine, fields_of(model, args.features))
 
 
 def run(spark: SparkSession, args: Args) -> DataFrame:
     """Split, train, publish, score and read the results back, in one go."""
     lines = read_lines(spark, args.exports)
-    return run_chain(lines, args.work_dir, args.broker, _families(args), args.folds, args.seed)
+    topics = _topic(args, args.input_topic), _topic(args, args.result_topic)
+    search = _families(args), args.folds, args.seed
+    return run_chain(lines, args.work_dir, topics, *search, *_export_columns(spark, args))
 
 
 def report(spark: SparkSession, args: Args) -> DataFrame:
@@ -160,25 +209,41 @@ def report(spark: SparkSession, args: Args) -> DataFrame:
     return getattr(importlib.import_module(f"riskloom.{module}"), function)(spark, args.data_dir)
 
 
+_BROKER = "broker kafka-setting"
+_TOPICS = f"{_BROKER} input-topic result-topic"
+_SEARCH = "label features families grids folds seed"
+
 # Each command and its options.
 COMMANDS: dict[Callable[[SparkSession, Args], DataFrame | None], str] = {
     ingest: "exports table quarantine",
-    split: "exports offline online quarantine seed",
-    train: "offline model families grids folds seed output show",
+    split: "exports offline online quarantine label features seed",
+    train: f"offline model {_SEARCH} output show",
     deploy: "data-dir name model",
-    publish: "online broker input-topic",
-    score: "model broker input-topic result-topic progress quarantine batch-size strict follow",
-    score_batch: "model online table",
+    publish: f"online features quarantine? {_BROKER} input-topic",
+    score: f"model? predictor? features {_TOPICS} progress quarantine batch-size strict follow",
+    recover: f"model set-aside offline label max-gaps {_TOPICS} progress quarantine follow",
+    score_batch: "model online table quarantine?",
     score_files: "model online table quarantine progress batch-size follow",
-    monitor: "model broker input-topic by table progress batch-size follow output show",
-    read: "broker topics output show",
-    watch: "broker topics show follow",
-    results: "broker result-topic table quarantine",
-    run: "exports work-dir broker families grids folds seed output show",
+    monitor: f"model {_BROKER} input-topic by table progress batch-size follow output show",
+    read: f"{_BROKER} topics output show",
+    watch: f"{_BROKER} topics batch-size follow",
+    results: f"{_BROKER} result-topic model? features table quarantine",
+    run: f"exports work-dir {_TOPICS} {_SEARCH} output show",
     report: "job data-dir output show",
 }
 
 
+def _topic(args: Args, name: str) -> Topic:
+    return open_topic(args.broker, name, vars(args).get("batch_size"), dict(args.kafka_setting))
+
+
+def _export_columns(spark: SparkSession, args: Args) -> tuple[str, Sequence[str]]:
+    """Return the exports' label and features: the survey's, unless the options name others."""
+    if args.label and not args.features:
+        return args.label, features_beside(args.label, read_header(spark, args.exports))
+    return args.label or EXPORT_LABEL, args.features or FEATURES
+
+
 def _families(args: Args) -> list[Family]:
     if unused := args.grids.keys() - set(args.families):
         raise ValueError(f"--grids names {', '.join(sorted(unused))}, but --families does not.")
@@ -193,8 +258,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         for option in options.split():
-            spec = OPTIONS[option]
-            subparser.add_argument(f"--{option}", required="default" not in spec, **spec)
+            spec = OPTIONS[flag := option.removesuffix("?")]
+            required = flag == option and "default" not in spec
+            subparser.add_argument(f"--{flag}", required=required, **spec)
     return parser
 
 
@@ -209,4 +275,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=False)
+        print_rows(result if args.show is None else result.limit(args.show))

@@ -1,19 +1,56 @@
-"""Watching a topic in the terminal."""
+"""Watching topics: every message is shown once, on the terminal or in a folder."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.lookups import Lookup
 from riskloom.operators.messages import MESSAGE_KEY, decode_messages
+from riskloom.operators.ordering import running_totals
 from riskloom.session import scratch_path
-from riskloom.sources.folders import Batch
-from riskloom.streaming.batches import start_batches
+from riskloom.sources.folders import Batch, append_batch
+from riskloom.sources.tables import small_table
+from riskloom.sources.terminal import print_rows
+from riskloom.sources.topics import Topic
+from riskloom.streaming.batches import Deliver, start_batches
+
+_PARTITION = ["topic", "partition_no"]
+
+
+def to_terminal(texts: DataFrame, _: Batch) -> None:
+    """Print all of a batch's messages, each partition's in the order of their offsets."""
+    print_rows(texts, order=["topic", *MESSAGE_KEY])
+
+
+def to_transcript(spark: SparkSession, path: str) -> Deliver:
+    """Show one run's messages in a folder, for topics that no terminal could keep up with.
+
+    ``shown_no`` counts each partition's messages from 1, in the order that a terminal would have.
+    """
+    shown = Lookup(small_table(spark, [], "topic STRING, partition_no BIGINT, n_shown BIGINT"))
+
+    def show(texts: DataFrame, batch: Batch) -> None:
+        nonlocal shown
+        counted = running_totals(texts.withColumn("n", F.lit(1)), "offset_no", ["n"], _PARTITION)
+        continued = shown.attach(counted, _PARTITION, spread_by="offset_no", how="left")
+        numbered = continued.selectExpr(*texts.columns, "ifnull(n_shown, 0) + n_so_far AS shown_no")
+        append_batch(numbered, path, batch)
+        totals = shown.table.union(counted.select(*_PARTITION, "n")).groupBy(_PARTITION)
+        shown = Lookup(totals.agg(F.sum("n_shown").alias("n_shown")))
 
+    return show
 
-def start_viewing(messages: DataFrame, per_batch: int = 20, follow: bool = False) -> StreamingQuery:
-    """Print the first messages of each batch as text. Every run starts at the earliest again."""
 
-    def show(rows: DataFrame, _: Batch) -> None:
-        rows.show(per_batch, truncate=False)
+def start_viewing(
+    spark: SparkSession, topics: Sequence[Topic], show: Deliver = to_terminal, follow: bool = False
+) -> StreamingQuery:
+    """Show the whole text of every message in the topics and, with ``follow``, of later ones too.
 
+    No reader's progress moves, and every run starts at the earliest message again.
+    """
+    messages = reduce(DataFrame.union, (topic.stream(spark) for topic in topics))
     texts = decode_messages(messages).select("topic", *MESSAGE_KEY, "status", "message_text")
-    return start_batches(texts, show, scratch_path(messages.sparkSession, "viewer"), follow)
+    return start_batches(texts, show, scratch_path(spark, "viewer"), follow)

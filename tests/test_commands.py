@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from riskloom import cli
 from riskloom.models.store import save_model
 from riskloom.plans.exports_sql import TYPED_LINES
-from riskloom.schema import INPUT_TOPIC
+from riskloom.schema import FEATURES, INPUT_TOPIC, RESULT_TOPIC
+from tests.awkward_tables import ONES
 from tests.support import COLUMNS, arrive, bmi_rule, f1_of, f1_of_flagging_all, message, payload
 
 GRIDS = {"logistic_regression": {"c": [1]}, "random_forest": {"max_depth": [5], "n_trees": [10]}}
@@ -72,9 +73,64 @@ def test_the_stages_run_one_by_one(exports, lines, tmp_path, capsys):
     folders = dict(table=tmp_path / "hours", progress=tmp_path / "p3", output=tmp_path / "sums")
     command("monitor", model=model, broker=broker, **folders)
     assert pd.read_parquet(tmp_path / "sums").n_flagged.sum() == results.prediction.sum()
-    for viewer in ("read", "watch"):
-        command(viewer, broker=broker, show=1)
-        assert '"prediction":' in capsys.readouterr().out
+    command("read", broker=broker, show=1)
+    assert capsys.readouterr().out.count('"prediction":') == 1
+
+
+@pytest.mark.parametrize("viewer", ["read", "watch"])
+def test_viewers_show_every_message_whole(viewer, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.terminal.PIECE_BYTES", 10_000)
+    bodies = [payload(BMI=no) for no in range(100)]
+    arrive(tmp_path / INPUT_TOPIC, [message(no, body) for no, body in enumerate(bodies)])
+    command(viewer, broker=tmp_path, topics=INPUT_TOPIC)
+    shown = [line.rpartition("\t")[2] for line in capsys.readouterr().out.splitlines()[1:]]
+    assert shown == [body.decode() for body in bodies]
+
+
+def test_a_file_with_its_own_columns_goes_through_every_stage(tmp_path):
+    # These respondents are made up, and two of the names are also used inside the jobs.
+    rows = [f"{no % 7},{int(no % 7 + no % 5 > 6)},{no % 5},{no}" for no in range(200)]
+    (tmp_path / "own.csv").write_text("\n".join(["Score,Label,Body Mass.kg,Side", *rows]))
+    offline, online, model, broker = (tmp_path / name for name in ("off", "on", "model", "topics"))
+    folders = {"offline": offline, "online": online, "quarantine": tmp_path / "q1"}
+    command("split", exports=tmp_path / "own.csv", label="Label", **folders)
+    command("train", offline=offline, model=model, label="Label", grids=json.dumps(GRIDS))
+    command("publish", online=online, broker=broker)
+    folders = {"progress": tmp_path / "progress", "quarantine": tmp_path / "q2"}
+    command("score", model=model, broker=broker, **folders)
+    command("results", model=model, broker=broker, table=tmp_path / "t", quarantine=tmp_path / "q3")
+
+    assert [len(pd.read_parquet(tmp_path / name)) for name in ("q1", "q2", "q3")] == [0, 0, 0]
+    sent = pd.DataFrame(map(json.loads, pd.read_parquet(broker / RESULT_TOPIC).payload))
+    assert list(sent.columns) == ["Score", "Body Mass.kg", "Side", "prediction"] and len(sent) == 40
+    assert (sent.Score == sent.Side % 7).all()
+    assert (sent.prediction == (sent.Score + sent["Body Mass.kg"] > 6)).mean() > 0.85
+
+
+def test_a_line_with_too_many_fields_is_neither_published_nor_scored(spark, tmp_path):
+    # The lines are made up: one has a decimal comma, and one lacks an answer.
+    lines = [",".join(FEATURES), f"1,{ONES}", f"27,5,{ONES}", f",{ONES}"]
+    (online := tmp_path / "online.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="needs a quarantine for lines such as: 27,5"):
+        command("publish", online=online, broker=tmp_path)
+    command("publish", online=online, broker=tmp_path, quarantine=tmp_path / "q1")
+    assert len(pd.read_parquet(tmp_path / INPUT_TOPIC)) == 2
+
+    save_model(spark, bmi_rule(), f"{tmp_path}/model")
+    folders = {"table": tmp_path / "table", "quarantine": tmp_path / "q2"}
+    command("score-batch", model=tmp_path / "model", online=online, **folders)
+    assert list(pd.read_parquet(tmp_path / "table").prediction.isna()) == [False, True]
+    for name in ("q1", "q2"):
+        refused = pd.read_parquet(tmp_path / name)[["fault", "line_text"]]
+        assert refused.to_numpy().tolist() == [["too_many_fields", lines[2]]]
+
+
+def test_a_predictor_from_another_module_scores_the_stream(tmp_path):
+    arrive(tmp_path / INPUT_TOPIC, [message(0, payload(BMI=20)), message(1, payload(BMI=60))])
+    folders = {"progress": tmp_path / "progress", "quarantine": tmp_path / "bad"}
+    command("score", predictor="riskloom.models.rules:SCREENING_RULE", broker=tmp_path, **folders)
+    sent = map(json.loads, pd.read_parquet(tmp_path / RESULT_TOPIC).payload)
+    assert [result["prediction"] for result in sent] == [0, 1]
 
 
 def test_the_chain_runs_in_one_go(exports, lines, tmp_path):
