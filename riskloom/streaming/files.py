@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,15 +10,17 @@ from riskloom.functions.features import is_complete
 from riskloom.functions.metrics import confusion_counts, ratio
 from riskloom.models.model import Model
 from riskloom.models.scoring import Scorer
-from riskloom.models.store import catalogue_model
 from riskloom.operators.exports import parse_exports
 from riskloom.schema import LABEL_COLUMN
-from riskloom.session import cached, scratch_path
+from riskloom.session import cached
 from riskloom.sources.folders import Batch, append_batch, read_batches
-from riskloom.sources.tables import stream_table
 from riskloom.streaming.batches import start_batches
 
 
+class DividedExportError(RuntimeError):
+    """The lines of one export arrived in more than one batch."""
+
+
 def start_row_scoring(
     rows: DataFrame,
     model: Model,
@@ -29,23 +31,26 @@ def start_row_scoring(
 ) -> StreamingQuery:
     """Append complete rows, with a ``prediction``, to one folder and the rest to another.
 
-    Given ``csv_files.stream_csv``, it scores each file that lands in a folder exactly once.
+    ``rows`` come from ``csv_files.stream_csv``, so each file that lands is scored exactly once. A
+    row that is set aside has its ``fault`` and ``line_text``, or is merely ``incomplete``.
     """
     scorer = Scorer(model)
 
     def score_batch(arrived: DataFrame, batch: Batch) -> None:
         complete = is_complete(model.features)
         with cached(arrived):
-            scored = scorer.score(arrived.where(complete)).drop("score", "probability")
-            append_batch(scored, scored_path, batch)
-            append_batch(arrived.where(~complete), incomplete_path, batch)
+            scored = scorer.score(arrived.where(complete).drop("fault", "line_text"))
+            append_batch(scored.drop("score", "probability"), scored_path, batch)
+            set_aside = arrived.where(~complete).fillna({"fault": "incomplete"})
+            append_batch(set_aside, incomplete_path, batch)
 
     return start_batches(rows, score_batch, progress_path, follow)
 
 
 def evaluate_exports(lines: DataFrame, scorer: Scorer) -> DataFrame:
     """Count each export's data lines and usable lines, and give a model's F1 on the usable ones."""
-    scored = scorer.score(parse_exports(lines)).withColumnRenamed(LABEL_COLUMN, "label")
+    parsed = parse_exports(lines, features=scorer.models[0].fields)
+    scored = scorer.score(parsed).withColumnRenamed(LABEL_COLUMN, "label")
     counts = scored.groupBy("file_name").agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count_if(status = 'ok') AS n_usable"),
@@ -64,22 +69,23 @@ def start_export_evaluation(
 ) -> StreamingQuery:
     """Append a row of scores to ``scores_path`` for each labelled export that arrives.
 
-    Every batch of ``files`` must hold whole exports, as numbered lines or as something that
-    ``to_lines`` turns into them: pass ``csv_files.stream_text`` with ``csv_files.number_lines``.
+    ``files`` is either ``csv_files.stream_text``, which delivers files whole, with
+    ``csv_files.number_lines`` as ``to_lines``, or a stream of numbered lines. The job fails with
+    ``DividedExportError`` if such a stream brings lines of an export that an earlier batch had.
     """
     scorer = Scorer(model)
 
     def evaluate_batch(arrived: DataFrame, batch: Batch) -> None:
+        if to_lines is None:
+            _check_first_arrival(arrived, batch, f"{progress_path}/exports")
         lines = to_lines(arrived) if to_lines else arrived
         append_batch(evaluate_exports(lines, scorer), scores_path, batch)
 
     return start_batches(files, evaluate_batch, progress_path, follow)
 
 
-def stream_evaluate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the deployed model's F1 on each export of ``survey_lines``."""
-    folder = scratch_path(spark, "evaluation")
-    lines, model = stream_table(spark, data_dir, "survey_lines"), catalogue_model(spark, data_dir)
-    query = start_export_evaluation(lines, model, f"{folder}/scores", f"{folder}/progress")
-    query.awaitTermination()
-    return read_batches(spark, f"{folder}/scores")
+def _check_first_arrival(lines: DataFrame, batch: Batch, names_path: str) -> None:
+    append_batch(lines.select("file_name").distinct(), names_path, batch)
+    arrivals = read_batches(lines.sparkSession, names_path).groupBy("file_name").count()
+    if divided := arrivals.where("count > 1").first():
+        raise DividedExportError(f"{divided.file_name} did not arrive whole.")

@@ -2,18 +2,18 @@
 
 from riskloom.plans.common_sql import (
     COLUMNS,
-    CONFUSION,
-    F1,
     FEATURE_NAMES,
     INPUTS,
     SCORABLE_INPUTS,
+    TYPICAL_ANSWERS,
     json_object,
     members,
     scored,
+    topic_objects,
     usable,
 )
-from riskloom.plans.exports_sql import TYPED_LINES
 from riskloom.plans.scoring_sql import RULE_VERDICT
+from riskloom.schema import FEATURE_COLUMNS
 
 _SCORED_INPUTS = scored(SCORABLE_INPUTS)
 
@@ -83,14 +83,6 @@ gaps AS (
 SELECT sent_date, feature, n_messages, if(EXISTS (FROM baseline), sum(gap) / 2, NULL) AS distance
 FROM gaps GROUP BY sent_date, feature, n_messages"""
 
-_USABLE_LINES = f"(SELECT *, diabetesbinary AS label FROM ({TYPED_LINES}) WHERE status = 'ok')"
-
-EXPORT_SCORES = f"""
-SELECT * EXCLUDE (tn), {F1} AS f1
-FROM (SELECT file_name, count(*) AS n_lines, count(prediction) AS n_usable, {CONFUSION}
-      FROM ({TYPED_LINES}) LEFT JOIN {scored(_USABLE_LINES)} USING (file_name, line_no)
-      GROUP BY ALL)"""
-
 _EVENT_OBJECTS = f"(SELECT DISTINCT props, {json_object('props')} AS object FROM events)"
 
 EVENT_NUMBERS = f"""
@@ -98,3 +90,22 @@ SELECT event_id, number AS k
 FROM events
 LEFT JOIN (FROM {members(_EVENT_OBJECTS, "props")} WHERE name = 'k' AND isfinite(number))
 USING (props)"""
+
+_FILLED_ANSWERS = ", ".join(
+    f"if(isfinite({column}), {column}, typical[{no}]) AS {column}"
+    for no, column in enumerate(FEATURE_COLUMNS, 1)
+)
+_FILLED_INPUTS = f"""(
+    SELECT partition_no, offset_no, array_to_string(gaps, ',') AS filled_names, {_FILLED_ANSWERS}
+    FROM (SELECT *, list_filter({FEATURE_NAMES},
+                 lambda name, i: isfinite([{COLUMNS}][i]) IS NOT TRUE) AS gaps
+          FROM {INPUTS}, {TYPICAL_ANSWERS} WHERE readable)
+    ANTI JOIN (
+        FROM {members(topic_objects(), "partition_no, offset_no")}
+        WHERE list_contains({FEATURE_NAMES}, name) AND type != 'NULL'
+              AND (NOT is_number OR isinf(number))
+    ) USING (partition_no, offset_no)
+    WHERE len(gaps) BETWEEN 1 AND 3)"""
+
+RECOVERED_RESULTS = f"""
+SELECT partition_no, offset_no, filled_names, {COLUMNS}, prediction FROM {scored(_FILLED_INPUTS)}"""

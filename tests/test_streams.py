@@ -18,10 +18,11 @@ from riskloom.sources.folders import read_batches
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import stream_table
 from riskloom.sources.topics import FolderTopic
-from riskloom.streaming.batches import start_totals
+from riskloom.streaming.batches import start_batches, start_totals
 from riskloom.streaming.files import start_export_evaluation, start_row_scoring
 from riskloom.streaming.labelled import start_refitting
 from riskloom.streaming.monitors import flag_totals
+from riskloom.streaming.recovery import start_recovery
 from riskloom.streaming.resends import read_scored_once, start_scoring_once
 from riskloom.streaming.scoring import (
     halts,
@@ -110,6 +111,52 @@ def test_a_strict_stream_stays_halted_until_the_policy_changes(spark, tmp_path,
     assert read(spark, tmp_path / "bad", "offset_no") == [(2,), (4,)]
 
 
+def test_a_consumer_sees_each_result_once_across_halts(spark, tmp_path, inbox, messages):
+    results = FolderTopic("results", f"{tmp_path}/results")
+    job = messages, bmi_rule(), to_topic(results), f"{tmp_path}/progress", f"{tmp_path}/bad"
+
+    def consumed():
+        copy = to_table(f"{tmp_path}/seen", "payload")
+        start_batches(results.stream(spark), copy, f"{tmp_path}/consumer").awaitTermination()
+        return [json.loads(body)["BMI"] for (body,) in read(spark, tmp_path / "seen", "payload")]
+
+    bodies = [payload(BMI=21), payload(BMI=22), b"{cut", payload(BMI=23)]
+    arrive(inbox, [message(no, body) for no, body in enumerate(bodies)])
+    for _ in range(3):
+        assert halts(start_strict_scoring(*job))
+        assert consumed() == [21, 22]
+    start_scoring(*job).awaitTermination()
+    assert consumed() == [21, 22, 23]
+
+
+def test_a_backlog_drains_in_bounded_batches_by_default(spark, tmp_path, inbox, monkeypatch):
+    def drain(name):
+        stream = FolderTopic(INPUT_TOPIC, str(inbox)).stream(spark)
+        deliver = to_table(f"{tmp_path}/{name}", "offset_no", "prediction")
+        start_scoring(stream, bmi_rule(), deliver, f"{tmp_path}/{name}-progress").awaitTermination()
+        return len(list((tmp_path / name).iterdir())), read(spark, tmp_path / name, "*")
+
+    for no in range(6):
+        arrive(inbox, [message(no, payload(BMI=28 + no))])
+    n_batches, rows = drain("whole")
+    share = 2.5 * (inbox / "part-0.parquet").stat().st_size / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("riskloom.sources.folders.BATCH_BYTES_PER_CORE", int(share))
+    assert (n_batches, len(rows)) == (1, 6) and drain("limited") == (3, rows)
+
+
+def test_recovery_fills_gaps_once_and_keeps_the_rest_aside(spark, tmp_path, inbox, messages):
+    results = FolderTopic("results", f"{tmp_path}/results")
+    bodies = [HEAVY, payload(BMI=None, Age=5), payload(BMI="40"), payload(Sex=None), b"{cut"]
+    arrive(inbox, [message(no, body) for no, body in enumerate(bodies)])
+    for _ in range(2):
+        folders = f"{tmp_path}/progress", f"{tmp_path}/bad"
+        start_recovery(messages, bmi_rule(), {"BMI": 31.0}, results, *folders).awaitTermination()
+    (sent,) = [json.loads(row.payload) for row in results.read(spark).collect()]
+    origin = {"partition_no": 0, "offset_no": 1, "filled_names": "BMI"}
+    assert sent == json.loads(payload(BMI=31, Age=5, prediction=1, **origin))
+    assert read(spark, tmp_path / "bad", "offset_no", "payload") == list(enumerate(bodies))[2:]
+
+
 def test_copies_are_recognised_after_a_crash(spark, tmp_path, inbox, messages, monkeypatch):
     def run():
         folders = f"{tmp_path}/scored", f"{tmp_path}/progress"
@@ -158,11 +205,14 @@ def test_each_landed_file_is_scored_once_and_never_by_position(spark, tmp_path,
 
     (inbox / "a.csv").write_text(csv_text(FEATURES, {"BMI": 40}, {"BMI": "", "Age": 5}))
     run()
-    (inbox / "b.csv").write_text(csv_text(FEATURES, {"BMI": 40}, {"BMI": 20}))
+    (inbox / "b.csv").write_text(csv_text(FEATURES, {"BMI": 40}, {"BMI": 20}, {"BMI": "27,5"}))
     os.utime(inbox / "b.csv", (0, NOON.timestamp()))
     run()
     assert read(spark, tmp_path / "scored", "bmi", "prediction") == [(20, 0), (40, 1), (40, 1)]
-    assert read(spark, tmp_path / "incomplete", "bmi", "age") == [(None, 5)]
+    assert read(spark, tmp_path / "incomplete", "bmi", "age", "fault", "line_text") == [
+        (None, None, "too_many_fields", (inbox / "b.csv").read_text().split()[-1]),
+        (None, 5, "incomplete", None),
+    ]
     (inbox / "c.csv").write_text(csv_text(FEATURES[::-1], {"BMI": 40}))
     with pytest.raises(StreamingQueryException, match="header"):
         run()
