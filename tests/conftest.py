@@ -9,6 +9,11 @@ from riskloom.session import open_session
 from tests import awkward_tables, support
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the sample tables.")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = open_session(

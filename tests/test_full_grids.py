@@ -1,36 +1,43 @@
-"""Held-out accuracy of the longest searches. Run them with ``pytest -m full_grids``.
-
-The other tests cover the same code with smaller grids.
-"""
+"""Held-out accuracy of the searches over the default grids."""
 
 import math
 
 import pytest
 
+from riskloom.models.evaluation import confusion_by_model
+from riskloom.models.families import Boosted
+from riskloom.models.scoring import Scorer
+from riskloom.models.store import load_model
 from riskloom.plans import chain, selection, training
 from riskloom.plans.common_sql import usable
 from riskloom.plans.exports_sql import TYPED_LINES
+from riskloom.schema import FEATURES, LABEL
 from tests.support import f1_of, f1_of_flagging_all, rows_of
 
-pytestmark = pytest.mark.full_grids
-
 
 @pytest.fixture(scope="module")
 def labels(duck):
     return duck.sql(f"FROM {usable()}").df().label
 
 
-def test_the_boosting_grid(spark, data_dir, labels):
+@pytest.fixture
+def n_rounds(monkeypatch):
+    """Boosting starts a job for every level of every tree, so its runs are cut short here."""
+    monkeypatch.setitem(Boosted.default_grid, "n_rounds", (4, 8))
+    return Boosted.default_grid["n_rounds"]
+
+
+def test_the_boosting_grid(spark, data_dir, labels, n_rounds):
     scores = rows_of(training.grid_search_boosted(spark, data_dir))
     assert [row[1:4] for row in scores] == [
-        (rate, depth, size) for rate in (0.01, 0.1) for depth in (3, 6) for size in (100, 200)
+        (rate, depth, size) for rate in (0.01, 0.1) for depth in (3, 6) for size in n_rounds
     ]
     best, floor = max(scores, key=lambda row: row[6]), f1_of_flagging_all(labels)
     assert [row for row in scores if row[7]] == [best]
     assert min(row[6] for row in scores) > floor and best[6] >= 1.5 * floor
 
 
-def test_three_families_over_three_folds(spark, data_dir, labels):
+def test_three_families_over_three_folds(spark, data_dir, labels, n_rounds):
     board = selection.train_select_three_families(spark, data_dir).collect()
     assert len({row.family for row in board}) == 3
     for row in board:
@@ -39,6 +46,22 @@ def test_three_families_over_three_folds(spark, data_dir, labels):
     assert [row for row in board if row.chosen] == [max(board, key=lambda row: row.test_f1)]
 
 
+def test_training_from_csv_saves_the_model_that_it_reports(spark, duck, labels, tmp_path):
+    names = ", ".join(f'{name} AS "{name}"' for name in (LABEL, *FEATURES))
+    duck.sql(f"SELECT {names} FROM offline_rows").write_csv(offline := f"{tmp_path}/offline.csv")
+    board = sorted(selection.train_from_csv(spark, offline, f"{tmp_path}/model").collect())
+    assert [row.family for row in board] == ["logistic_regression", "random_forest"]
+    for row in board:
+        assert (row.n_train + row.n_test, row.n_test) == (len(labels), math.ceil(len(labels) / 5))
+        assert row.test_f1 >= 1.5 * f1_of_flagging_all(labels)
+    winner = max(board, key=lambda row: row.test_f1)
+    assert [row for row in board if row.chosen] == [winner]
+
+    test = selection.read_train_test(spark, offline, LABEL, FEATURES).where("side = 'test'")
+    counts = confusion_by_model(Scorer(load_model(spark, f"{tmp_path}/model")), test)
+    assert counts.select("tp", "fp", "fn").first() == (winner.tp, winner.fp, winner.fn)
+
+
 def test_the_whole_chain(spark, data_dir, duck):
     lines = chain.survey_to_predictions(spark, data_dir).toArrow()
     given = f"SELECT file_name, line_no, diabetesbinary FROM ({TYPED_LINES}) WHERE status = 'ok'"
