@@ -57,7 +57,8 @@ def test_pairs_are_learnt_that_linear_weights_miss(spark):
         for no, (group, insult) in enumerate(cases)
     ]
     toxic = np.array([group == insult for group, insult in cases], int)
-    docs, marks = documents(spark, enumerate(texts)), labels(spark, enumerate(toxic[:1200].tolist()))
+    docs = documents(spark, enumerate(texts))
+    marks = labels(spark, enumerate(toxic[:1200].tolist()))
 
     def held_out_auc(training):
         scored = score_toxicity(docs, train_toxicity(docs, marks, training))
