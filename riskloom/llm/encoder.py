@@ -18,9 +18,10 @@ from riskloom.llm.terms import TextBytes
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_LENGTH = 32
-WORDS_AT_ONCE = 4096
+# Few enough that their encodings stay in the processor's cache.
+WORDS_AT_ONCE = 64
 
 _PUNCTUATION = ".,;:!?"
 
@@ -44,7 +45,7 @@ class Encoder:
         self._state = spark.sparkContext.broadcast({"definition": definition, "words": {}})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of texts that are not null, end to end, and the offsets that divide them."""
+        """Return the ids of texts without nulls, end to end, and the offsets that divide them."""
         if not self._by_word:
             data, offsets = flat_bytes(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
             return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
@@ -57,7 +58,8 @@ class Encoder:
         words = pieces.dictionary_encode()
         known = self._remembered(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         data, offsets = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
-        return data.view(ID_TYPE), offsets[np.searchsorted(starts, text.offsets)] // ID_TYPE.itemsize
+        first_words = np.searchsorted(starts, text.offsets)
+        return data.view(ID_TYPE), offsets[first_words] // ID_TYPE.itemsize
 
     def _remembered(self, words: Sequence[str]) -> list[bytes]:
         memory = self._state.value["words"]
@@ -67,8 +69,10 @@ class Encoder:
             known[no] = ids
             if len(words[no]) <= MAX_REMEMBERED_LENGTH:
                 memory[words[no]] = ids
+        # The words that turned up last are the rarest, so they are the ones to forget.
         if len(memory) > MAX_REMEMBERED_WORDS:
-            memory.clear()
+            for _ in range(len(memory) - MAX_REMEMBERED_WORDS * 3 // 4):
+                memory.popitem()
         return known
 
     def _packed(self, texts: Sequence[str]) -> list[bytes]:
