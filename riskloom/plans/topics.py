@@ -17,7 +17,7 @@ from riskloom.operators.messages import (
     scorable_messages,
 )
 from riskloom.schema import FEATURE_COLUMNS, FEATURES, SCORING_READER, columns_of
-from riskloom.session import cached, scratch_path
+from riskloom.session import scratch_path, stage
 from riskloom.sources.csv_files import read_aligned_csv, read_header
 from riskloom.sources.folders import replace_table
 from riskloom.sources.tables import input_topic, past_result_topic, read_table
@@ -56,9 +56,9 @@ def tabulate_results(
     """
     columns = [*MESSAGE_KEY, "sent_at", *columns_of(features), "prediction"]
     invalid_payload = F.expr("if(valid, NULL, payload)")
-    with cached(parse_results(results, features).withColumn("payload", invalid_payload)) as parsed:
-        replace_table(parsed.where("NOT valid").select(*results.columns), quarantine_path)
-        return replace_table(parsed.where("valid").select(*columns), table_path)
+    parsed = stage(parse_results(results, features).withColumn("payload", invalid_payload))
+    replace_table(parsed.where("NOT valid").select(*results.columns), quarantine_path)
+    return replace_table(parsed.where("valid").select(*columns), table_path)
 
 
 def reconcile(inputs: DataFrame, results: DataFrame) -> DataFrame:
