@@ -24,6 +24,7 @@ def spark():
             # Test jobs end before the JVM's optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # Results are in UTC whatever the session's zone is, so test in a zone far from it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
