@@ -23,16 +23,24 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / norms[:, None]
 
 
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return the cosine of each vector on the left with each on the right, in double precision."""
+    (left, left_norms), (right, right_norms) = rescaled(left), rescaled(right)
+    return left @ right.T / np.outer(left_norms, right_norms)
+
+
 class RotatedVectors:
     """Vectors as runs of their coordinates on orthonormal axes, the most varied first."""
 
     def __init__(self, vectors: np.ndarray, axes: np.ndarray | None):
-        self._vectors, self._norms = rescaled(vectors)
-        units = self._vectors / self._norms[:, None]
-        turned = (units if axes is None else units @ axes).astype(np.float32)
+        self._vectors = vectors
+        turned = np.empty(vectors.shape, np.float32)
+        for first in range(0, len(vectors), TILE):
+            units = directions(vectors[first : first + TILE])
+            turned[first : first + TILE] = units if axes is None else units @ axes
         n_dims = turned.shape[1]
         stops = sorted({max(round(n_dims * share), 1) for share in STOPS})
-        self._runs = [turned[:, first:last].copy() for first, last in pairwise([0, *stops])]
+        self._runs = [turned[:, first:last] for first, last in pairwise([0, *stops])]
         self._suffix_norms = [np.linalg.norm(turned[:, stop:], axis=1) for stop in stops]
         # More than single precision can lose in a sum of so many products.
         self._slack = (n_dims + 8) * 2.0**-22
@@ -47,9 +55,8 @@ class RotatedVectors:
                 columns = np.arange(side, min(side + TILE, right.stop))
                 rows, columns = self.narrow(rows, columns, threshold)
                 if len(rows):
-                    products = self._vectors[rows] @ self._vectors[columns].T
-                    cosines = products / np.outer(self._norms[rows], self._norms[columns])
-                    hits = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
+                    exact = cosines(self._vectors[rows], self._vectors[columns])
+                    hits = np.nonzero((exact >= threshold) & (rows[:, None] < columns))
                     yield rows[hits[0]], columns[hits[1]]
 
     def narrow(

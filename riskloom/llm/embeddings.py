@@ -31,7 +31,7 @@ def embedding_groups(
     threshold: float = 0.95,
     id_column: str = "vec_id",
     vector: str = "embedding",
-    panel_values: int = 1 << 21,
+    panel_values: int = 1 << 23,
 ) -> DataFrame:
     """Return each row's id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
