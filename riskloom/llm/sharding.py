@@ -29,8 +29,9 @@ def interleave_into_shards(
     The result does not depend on how the input is partitioned.
 
     A null source is a source of its own. Rows whose keys are null or repeated each get a slot, in
-    the order of a hash of all their columns. Texts are not looked at. All columns are kept, but for
-    earlier ones named ``shard`` or ``slot``. With fewer rows than shards, some shards stay empty.
+    the order of a hash of all their columns; one task ranks them, so ``key`` should tell most rows
+    apart. Texts of any length are only carried along. All columns are kept, but for earlier ones
+    named ``shard`` or ``slot``. With fewer rows than shards, or none, shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -33,6 +33,7 @@ def count_tokens(
 
     Files of any size are read in independent blocks. A prefix scan over the blocks then tells each
     how many documents ended before it and where, so a document may span any number of blocks.
+    Spark can read such files only whole, so the tasks open them through Arrow's file systems.
 
     Two separators in a row enclose an empty document. Ids after a file's last separator are a
     document that is not ``terminated``; bytes too few for a whole id are ignored. Equal documents
