@@ -39,7 +39,7 @@ def test_coefficients_at_each_penalty(spark, data_dir, offline):
 
 
 def test_a_table_too_large_to_repartition_gives_the_same_fit(spark, data_dir, offline, monkeypatch):
-    monkeypatch.setattr("riskloom.models.training_set.MAX_ROWS_PER_TASK", 1)
+    monkeypatch.setattr("riskloom.models.training_set.MAX_DEALT_ROWS", 1)
     model = fit_logistic(TrainingSet.of(usable_offline_rows(spark, data_dir)))
     terms = [coefficient for _, coefficient in model.terms()]
     np.testing.assert_allclose(terms, exact_logistic(offline), atol=2e-4)
