@@ -15,6 +15,7 @@ No contained item is missed, however long the document is and wherever the shing
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,7 +149,8 @@ def _candidates(texts: DataFrame, signatures: Measured, rule: Containment) -> Da
         F.when(F.size("words") >= partition.least_words, partition.highest)
         for partition in partitions.collect()
     ]
-    ceiling = F.array_max(F.array(*ceilings).cast("ARRAY<BIGINT>"))
+    # Spark would test a ceiling that can be null at the scan, splitting each text again for that.
+    ceiling = reduce(F.greatest, ceilings, F.lit(-(2**63)))
     worded = texts.select("doc", _words("text")).withColumn("ceiling", ceiling)
     lowest = rule.shingles(worded).where("hash <= ceiling").select("doc", "hash")
     pairs = lowest.join(signatures.join_side, "hash").groupBy("doc", "item", "size", "length")

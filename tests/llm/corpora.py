@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from riskloom.sources.tables import small_table
+from tests.support import physical_plan
 
 # Extra columns that every test table carries: the names that operators use for their own work.
 CLASHING = (
@@ -70,5 +71,4 @@ def smallest_reachable(ids, linked) -> list:
 
 
 def runs_no_python(table) -> bool:
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    return not any(word in plan for word in ("Python", "Pandas", "InArrow"))
+    return not any(word in physical_plan(table) for word in ("Python", "Pandas", "InArrow"))

@@ -20,7 +20,7 @@ from tests.llm.corpora import (
     runs_no_python,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, physical_plan
 
 AWKWARD_ITEMS = [
     (1, None),
@@ -51,7 +51,7 @@ def test_the_corpus_agrees_with_sql(spark, corpus_dir):
 @pytest.mark.parametrize("broadcast_bytes", [session.MAX_BROADCAST_BYTES, 0])
 def test_no_contained_item_is_missed_near_the_threshold(spark, monkeypatch, broadcast_bytes):
     def native_stage(rows, stage=session.stage):
-        assert runs_no_python(rows)
+        assert runs_no_python(rows) and physical_plan(rows).count("regexp_extract_all") <= 1
         return stage(rows)
 
     monkeypatch.setattr(session, "stage", native_stage)
