@@ -7,7 +7,8 @@ independently. Each pool is a fair sample of the lengths, whatever order the cor
 packs almost as tightly as the whole, and the result does not depend on the input's partitions.
 
 Null and empty texts are just the end id. Repeated rows and rows without an id are packed like any
-other, and a hash breaks ties of length. Other columns are ignored; no rows give no rows.
+other, and a hash breaks ties of length. Copies of a text spread over the pools by their ids. Other
+columns are ignored; no rows give no rows.
 """
 
 from collections.abc import Callable, Iterator
