@@ -23,7 +23,7 @@ from riskloom.llm.batches import text_slices
 from riskloom.llm.documents import spare_name, whole_text
 from riskloom.llm.mentions import PERSONAL_DATA, Detector, Mention, find_mentions
 from riskloom.llm.terms import TERM, find_terms, tally
-from riskloom.session import stage, stage_measured
+from riskloom.session import Measured, stage, stage_measured
 
 REVEALING = "term"
 REMOVED = "[REMOVED]"
@@ -115,7 +115,10 @@ def sanitise(
 
 
 def _contexts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
-    """Return one row per different text, entity in it and term near that, with ``n_copies``."""
+    """Return one row per different text, entity in it and term near that.
+
+    Entities in fewer than ``min_texts`` texts are left out: no term can be near them so often.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
@@ -133,23 +136,24 @@ def _contexts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
     texts = docs.select(F.xxhash64(text).alias("text_key"), whole_text(text).alias("text"))
     found = texts.mapInArrow(gather, "text_key BIGINT, entity STRING, terms ARRAY<STRING>")
     merged = stage(found.groupBy(*found.columns).agg(F.count("*").alias("n_copies")))
-    return merged.select("*", F.posexplode_outer("terms").alias("no", "term")).drop("terms")
+    entities = _recurring(merged, ["entity"], "n_entity", policy)
+    return merged.join(entities.join_side, "entity").withColumn("term", F.explode("terms"))
+
+
+def _recurring(rows: DataFrame, by: Sequence[str], total: str, policy: Policy) -> Measured:
+    """Count the documents of each group that enough different texts are in."""
+    groups = rows.groupBy(*by).agg(F.sum("n_copies").alias(total), F.count("*").alias("n_texts"))
+    return stage_measured(groups.where(F.col("n_texts") >= policy.min_texts).drop("n_texts"))
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, text: str) -> DataFrame:
-    together = contexts.groupBy("entity", "term").agg(
-        F.sum("n_copies").alias("n_together"), F.count("*").alias("n_texts")
-    )
-    pairs = stage_measured(together.where(F.col("n_texts") >= policy.min_texts))
-    mentions = contexts.where("no IS NULL OR no = 0")
-    mentions = mentions.join(pairs.join_side, "entity", "left_semi")
-    entities = stage_measured(mentions.groupBy("entity").agg(F.sum("n_copies").alias("n_entity")))
-    counts = _term_counts(docs, policy, text).join(pairs.join_side, "term", "left_semi")
-    terms = stage_measured(counts.groupBy("term").agg(F.sum("n_docs").alias("n_term")))
+    pairs = _recurring(contexts, ["entity", "n_entity", "term"], "n_together", policy)
+    counts = _term_counts(docs, policy, text).groupBy("term").agg(F.sum("n_docs").alias("n_term"))
+    terms = stage_measured(counts.join(pairs.join_side, "term", "left_semi"))
 
     information = F.log(F.lit(docs.count()) / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
-    counted = pairs.rows.join(entities.join_side, "entity").join(terms.join_side, "term")
+    counted = pairs.rows.join(terms.join_side, "term")
     disclosure = F.try_divide(mutual_information, information).alias("disclosure")
     return counted.select("entity", "term", "n_together", "n_entity", "n_term", disclosure)
 
