@@ -9,14 +9,14 @@ entity, 0 if it is independent of it (Sánchez and Batet, "C-sanitized", 2016).
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from riskloom.llm.batches import text_slices
@@ -42,6 +42,10 @@ class Policy:
     It is revealing if it does so in at least ``min_texts`` different texts, with a disclosure above
     ``max_disclosure``. ``taxonomy`` maps lower-case terms to broader ones, and travels with the
     job. Numbers of up to twelve digits broaden by themselves: 94110, 9411*, 941** and so on.
+
+    Revealing terms are replaced in the texts where they stand near the entity or, with
+    ``everywhere``, in all texts. The latter suits a protected subject, such as an illness, that a
+    text may imply without naming it.
     """
 
     detectors: Sequence[Detector] = PERSONAL_DATA
@@ -49,6 +53,7 @@ class Policy:
     min_texts: int = 3
     reach: int = 32
     taxonomy: Mapping[str, str] = field(default_factory=dict)
+    everywhere: bool = False
 
     def lineage(self, term: str) -> list[str]:
         """Return a term and its ever broader forms. A text that holds the term implies them all."""
@@ -77,9 +82,9 @@ def sanitise(
 ) -> DataFrame:
     """Replace mentions by their kind, as in ``[EMAIL]``, and generalise the terms that reveal them.
 
-    A term that reveals an entity near it is replaced throughout that text, by its narrowest form
-    from which on nothing is revealing, or by ``[REMOVED]`` if it has none. A text without a mention
-    is never changed. Unless ``spans`` is None, the column of that name lists (kind, start, end,
+    A revealing term is replaced throughout a text, by its narrowest form from which on nothing is
+    revealing, or by ``[REMOVED]`` if it has none. By default a text without a mention is never
+    changed. Unless ``spans`` is None, the column of that name lists (kind, start, end,
     replacement), in code points of the original text, by detector and then by start; revealing
     terms come last, with kind ``term``. Spans that overlap are replaced together, once.
 
@@ -91,7 +96,10 @@ def sanitise(
     scores = _disclosures(docs, contexts, policy, text)
     pair = ["entity", "term"]
     revealing = stage_measured(scores.where(F.col("disclosure") > policy.max_disclosure)[pair])
-    found = contexts.join(revealing.join_side, pair, "left_semi")
+    if policy.everywhere:
+        found = _held_terms(docs, policy, text).join(revealing.join_side, "term", "left_semi")
+    else:
+        found = contexts.join(revealing.join_side, pair, "left_semi")
     key, terms, result = (spare_name(docs, name) for name in ("text_key", "terms", "result"))
     by_text = stage_measured(found.groupBy("text_key").agg(F.collect_set("term")).toDF(key, terms))
 
@@ -120,21 +128,15 @@ def _contexts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
     Entities in fewer than ``min_texts`` texts are left out: no term can be near them so often.
     """
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(
-            {"text_key": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.string())}
-        )
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                rows = [
-                    {"text_key": doc["text_key"], "entity": entity, "terms": sorted(terms)}
-                    for doc in batch[part].to_pylist()
-                    for entity, terms in _terms_near_entities(doc["text"], policy).items()
-                ]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+    def gather(keys: pa.Array, texts: pa.Array) -> Sequence:
+        rows = [
+            (key, entity, sorted(terms))
+            for key, one in zip(keys.to_pylist(), texts.to_pylist(), strict=True)
+            for entity, terms in _terms_near_entities(one, policy).items()
+        ]
+        return [[row[no] for row in rows] for no in range(3)]
 
-    texts = docs.select(F.xxhash64(text).alias("text_key"), whole_text(text).alias("text"))
-    found = texts.mapInArrow(gather, "text_key BIGINT, entity STRING, terms ARRAY<STRING>")
+    found = _map_slices(docs, text, gather, "text_key BIGINT, entity STRING, terms ARRAY<STRING>")
     merged = stage(found.groupBy(*found.columns).agg(F.count("*").alias("n_copies")))
     entities = _recurring(merged, ["entity"], "n_entity", policy)
     return merged.join(entities.join_side, "entity").withColumn("term", F.explode("terms"))
@@ -161,19 +163,47 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, text: str
 def _term_counts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
     """Count the documents that hold or imply each term, one slice of the corpus at a time."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(_: pa.Array, texts: pa.Array) -> Sequence:
+        _, codes, terms = _implied_terms(texts, policy)
+        return terms, np.bincount(codes)
+
+    return _map_slices(docs, text, count, "term STRING, n_docs BIGINT")
+
+
+def _held_terms(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
+    """List the terms that each text holds or implies."""
+
+    def spell_out(keys: pa.Array, texts: pa.Array) -> Sequence:
+        rows, codes, terms = _implied_terms(texts, policy)
+        return keys.take(rows), terms.take(codes)
+
+    return _map_slices(docs, text, spell_out, "text_key BIGINT, term STRING")
+
+
+def _map_slices(
+    docs: DataFrame, text: str, step: Callable[[pa.Array, pa.Array], Sequence], schema: str
+) -> DataFrame:
+    """Return the columns that ``step`` makes of the hashes and the texts of each slice."""
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                rows, codes, terms = find_terms(batch["text"][part])
-                lineages = pa.array(map(policy.lineage, terms), pa.list_(pa.string()))
-                forms = lineages.flatten().dictionary_encode()
-                implied = pa.ListArray.from_arrays(lineages.offsets, forms.indices).take(codes)
-                holders = np.repeat(rows, implied.value_lengths().to_numpy())
-                _, held, _ = tally(holders, implied.flatten().to_numpy())
-                yield pa.record_batch({"term": forms.dictionary, "n_docs": np.bincount(held)})
+                yield pa.record_batch(list(step(*batch[part].columns)), schema=arrow_schema)
 
-    texts = docs.select(whole_text(text).alias("text"))
-    return texts.mapInArrow(count, "term STRING, n_docs BIGINT")
+    texts = docs.select(F.xxhash64(text).alias("text_key"), whole_text(text).alias("text"))
+    return texts.mapInArrow(run, fields)
+
+
+def _implied_terms(texts: pa.Array, policy: Policy) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Return the different pairs of a row and a term's code, broader forms too, and the terms."""
+    rows, codes, terms = find_terms(texts)
+    lineages = pa.array(map(policy.lineage, terms), pa.list_(pa.string()))
+    forms = lineages.flatten().dictionary_encode()
+    implied = pa.ListArray.from_arrays(lineages.offsets, forms.indices).take(codes)
+    holders = np.repeat(rows, implied.value_lengths().to_numpy())
+    return *tally(holders, implied.flatten().to_numpy())[:2], forms.dictionary
 
 
 def _open_terms(text: str, mentions: Sequence[Mention]) -> list[re.Match]:
@@ -198,14 +228,14 @@ def _terms_near_entities(text: str, policy: Policy) -> dict[str, set[str]]:
 def _rewrite(text: str, revealing: set[str], policy: Policy) -> tuple[str | None, list[Span]]:
     """Return the new text, or None if it stays as it is, and the spans that were replaced."""
     mentions = list(find_mentions(text, policy.detectors))
-    if not mentions:
-        return None, []
     spans = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in mentions]
     for term in _open_terms(text, mentions) if revealing else ():
         forms = policy.lineage(term[0].lower())
         if not revealing.isdisjoint(forms):
             broadest = max(level for level, form in enumerate(forms) if form in revealing)
             spans.append((REVEALING, *term.span(), [*forms, REMOVED][broadest + 1]))
+    if not spans:
+        return None, []
 
     pieces, done = [], 0
     for _, start, end, replacement in sorted(spans, key=lambda span: (span[1], -span[2])):

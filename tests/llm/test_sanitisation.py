@@ -101,6 +101,19 @@ def test_revealing_terms_are_generalised_or_removed(village):
     assert [row.text for row in after[8:]] == [row.text for row in before[8:]]
 
 
+def test_a_subject_is_hidden_even_where_it_is_only_implied(spark):
+    texts = [f"Day {no}: insulin for diabetes" for no in range(9)] + ["Insulin for me"]
+    texts += [f"Day {no}: aspirin for me" for no in range(90)]
+    broader = {"insulin": "medicine", "aspirin": "medicine"}
+    policy = Policy([phrase_detector(["diabetes"])], taxonomy=broader, everywhere=True)
+    rows = sorted(sanitise(documents(spark, enumerate(texts)), policy).collect())
+    assert [row.text for row in rows[8:]] == [
+        "Day 8: medicine for [NAMED]",
+        "medicine for me",
+        *texts[10:],
+    ]
+
+
 def test_named_entities_and_overlapping_spans(spark):
     policy = Policy(detectors=[*PERSONAL_DATA, phrase_detector(["Jo", "Jo Quill"])])
     docs = documents(spark, [(no, f"JO QUILL, Joy{no}: +1.20.255.100 55!") for no in range(3)])
