@@ -70,7 +70,8 @@ def format_preferences(
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part)
+    # If this could be null, one side of the join below would gain a filter and its own shuffle.
+    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
     first, second = (
         rows.select(F.col(id_column).alias("pair"), part.alias("part"), turn.alias(side))
         for side, rows in zip(SIDES, (chosen, rejected), strict=True)

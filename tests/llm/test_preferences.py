@@ -8,6 +8,7 @@ import pytest
 from riskloom.llm.preferences import ChatTemplate, format_preferences
 from riskloom.sources.tables import small_table
 from tests.llm.corpora import LONG_TEXT, runs_no_python, with_clashing_columns
+from tests.support import physical_plan
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 PLAIN = ChatTemplate("[", "]", "$", " ")
@@ -44,6 +45,7 @@ def test_pairs_agree_with_brute_force(spark, turns_per_part):
     result = format_preferences(*tables, turns_per_part=turns_per_part)
     assert runs_no_python(result)
     rows = sorted(result.collect())
+    assert "ReusedExchange" in physical_plan(result)
     for no, sides in enumerate(zip(chosen, rejected)):
         parts = [row for row in rows if row.conv_id == no]
         shared = max(n for n in range(min(map(len, sides)) + 1) if sides[0][:n] == sides[1][:n])
