@@ -145,6 +145,7 @@ def _candidates(texts: DataFrame, signatures: Measured, rule: Containment) -> Da
     partitions = signatures.rows.groupBy("partition").agg(
         rule.needed(F.min("size")).alias("least_words"), F.max("hash").alias("highest")
     )
+    # Sizes double every few partitions, so there are some dozens at most.
     ceilings = [
         F.when(F.size("words") >= partition.least_words, partition.highest)
         for partition in partitions.collect()
