@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom import session
 from tests.llm.corpora import AWKWARD_ROWS, documents
 
 
@@ -21,6 +22,12 @@ def corpus(corpus_dir):
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+@pytest.fixture(params=[session.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def any_join(request, monkeypatch):
+    """Run a test twice: as on a small corpus, and as on one whose lookups cannot be broadcast."""
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", request.param)
+
+
 @pytest.fixture
 def awkward(spark):
     return documents(spark, AWKWARD_ROWS)

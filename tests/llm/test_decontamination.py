@@ -48,14 +48,13 @@ def test_the_corpus_agrees_with_sql(spark, corpus_dir):
     assert_matches_sql(found, connect(corpus_dir), BENCHMARK_CONTAINMENT)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [session.MAX_BROADCAST_BYTES, 0])
-def test_no_contained_item_is_missed_near_the_threshold(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.usefixtures("any_join")
+def test_no_contained_item_is_missed_near_the_threshold(spark, monkeypatch):
     def native_stage(rows, stage=session.stage):
         assert runs_no_python(rows) and physical_plan(rows).count("regexp_extract_all") <= 1
         return stage(rows)
 
     monkeypatch.setattr(session, "stage", native_stage)
-    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(5)
     instruction = "which of the following is the best answer " * 2
     items = [instruction * (no % 2) + prose(100 + no, 5 + no * no // 12) for no in range(40)]

@@ -65,6 +65,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, cor
     assert packed == Counter(token for one in encodings for token in [*one.ids, 1])
 
 
+@pytest.mark.usefixtures("any_join")
 def test_awkward_rows_pass_through_all_stages(spark, corpus_dir, tmp_path, outputs):
     rows = [*AWKWARD_ROWS, (9, "Write to someone@host.example")]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))

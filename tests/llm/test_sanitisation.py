@@ -86,6 +86,7 @@ def test_disclosure_is_mutual_information_over_information_content(village):
         assert found[term][2:] == (3, 3, n_term, pytest.approx(expected))
 
 
+@pytest.mark.usefixtures("any_join")
 def test_revealing_terms_are_generalised_or_removed(village):
     policy = Policy(max_disclosure=0.8, taxonomy={"elmwick": "wessex", "oakby": "wessex"})
     before, after = sorted(village.collect()), sorted(sanitise(village, policy).collect())
