@@ -7,8 +7,9 @@ independently. Each pool is a fair sample of the lengths, whatever order the cor
 packs almost as tightly as the whole, and the result does not depend on the input's partitions.
 
 Null and empty texts are just the end id. Repeated rows and rows without an id are packed like any
-other, and a hash breaks ties of length. Copies of a text spread over the pools by their ids. Other
-columns are ignored; no rows give no rows.
+other, and a hash breaks ties of length. Copies of a text spread over the pools by their ids. A
+flood of rows with the same id and text spreads by where they lie, and only then do the input's
+partitions matter. Other columns are ignored; no rows give no rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,6 +32,7 @@ from riskloom.llm.batches import (
 from riskloom.llm.best_fit import best_fit_decreasing
 from riskloom.llm.documents import whole_text
 from riskloom.llm.encoder import ID_TYPE, Encoder
+from riskloom.llm.floods import spread_floods
 
 # What a piece's row weighs in a pool besides its text.
 ROW_BYTES = 64
@@ -104,14 +106,16 @@ def _pieces(docs: DataFrame, plan: Packing, id_column: str, text: str) -> DataFr
                         "length": lengths,
                         "doc_tokens": sizes[rows],
                         "ids": contents.cast(pa.binary()),
+                        "draw": batch["draw"][part].take(rows),
                     }
                 )
 
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    hashed = texts.withColumn("draw", F.xxhash64("id", "text"))
+    texts, n_bytes = spread_floods(hashed, "draw", F.octet_length("text") + ROW_BYTES)
     fields = StructType.fromDDL("start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY")
-    pieces = texts.mapInArrow(cut, StructType([texts.schema["id"], *fields]))
-    drawn = pieces.withColumn("draw", F.xxhash64(*pieces.columns))
+    pieces = texts.mapInArrow(cut, StructType([texts.schema["id"], *fields, texts.schema["draw"]]))
+    drawn = pieces.withColumn("draw", F.xxhash64("draw", "start"))
     return drawn.withColumn("pool", F.pmod("draw", F.lit(n_bytes // plan.pool_bytes + 1)))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.floods import spread_floods
 from riskloom.llm.scans import scan_before
 from riskloom.session import stage, stage_measured
 
@@ -29,19 +30,23 @@ def interleave_into_shards(
     The result does not depend on how the input is partitioned.
 
     A null source is a source of its own. Rows whose keys are null or repeated each get a slot, in
-    the order of a hash of all their columns; one task ranks them, so ``key`` should tell most rows
-    apart. Texts of any length are only carried along. All columns are kept, but for earlier ones
-    named ``shard`` or ``slot``. With fewer rows than shards, or none, shards stay empty.
+    the order of a hash of all their columns. A flood of rows with one key is shuffled by where they
+    lie, and only then do the input's partitions matter. Texts of any length are only carried along.
+    All columns are kept, but for earlier ones named ``shard`` or ``slot``. With fewer rows than
+    shards, or none, shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    n_rows = max(rows.count(), 1)
-    n_ranges = max(MIN_RANGES, n_rows // ROWS_PER_RANGE)
-    drawn = rows.select(
+    hashed = rows.select(
         F.struct("*").alias("row"),
         F.struct(F.col(source).alias("name")).alias("source"),
-        _uniform(seed, *key).alias("draw"),
-    ).withColumn("range", F.floor(F.col("draw") * n_ranges))
+        F.xxhash64(F.lit(seed), *key).alias("draw"),
+    )
+    hashed, n_rows = spread_floods(hashed, "draw", F.lit(1))
+    n_rows = max(n_rows, 1)
+    n_ranges = max(MIN_RANGES, n_rows // ROWS_PER_RANGE)
+    draw = _uniform(F.col("draw"))
+    drawn = hashed.withColumns({"draw": draw, "range": F.floor(draw * n_ranges)})
 
     sizes = stage(drawn.groupBy("source", "range").agg(F.count("*").alias("ranks")))
     totals = sizes.groupBy("source").agg(F.sum("ranks").alias("source_rows"))
@@ -49,7 +54,8 @@ def interleave_into_shards(
     ranges = stage_measured(offsets.join(stage_measured(totals).join_side, "source"))
 
     # The fractions follow from the sizes alone, so they are counted without reading the rows.
-    fraction = (F.col("rank") + _uniform(seed, "source")) / F.col("source_rows")
+    phase = _uniform(F.xxhash64(F.lit(seed), "source"))
+    fraction = (F.col("rank") + phase) / F.col("source_rows")
     placing = {"fraction": fraction, "band": F.floor(fraction * n_ranges)}
     every_rank = F.explode(F.expr("sequence(ranks_before, ranks_before + ranks - 1)"))
     planned = ranges.rows.repartition("source", "range").withColumn("rank", every_rank)
@@ -76,8 +82,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _uniform(seed: int, *columns: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
+def _uniform(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 11) / float(2**53)
 
 
 def _number(group: Sequence[str], *order: str | Column) -> Column:

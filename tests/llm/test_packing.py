@@ -105,5 +105,15 @@ def test_awkward_rows_survive_a_round_trip_through_several_pools(spark, awkward)
     )
 
 
+@pytest.mark.usefixtures("any_join")
+def test_a_flood_of_repeated_rows_spreads_over_the_pools(spark):
+    rows = [(no, f"Text {no}") for no in range(1000)] + [(None, None), (7, "Again")] * 1000
+    pieces = pack_pieces(documents(spark, rows), Packing(window=50, pool_bytes=20_000)).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+    by_sequence(pieces, 50)
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(pools) > 9 and max(pools.values()) < 1.3 * len(rows) / len(pools)
+
+
 def test_no_documents(nothing):
     assert pack_pieces(nothing).collect() == pack_sequences(nothing).collect() == []
