@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -29,8 +30,33 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(left_norms, right_norms)
 
 
+class Tile(NamedTuple):
+    """The places of some vectors on either side, and a matrix that marks their close pairs."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    close: np.ndarray
+
+    def pairs(self, wanted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Return the places of the close pairs that the matrix ``wanted`` marks too."""
+        left, right = np.nonzero(self.close & wanted)
+        return self.rows[left], self.columns[right]
+
+    def first_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the first close pair of each row and column. They connect most of a dense tile."""
+        left = np.concatenate([np.arange(len(self.rows)), self.close.argmax(axis=0)])
+        right = np.concatenate([self.close.argmax(axis=1), np.arange(len(self.columns))])
+        found = self.close[left, right]
+        return self.rows[left[found]], self.columns[right[found]]
+
+
 class RotatedVectors:
-    """Vectors as runs of their coordinates on orthonormal axes, the most varied first."""
+    """Vectors as runs of their coordinates on orthonormal axes, the most varied first.
+
+    The coordinates after a run add at most the product of their norms to a cosine. So a run also
+    carries the norms of what follows and of what was left before it, the latter with opposite signs
+    on the two sides. One matrix product then turns the bound before the run into the one after it.
+    """
 
     def __init__(self, vectors: np.ndarray, axes: np.ndarray | None):
         self._vectors = vectors
@@ -39,16 +65,18 @@ class RotatedVectors:
             units = directions(vectors[first : first + TILE])
             turned[first : first + TILE] = units if axes is None else units @ axes
         n_dims = turned.shape[1]
-        stops = sorted({max(round(n_dims * share), 1) for share in STOPS})
-        self._runs = [turned[:, first:last] for first, last in pairwise([0, *stops])]
-        self._suffix_norms = [np.linalg.norm(turned[:, stop:], axis=1) for stop in stops]
+        stops = [0, *sorted({max(round(n_dims * share), 1) for share in STOPS})]
+        suffix_norms = {stop: np.linalg.norm(turned[:, stop:], axis=1) for stop in stops[1:]}
+        suffix_norms[0] = np.zeros(len(vectors), np.float32)
+        self._runs = [
+            np.column_stack([turned[:, first:last], suffix_norms[last], suffix_norms[first]])
+            for first, last in pairwise(stops)
+        ]
         # More than single precision can lose in a sum of so many products.
-        self._slack = (n_dims + 8) * 2.0**-22
+        self._slack = (n_dims + 8 * len(STOPS)) * 2.0**-21
 
-    def close_pairs(
-        self, left: range, right: range, threshold: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield, tile by tile, the places i < j from the two ranges whose cosine is high enough."""
+    def close_tiles(self, left: range, right: range, threshold: float) -> Iterator[Tile]:
+        """Yield tiles that mark the places i < j from the two ranges with a high enough cosine."""
         for top in range(left.start, left.stop, TILE):
             for side in range(max(right.start, top), right.stop, TILE):
                 rows = np.arange(top, min(top + TILE, left.stop))
@@ -56,25 +84,23 @@ class RotatedVectors:
                 rows, columns = self.narrow(rows, columns, threshold)
                 if len(rows):
                     exact = cosines(self._vectors[rows], self._vectors[columns])
-                    hits = np.nonzero((exact >= threshold) & (rows[:, None] < columns))
-                    yield rows[hits[0]], columns[hits[1]]
+                    yield Tile(rows, columns, (exact >= threshold) & (rows[:, None] < columns))
 
     def narrow(
         self, rows: np.ndarray, columns: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Shrink a tile to the rows and columns in which some pair can still reach the threshold.
-
-        The coordinates not yet multiplied add at most the product of their norms.
-        """
-        partial = np.float32(0)
-        for run, suffix_norms in zip(self._runs, self._suffix_norms, strict=True):
-            partial = run[rows] @ run[columns].T + partial
-            bound = np.outer(suffix_norms[rows], suffix_norms[columns])
-            bound += partial
-            hopeful = bound >= threshold - self._slack
-            live_rows, live_columns = hopeful.any(axis=1), hopeful.any(axis=0)
-            rows, columns = rows[live_rows], columns[live_columns]
+        """Shrink a tile to the rows and columns in which a pair can still reach the threshold."""
+        least, earlier = threshold - self._slack, None
+        for run in self._runs:
+            left = run[rows]
+            left[:, -1] *= -1
+            bound = left @ run[columns].T
+            if earlier is not None:
+                bound += earlier
+            live = bound.max(axis=1) >= least
+            rows, bound = rows[live], bound[live]
+            live = bound.max(axis=0, initial=-np.inf) >= least
+            columns, earlier = columns[live], bound.compress(live, axis=1)
             if not len(rows):
                 break
-            partial = partial[np.ix_(live_rows, live_columns)]
         return rows, columns

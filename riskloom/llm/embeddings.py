@@ -142,9 +142,11 @@ def _link_panels(members: pa.Table, axes: dict[int, np.ndarray], threshold: floa
 
     nodes, n_copies = members["node"].to_numpy(), members["n_copies"].to_numpy()
     roots, n_partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for one, other in vectors.close_pairs(left, right, threshold):
-        np.add.at(n_partners, one, n_copies[other])
-        np.add.at(n_partners, other, n_copies[one])
-        merge_sets(roots, one, other)
+    for tile in vectors.close_tiles(left, right, threshold):
+        n_partners[tile.rows] += np.einsum("ij,j->i", tile.close, n_copies[tile.columns])
+        n_partners[tile.columns] += np.einsum("ij,i->j", tile.close, n_copies[tile.rows])
+        # In a flood of near copies every pair is close, so only those still apart are listed.
+        merge_sets(roots, *tile.first_pairs())
+        merge_sets(roots, *tile.pairs(roots[tile.rows, None] != roots[tile.columns]))
     found = pa.table({"node": nodes, "other": nodes[roots], "n_partners": n_partners})
     return found.filter(n_partners > 0)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from riskloom.llm import cosine_tiles
-from riskloom.llm.cosine_tiles import RotatedVectors
+from riskloom.llm.components import merge_sets
+from riskloom.llm.cosine_tiles import RotatedVectors, directions
 from riskloom.llm.embeddings import embedding_groups, principal_axes
 from riskloom.llm.queries import embedding_duplicate_groups
 from riskloom.sources.tables import small_table
@@ -38,8 +39,8 @@ def test_tiles_lose_no_pair(monkeypatch, n_dims, threshold):
     vectors = clusters(150, n_dims)
     rotated = RotatedVectors(vectors, np.linalg.svd(vectors)[2].T)
     sides = [(range(70), range(70)), (range(70), range(70, 150)), (range(70, 150), range(70, 150))]
-    lots = (lot for side in sides for lot in rotated.close_pairs(*side, threshold))
-    found = [pair for lot in lots for pair in zip(*lot)]
+    tiles = (tile for side in sides for tile in rotated.close_tiles(*side, threshold))
+    found = [pair for tile in tiles for pair in zip(*tile.pairs())]
     assert sorted(found) == list(zip(*np.nonzero(np.triu(links_of(vectors, threshold), 1))))
 
 
@@ -48,6 +49,24 @@ def test_unrelated_vectors_are_given_up_before_their_last_dimensions():
     assert len(rotated.narrow(np.arange(200), np.arange(200, 400), 0.95)[0]) == 0
 
 
+@pytest.mark.parametrize("n_dims", [2, 7, 64, 1536])
+def test_rounding_loses_no_pair_whose_bound_is_tight(n_dims):
+    """Partners differ in their first coordinate only, so every bound equals their cosine."""
+    rest = directions(np.random.default_rng(1).normal(size=(200, n_dims - 1))) * math.sqrt(0.975)
+    sides = [np.insert(rest, 0, sign * math.sqrt(0.025), axis=1) for sign in (1, -1)]
+    rotated = RotatedVectors(np.concatenate(sides), None)
+    rows, columns = rotated.narrow(np.arange(200), np.arange(200, 400), 0.95)
+    assert len(rows) == len(columns) == 200
+
+
+def test_a_dense_tile_is_connected_without_listing_its_pairs():
+    flood = 1 + np.random.default_rng(1).normal(0, 0.01, (300, 16))
+    (tile,) = RotatedVectors(flood, None).close_tiles(range(300), range(300), 0.95)
+    left, right = tile.first_pairs()
+    merge_sets(roots := np.arange(300), left, right)
+    assert tile.close.sum() == 300 * 299 / 2 and len(left) < 600 and not roots.any()
+
+
 def test_the_first_axis_is_the_most_varied(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 4)) * [1, 9, 1, 3]
     axes = principal_axes(small_table(spark, zip(vectors.tolist()), "vector ARRAY<DOUBLE>"), 4)
