@@ -5,6 +5,7 @@ boosting use all rows; a forest uses up to ``max_label_rows`` of each label.
 """
 
 import itertools
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -36,10 +37,14 @@ MAX_DEPTH = 30
 MAX_LABEL_ROWS = 500_000
 # MLlib keeps a growing forest in memory and sends its nodes with every task, and every task sends
 # statistics for every open node. So a forest is grown in parts, several at a time, each by a few
-# large tasks, and a part is written out as soon as it is done.
-TREES_PER_PART = 25
+# large tasks, and a part is written out as soon as it is done. Each part starts a job per level,
+# so there are no more parts than needed.
+USUAL_PARTS = 4
+MIN_TREES_PER_PART, MAX_TREES_PER_PART = 25, 50
 TASKS_PER_PART = 2
-_FOREST_FITS = threading.BoundedSemaphore(8)
+# Trees on more rows than this are large, and fewer of them grow at a time.
+MAX_SMALL_FIT_ROWS = 100_000
+_SMALL_FITS, _LARGE_FITS = threading.BoundedSemaphore(8), threading.BoundedSemaphore(4)
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0, weighting: str = "balanced") -> Model:
@@ -80,11 +85,13 @@ def fit_forest(
     Of a label with more than ``max_label_rows`` rows, that many are chosen by a seeded hash. The
     forest depends on the rows and the parameters only, not on their partitions or on the cluster.
     """
-    rows = training.sampled(max_label_rows, seed).dealt(TASKS_PER_PART).weighted("balanced")
+    sample = training.sampled(max_label_rows, seed)
+    rows = sample.dealt(TASKS_PER_PART).weighted("balanced")
+    part_size = min(max(math.ceil(n_trees / USUAL_PARTS), MIN_TREES_PER_PART), MAX_TREES_PER_PART)
 
     def grow(first_tree: int) -> DataFrame:
         estimator = RandomForestClassifier(
-            numTrees=min(TREES_PER_PART, n_trees - first_tree),
+            numTrees=min(part_size, n_trees - first_tree),
             maxDepth=max_depth or MAX_DEPTH,
             maxBins=MAX_BINS,
             featureSubsetStrategy="sqrt",
@@ -93,11 +100,11 @@ def fit_forest(
             # MLlib adds partition numbers to the seed, so parts need seeds that lie far apart.
             seed=(seed * n_trees + first_tree) << 24,
         )
-        with _FOREST_FITS:
+        with _SMALL_FITS if sample.n_rows <= MAX_SMALL_FIT_ROWS else _LARGE_FITS:
             nodes = _saved_nodes(rows.sparkSession, estimator.fit(rows))
         return nodes.withColumn("tree_id", F.col("tree_id") + first_tree)
 
-    parts = run_together(grow, range(0, n_trees, TREES_PER_PART))
+    parts = run_together(grow, range(0, n_trees, part_size))
     weight = "(impurityStats[0] + impurityStats[1])"
     return _tree_model(
         RANDOM_FOREST,
