@@ -30,6 +30,8 @@ MAX_BROADCAST_NODES = 4_000_000
 MAX_SWEPT_NODES = 300
 
 Tree = dict[str, np.ndarray]
+# The ``max_depth`` and ``min_split`` at which a walk ends.
+Ending = tuple[int | None, int]
 
 
 class Limits(NamedTuple):
@@ -56,7 +58,7 @@ class LeafSums:
         )
         sizes = sorted(self._table.selectExpr("model_no", "tree_id", "size(low)").collect())
 
-        # For each tree: the ways to walk it, and the ensembles that each walk counts towards.
+        # For each tree: the endings of its walk, and the ensembles that each counts towards.
         self._walks = defaultdict(lambda: defaultdict(list))
         self.tree_counts = []
         for no, (model, limits) in enumerate(ensembles):
@@ -93,8 +95,9 @@ class LeafSums:
             sums = np.zeros((n_ensembles, len(vectors)))
             for tree, walks in chain.from_iterable(load.value for load in loads):
                 descend = _sweep if len(tree["value"]) <= MAX_SWEPT_NODES else _walk
-                for (max_depth, min_split), ensembles in walks.items():
-                    values = tree["value"].take(descend(tree, answers, max_depth, min_split))
+                reached = descend(tree, answers, list(walks))
+                for nodes, ensembles in zip(reached, walks.values(), strict=True):
+                    values = tree["value"].take(nodes)
                     for no in ensembles:
                         sums[no] += values
             return pa.ListArray.from_arrays(range(0, sums.size + 1, n_ensembles), sums.T.ravel())
@@ -138,31 +141,40 @@ def _pack(lists: pa.Table, no: int, features: Sequence[str]) -> Tree:
     }
 
 
-def _walk(tree: Tree, answers: np.ndarray, max_depth: int | None, min_split: int) -> np.ndarray:
-    """Move all rows down the tree together, a level at a time, and return the nodes reached."""
+def _walk(tree: Tree, answers: np.ndarray, endings: Sequence[Ending]) -> list[np.ndarray]:
+    """Move all rows down the tree together, once, and return the nodes reached for each ending.
+
+    A node never held more rows than its parent, so a row that stopped at a small one stays there.
+    """
     rows = np.arange(answers.shape[1])
     at = np.zeros_like(rows)
-    for _ in range(max_depth or len(tree["value"])):
+    reached = [at] * len(endings)
+    depths = [max_depth or len(tree["value"]) for max_depth, _ in endings]
+    for level in range(max(depths)):
         asked = answers.take(tree["feature"].take(at) * len(rows) + rows)
         below = tree["children"].take(2 * at + (asked > tree["threshold"].take(at))).astype(np.intp)
-        if min_split > 2:
-            below = np.where(tree["n_rows"].take(at) < min_split, at, below)
         if np.array_equal(below, at):
             break
+        for no, (_, min_split) in enumerate(endings):
+            if level < depths[no] and min_split > 2:
+                reached[no] = np.where(tree["n_rows"].take(at) < min_split, reached[no], below)
+            elif level < depths[no]:
+                reached[no] = below
         at = below
-    return at
+    return reached
 
 
-def _sweep(tree: Tree, answers: np.ndarray, max_depth: int | None, min_split: int) -> np.ndarray:
+def _sweep(tree: Tree, answers: np.ndarray, endings: Sequence[Ending]) -> list[np.ndarray]:
     """Return the same nodes as ``_walk``, by choosing between the results of each split's sides."""
 
-    def reached(node: int, depth: int) -> np.ndarray:
+    def reached(node: int, depth: int, ending: Ending) -> np.ndarray:
+        max_depth, min_split = ending
         low, high = tree["children"][2 * node : 2 * node + 2].tolist()
         is_too_small = min_split > 2 and tree["n_rows"][node] < min_split
         if low == node or depth == max_depth or is_too_small:
             return np.int16(node)
-        if_low, if_high = reached(low, depth + 1), reached(high, depth + 1)
+        if_low, if_high = reached(low, depth + 1, ending), reached(high, depth + 1, ending)
         goes_high = answers[tree["feature"][node]] > tree["threshold"][node]
         return if_low + goes_high * (if_high - if_low)
 
-    return reached(0, 0)
+    return [reached(0, 0, ending) for ending in endings]

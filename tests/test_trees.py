@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from riskloom.functions.features import feature_vector
-from riskloom.models import families
+from riskloom.models import ensembles, families
 from riskloom.models.ensembles import Limits
 from riskloom.models.scoring import Scorer, score
 from riskloom.models.training_set import TrainingSet
@@ -66,7 +66,9 @@ def walk(nodes, row, limits):
     return node.value
 
 
-def test_limits_give_the_smaller_forests_inside_a_large_one(examples):
+@pytest.mark.parametrize("swept", [ensembles.MAX_SWEPT_NODES, 0], ids=["swept", "walked"])
+def test_limits_give_the_smaller_forests_inside_a_large_one(examples, monkeypatch, swept):
+    monkeypatch.setattr(ensembles, "MAX_SWEPT_NODES", swept)
     forest = families.fit_forest(examples, max_depth=6, n_trees=3)
     trees = [row.nodes for row in forest.trees.orderBy("tree_id").collect()]
     assert len({str(tree) for tree in trees}) == 3
@@ -80,6 +82,11 @@ def test_limits_give_the_smaller_forests_inside_a_large_one(examples):
         assert row.score == pytest.approx(np.mean(leaves))
 
 
+def test_the_parts_of_a_forest_add_up_to_its_trees(examples):
+    forest = families.fit_forest(examples, max_depth=1, n_trees=130)
+    assert sorted(row.tree_id for row in forest.trees.collect()) == list(range(130))
+
+
 def test_a_forest_isolates_one_row_among_very_many(spark):
     """Rows with A = 1 are one negative at B = 1 and a few positives, which outweigh it."""
     columns = ["float(id < 9) AS a", "float(id = 0) AS b", "int(id BETWEEN 1 AND 8) AS label"]
