@@ -1,20 +1,18 @@
 """Remove personal data, and the terms from which the corpus would let a reader infer it.
 
-An entity c carries the information IC(c) = -log p(c). A term t near it gives away
+An entity c carries the information IC(c) = -log p(c). A term t in the same text gives away
 PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that, all probabilities being shares of the corpus's
 documents. The ratio of the two is the term's *disclosure*: 1 if the term occurs only beside the
 entity, 0 if it is independent of it (Sánchez and Batet, "C-sanitized", 2016).
 """
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -23,7 +21,7 @@ from riskloom.llm.batches import text_slices
 from riskloom.llm.documents import spare_name, whole_text
 from riskloom.llm.mentions import PERSONAL_DATA, Detector, Mention, find_mentions
 from riskloom.llm.terms import TERM, find_terms, tally
-from riskloom.session import Measured, stage, stage_measured
+from riskloom.session import stage, stage_measured
 
 REVEALING = "term"
 REMOVED = "[REMOVED]"
@@ -38,12 +36,12 @@ Span = tuple[str, int, int, str]
 class Policy:
     """What to protect, and how much of it other terms may disclose.
 
-    A term co-occurs with an entity if it is among the ``reach`` terms on either side of a mention.
+    A term co-occurs with an entity in every text that holds both, however far apart they are.
     It is revealing if it does so in at least ``min_texts`` different texts, with a disclosure above
     ``max_disclosure``. ``taxonomy`` maps lower-case terms to broader ones, and travels with the
     job. Numbers of up to twelve digits broaden by themselves: 94110, 9411*, 941** and so on.
 
-    Revealing terms are replaced in the texts where they stand near the entity or, with
+    Revealing terms are replaced in the texts that name the entity or, with
     ``everywhere``, in all texts. The latter suits a protected subject, such as an illness, that a
     text may imply without naming it.
     """
@@ -51,7 +49,6 @@ class Policy:
     detectors: Sequence[Detector] = PERSONAL_DATA
     max_disclosure: float = 0.9
     min_texts: int = 3
-    reach: int = 32
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
 
@@ -69,12 +66,14 @@ class Policy:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
-    """Return the ``disclosure`` of each ``entity`` by each ``term`` that is often enough near it.
+    """Return the ``disclosure`` of each ``entity`` by each ``term`` that shares enough texts with it.
 
     ``n_together``, ``n_entity`` and ``n_term`` count documents. An entity that all documents
     mention carries no information, and its disclosure is null.
     """
-    return _disclosures(docs, _contexts(docs, policy, text), policy, text)
+    mentions = _mentions(docs, policy, text)
+    contexts = _contexts(docs, mentions, _entities(mentions, policy), policy, text)
+    return _disclosures(contexts, docs.count(), policy)
 
 
 def sanitise(
@@ -92,8 +91,13 @@ def sanitise(
     stay as they are, with no spans, and long texts are read whole. Equal texts get equal results;
     they count as separate documents, but as one text towards ``min_texts``. No rows give no rows.
     """
-    contexts = _contexts(docs, policy, text)
-    scores = _disclosures(docs, contexts, policy, text)
+    n_docs, mentions = docs.count(), _mentions(docs, policy, text)
+    # Entities in just the same texts, as in a directory, are revealed by the same terms.
+    entities = _entities(mentions, policy).dropDuplicates(["texts_key", "n_entity"])
+    # A term discloses most if all the entity's documents hold it. Most are too common even then.
+    may_reveal = _disclosure(n_docs, together="n_entity") > policy.max_disclosure
+    contexts = _contexts(docs, mentions, entities, policy, text).where(may_reveal)
+    scores = _disclosures(contexts, n_docs, policy)
     pair = ["entity", "term"]
     revealing = stage_measured(scores.where(F.col("disclosure") > policy.max_disclosure)[pair])
     if policy.everywhere:
@@ -122,42 +126,66 @@ def sanitise(
     return rewritten.withColumns(outputs).drop(key, terms, result)
 
 
-def _contexts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
-    """Return one row per different text, entity in it and term near that.
-
-    Entities in fewer than ``min_texts`` texts are left out: no term can be near them so often.
-    """
+def _mentions(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
+    """Stage one row per different text and entity in it, with the text's ``n_copies``."""
 
     def gather(keys: pa.Array, texts: pa.Array) -> Sequence:
         rows = [
-            (key, entity, sorted(terms))
+            (key, entity)
             for key, one in zip(keys.to_pylist(), texts.to_pylist(), strict=True)
-            for entity, terms in _terms_near_entities(one, policy).items()
+            for entity in {mention.entity for mention in find_mentions(one, policy.detectors)}
         ]
-        return [[row[no] for row in rows] for no in range(3)]
+        return [[row[no] for row in rows] for no in range(2)]
 
-    found = _map_slices(docs, text, gather, "text_key BIGINT, entity STRING, terms ARRAY<STRING>")
-    merged = stage(found.groupBy(*found.columns).agg(F.count("*").alias("n_copies")))
-    entities = _recurring(merged, ["entity"], "n_entity", policy)
-    return merged.join(entities.join_side, "entity").withColumn("term", F.explode("terms"))
+    found = _map_slices(docs, text, gather, "text_key BIGINT, entity STRING")
+    return stage(found.groupBy(*found.columns).agg(F.count("*").alias("n_copies")))
 
 
-def _recurring(rows: DataFrame, by: Sequence[str], total: str, policy: Policy) -> Measured:
-    """Count the documents of each group that enough different texts are in."""
-    groups = rows.groupBy(*by).agg(F.sum("n_copies").alias(total), F.count("*").alias("n_texts"))
-    return stage_measured(groups.where(F.col("n_texts") >= policy.min_texts).drop("n_texts"))
+def _entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Return the entities in ``min_texts`` texts or more, with a hash of the set of these texts."""
+    texts_key = F.bit_xor("text_key").alias("texts_key")
+    return _recurring(mentions, ["entity"], "n_entity", policy, texts_key)
+
 
+def _contexts(
+    docs: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy, text: str
+) -> DataFrame:
+    """Return one row per different text, one of ``entities`` in it and term anywhere in it.
+
+    Terms in fewer than ``min_texts`` documents are left out: they cannot co-occur so often.
+    """
+    sought = stage_measured(entities.select("entity", "n_entity"))
+    named = stage_measured(mentions.join(sought.join_side, "entity"))
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
+    naming = texts.join(named.join_side, "text_key", "left_semi")
+    held = stage(_held_terms(naming, policy, "text").distinct())
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, text: str) -> DataFrame:
-    pairs = _recurring(contexts, ["entity", "n_entity", "term"], "n_together", policy)
+    vocabulary = stage_measured(held.select("term").distinct())
     counts = _term_counts(docs, policy, text).groupBy("term").agg(F.sum("n_docs").alias("n_term"))
-    terms = stage_measured(counts.join(pairs.join_side, "term", "left_semi"))
+    counts = counts.where(F.col("n_term") >= policy.min_texts)
+    terms = stage_measured(counts.join(vocabulary.join_side, "term", "left_semi"))
+    return held.join(terms.join_side, "term").join(named.join_side, "text_key")
+
 
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
-    counted = pairs.rows.join(terms.join_side, "term")
-    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
-    return counted.select("entity", "term", "n_together", "n_entity", "n_term", disclosure)
+def _recurring(
+    rows: DataFrame, by: Sequence[str], total: str, policy: Policy, *more: Column
+) -> DataFrame:
+    """Count the documents of each group that enough different texts are in."""
+    counts = F.sum("n_copies").alias(total), F.count("*").alias("n_texts")
+    groups = rows.groupBy(*by).agg(*counts, *more)
+    return groups.where(F.col("n_texts") >= policy.min_texts).drop("n_texts")
+
+
+def _disclosures(contexts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    pairs = _recurring(contexts, ["entity", "n_entity", "term", "n_term"], "n_together", policy)
+    disclosure = _disclosure(n_docs, together="n_together").alias("disclosure")
+    return pairs.select("entity", "term", "n_together", "n_entity", "n_term", disclosure)
+
+
+def _disclosure(n_docs: int, together: str) -> Column:
+    information = F.log(F.lit(n_docs) / F.col("n_entity"))
+    mutual_information = information + F.log(F.col(together) / F.col("n_term"))
+    return F.try_divide(mutual_information, information)
 
 
 def _term_counts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
@@ -214,17 +242,6 @@ def _open_terms(text: str, mentions: Sequence[Mention]) -> list[re.Match]:
     return [term for term in TERM.finditer(text) if covered.find(1, *term.span()) < 0]
 
 
-def _terms_near_entities(text: str, policy: Policy) -> dict[str, set[str]]:
-    nearby = defaultdict(set)
-    if mentions := list(find_mentions(text, policy.detectors)):
-        terms = _open_terms(text, mentions)
-        for mention in mentions:
-            place = bisect_left(terms, mention.start, key=re.Match.start)
-            window = terms[max(place - policy.reach, 0) : place + policy.reach]
-            nearby[mention.entity].update(*(policy.lineage(term[0].lower()) for term in window))
-    return nearby
-
-
 def _rewrite(text: str, revealing: set[str], policy: Policy) -> tuple[str | None, list[Span]]:
     """Return the new text, or None if it stays as it is, and the spans that were replaced."""
     mentions = list(find_mentions(text, policy.detectors))

@@ -11,7 +11,7 @@ import pytest
 from riskloom.llm.mentions import PERSONAL_DATA, find_mentions, phrase_detector
 from riskloom.llm.queries import personal_data_spans
 from riskloom.llm.sanitisation import Policy, disclosures, sanitise
-from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, assert_extras_kept, bag, documents
+from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, assert_extras_kept, bag, documents, prose
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -102,6 +102,25 @@ def test_revealing_terms_are_generalised_or_removed(village):
     assert [row.text for row in after[8:]] == [row.text for row in before[8:]]
 
 
+@pytest.mark.usefixtures("any_join")
+def test_a_term_is_hidden_however_far_it_stands_from_the_mention(spark):
+    fillers = [prose(1, n_words) for n_words in (1, 1000, 1001, 1002)]
+    letters = [f"Quillon {filler} ann@a.example 10.0.0.1" for filler in fillers]
+    others = [f"{fillers[-1]} n{no}" for no in range(40)]
+    docs = documents(spark, enumerate(letters + others))
+    assert bag(disclosures(docs).where("term = 'quillon'")) == Counter(
+        (entity, "quillon", 4, 4, 4, 1.0) for entity in ("email:ann@a.example", "ip:10.0.0.1")
+    )
+    hidden = [f"[REMOVED] {filler} [EMAIL] [IP]" for filler in fillers]
+    assert [row.text for row in sorted(sanitise(docs).collect())] == hidden + others
+
+
+def test_a_name_inside_an_address_counts_as_being_with_it(spark):
+    texts = ["Ask Quillon: quillon@a.example", "Ask quillon@a.example", "quillon@a.example"]
+    rows = sorted(sanitise(documents(spark, enumerate(texts + ["Ask me"] * 40))).collect())
+    assert rows[0].text == "Ask [REMOVED]: [EMAIL]"
+
+
 def test_a_subject_is_hidden_even_where_it_is_only_implied(spark):
     texts = [f"Day {no}: insulin for diabetes" for no in range(9)] + ["Insulin for me"]
     texts += [f"Day {no}: aspirin for me" for no in range(90)]
