@@ -48,7 +48,7 @@ class Policy:
 
     detectors: Sequence[Detector] = PERSONAL_DATA
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
 

@@ -121,6 +121,13 @@ def test_a_name_inside_an_address_counts_as_being_with_it(spark):
     assert rows[0].text == "Ask [REMOVED]: [EMAIL]"
 
 
+def test_two_different_texts_are_enough_to_reveal_an_entity(spark):
+    texts = ["Ask Quillon: bob@b.example", "Quillon, bob@b.example", *["Ask me"] * 40]
+    rows = sorted(sanitise(documents(spark, enumerate(texts))).collect())
+    hidden = ["Ask [REMOVED]: [EMAIL]", "[REMOVED], [EMAIL]"]
+    assert [row.text for row in rows] == hidden + texts[2:]
+
+
 def test_a_subject_is_hidden_even_where_it_is_only_implied(spark):
     texts = [f"Day {no}: insulin for diabetes" for no in range(9)] + ["Insulin for me"]
     texts += [f"Day {no}: aspirin for me" for no in range(90)]
