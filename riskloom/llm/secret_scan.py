@@ -47,11 +47,12 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}"),
 )
 
-# Each threshold lies about one standard deviation below the mean entropy of a random window.
+# Each threshold lies one or two standard deviations below the mean entropy of a random window.
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.1),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.65),
-    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 24, 4.1),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.73),
 )
 
 # Strings that look random but are no secrets.
