@@ -10,9 +10,13 @@ which estimate containment, and tunes their length for each partition of items o
    items it is large enough to contain. It therefore grows with the document.
 3. A pair whose signatures agree often enough is a candidate, and is verified on the shingles' text.
 
+An item with fewer words than a shingle is one narrower shingle. Each such width has partitions of
+its own, and documents are cut into shingles of just the widths that the benchmark has.
+
 No contained item is missed, however long the document is and wherever the shingles lie in it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -23,7 +27,13 @@ from pyspark.sql import functions as F
 from riskloom.llm.documents import row_key, whole_text, without_keys
 from riskloom.session import Measured, stage_measured
 
-WORD = r"[\p{L}\p{N}]+"
+# Thai, Lao, Myanmar, Khmer, kana and Han put no spaces between words, so each letter counts as one.
+UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{31FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+# Plain letters come first only because they are the quickest to test.
+WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]++)++|[\p{{L}}\p{{N}}]"
 PARTITIONS_PER_DOUBLING = 2
 # A shingle that more items than this share, such as the wording of an instruction, enters a
 # signature only for want of others. It would make every document that quotes it a candidate.
@@ -46,10 +56,13 @@ class Containment:
         return F.ceil(n_shingles * F.lit(Decimal(str(self.threshold)))).cast("long")
 
     def shingles(self, texts: DataFrame) -> DataFrame:
-        """Expand ``words`` to a row per ``shingle`` and its ``hash``. A short text has one."""
-        last = F.greatest(F.size("words") - self.shingle_words, F.lit(0))
-        starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), last))
-        words = [F.get("words", F.col("start") + no) for no in range(self.shingle_words)]
+        """Expand ``words`` to a row per ``shingle`` of ``width`` words, and its ``hash``."""
+        width, n_words = F.col("width"), F.size("words")
+        starts = F.when(width.between(1, n_words), F.sequence(F.lit(0), n_words - width))
+        words = [
+            F.when(width > no, F.get("words", F.col("start") + no))
+            for no in range(self.shingle_words)
+        ]
         forms = {"shingle": F.concat_ws(" ", *words), "hash": F.xxhash64(*words)}
         expanded = texts.withColumn("start", F.explode(starts))
         return expanded.withColumns(forms).drop("words", "start")
@@ -68,10 +81,11 @@ def find_contamination(
     of every contained item, ``n_items`` counts them and ``containment`` is the highest, or 0.
 
     Words are runs of letters and digits in lower case, so punctuation and line breaks hide
-    nothing. Null and empty texts contain nothing and are contained nowhere. An item with fewer
-    words than a shingle matches only documents of just those words. Repeated documents each get
-    their row and repeated items count once; null and equal ids are told apart by the text. Other
-    columns are ignored. No documents give no rows, and an empty benchmark contaminates nothing.
+    nothing; in a script without spaces, each letter is a word. Null and empty texts contain nothing
+    and are contained nowhere. An item with fewer words than a shingle is contained wherever they
+    stand in a row. Repeated documents each get their row and repeated items count once; null and
+    equal ids are told apart by the text. Other columns are ignored. No documents give no rows, and
+    an empty benchmark contaminates nothing.
     """
     pairs = _contained_pairs(docs, benchmark, rule, id_column, text)
     item = F.struct(F.col("item.id").alias("item_id"), "containment")
@@ -104,16 +118,25 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(WORD), 0).alias("words")
 
 
+def _worded(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Return each document's ``words``, once for each ``width``."""
+    width = F.explode(F.lit(widths).cast("array<int>"))
+    return texts.select("doc", _words("text")).withColumn("width", width)
+
+
 def _contained_pairs(
     docs: DataFrame, benchmark: DataFrame, rule: Containment, id_column: str, text: str
 ) -> DataFrame:
     """Return the row keys ``doc`` and ``item`` of each verified pair, and its ``containment``."""
     items = benchmark.select(row_key("item_id", "text").alias("item"), _words("text"))
+    items = items.withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
     item_shingles = stage_measured(rule.shingles(items).distinct())
+    widths = sorted(row.width for row in item_shingles.rows.select("width").distinct().collect())
     texts = docs.select(row_key(id_column, text).alias("doc"), F.col(text).alias("text"))
-    candidates = stage_measured(_candidates(texts, _signatures(item_shingles.rows, rule), rule))
+    signatures = _signatures(item_shingles.rows, rule)
+    candidates = stage_measured(_candidates(_worded(texts, widths), signatures, rule))
 
-    suspects = texts.join(candidates.join_side, "doc", "left_semi").select("doc", _words("text"))
+    suspects = _worded(texts.join(candidates.join_side, "doc", "left_semi"), widths)
     held = rule.shingles(suspects).join(item_shingles.join_side, "shingle", "left_semi")
     sought = candidates.rows.join(item_shingles.join_side, "item")
     shared = sought.join(held, ["doc", "shingle"], "left_semi")
@@ -130,6 +153,7 @@ def _signatures(shingles: DataFrame, rule: Containment) -> Measured:
     ranked = shingles.join(stock.join_side, "hash", "left").select(
         "item",
         "hash",
+        "width",
         F.count("*").over(item).alias("size"),
         F.row_number().over(item.orderBy(F.asc_nulls_first("n_sharing"), "hash")).alias("rank"),
     )
@@ -140,20 +164,20 @@ def _signatures(shingles: DataFrame, rule: Containment) -> Measured:
     return stage_measured(sized.where("rank <= length").drop("rank"))
 
 
-def _candidates(texts: DataFrame, signatures: Measured, rule: Containment) -> DataFrame:
+def _candidates(worded: DataFrame, signatures: Measured, rule: Containment) -> DataFrame:
     """Return the pairs in which the document lacks no more of the signature than it may."""
-    partitions = signatures.rows.groupBy("partition").agg(
+    partitions = signatures.rows.groupBy("width", "partition").agg(
         rule.needed(F.min("size")).alias("least_words"), F.max("hash").alias("highest")
     )
     # Sizes double every few partitions, so there are some dozens at most.
     ceilings = [
-        F.when(F.size("words") >= partition.least_words, partition.highest)
-        for partition in partitions.collect()
+        F.when((F.col("width") == one.width) & (F.size("words") >= one.least_words), one.highest)
+        for one in partitions.collect()
     ]
     # Spark would test a ceiling that can be null at the scan, splitting each text again for that.
     ceiling = reduce(F.greatest, ceilings, F.lit(-(2**63)))
-    worded = texts.select("doc", _words("text")).withColumn("ceiling", ceiling)
-    lowest = rule.shingles(worded).where("hash <= ceiling").select("doc", "hash")
+    shingles = rule.shingles(worded.withColumn("ceiling", ceiling))
+    lowest = shingles.where("hash <= ceiling").select("doc", "hash")
     pairs = lowest.join(signatures.join_side, "hash").groupBy("doc", "item", "size", "length")
     lacking = pairs.agg((F.col("length") - F.size(F.collect_set("hash"))).alias("n_lacking"))
     spare = F.col("size") - rule.needed(F.col("size"))

@@ -1,16 +1,23 @@
 """DuckDB statements of what the queries return, by brute force, for tests on small tables."""
 
-BENCHMARK_CONTAINMENT = r"""
+from riskloom.llm.decontamination import UNSPACED
+
+BENCHMARK_CONTAINMENT = rf"""
 WITH texts AS (
     SELECT 'doc' AS side, doc_id AS id, text FROM documents
     UNION SELECT 'item', item_id, text FROM benchmark
 ), worded AS (
-    SELECT side, id, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM texts
+    SELECT side, id, regexp_extract_all(
+        regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[\pL\pN]+'
+    ) AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT side, id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
     )) AS shingle
-    FROM worded WHERE len(words) > 0
+    FROM worded, widths WHERE width <= len(words) AND (side = 'doc' OR width = least(len(words), 5))
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item'
 ), contained AS (

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 
 from riskloom import session
@@ -32,6 +33,7 @@ AWKWARD_ITEMS = [
     (5, prose(4, 20)),
     (6, prose(1, 2)),
 ]
+CONTAMINATED = (3, 5, 6, 7, 9, 10, 12)
 
 
 def benchmark(spark, items):
@@ -72,16 +74,30 @@ def test_no_contained_item_is_missed_near_the_threshold(spark, monkeypatch):
     assert 100 < sum(map(bool, expected)) < 250
 
 
+def test_short_and_unspaced_items_are_found_inside_longer_documents(spark):
+    items = ["zebu", "red kite", "a b c", "k l m n", "p q r s t u", "山上有一座很老的小庙"]
+    texts = [f"{prose(no, 30)} 从前{item}里面 {prose(no, 9)}" for no, item in enumerate(items)]
+    texts += ["zebus kite red a b x c k l m 山上有一座 " + "aé" * 50_000]
+    docs, sought = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    rows = sorted(find_contamination(docs, sought).collect())
+    assert [row["items"] for row in rows] == [[(no, 1.0)] for no in range(len(items))] + [[]]
+
+    duck = duckdb.connect()
+    duck.register("documents", docs.select("doc_id", "text").toArrow())
+    duck.register("benchmark", sought.select("item_id", "text").toArrow())
+    assert sorted(duck.sql(BENCHMARK_CONTAINMENT).fetchall()) == [row[:4] for row in rows]
+
+
 def test_awkward_rows_are_reported(spark, awkward):
     found = find_contamination(awkward, benchmark(spark, AWKWARD_ITEMS))
     assert bag(found, "doc_id", "contaminated", "n_items", "containment") == Counter(
-        (row[0], *[no in (3, 9, 10, 12)] * 3) for no, row in enumerate(AWKWARD_ROWS)
+        (row[0], *[no in CONTAMINATED] * 3) for no, row in enumerate(AWKWARD_ROWS)
     )
 
 
 def test_only_contaminated_rows_are_dropped(spark, awkward):
     kept = drop_contaminated(awkward, benchmark(spark, AWKWARD_ITEMS))
-    clean = (row for no, row in enumerate(AWKWARD_ROWS) if no not in (3, 9, 10, 12))
+    clean = (row for no, row in enumerate(AWKWARD_ROWS) if no not in CONTAMINATED)
     assert kept.columns == awkward.columns and bag(kept, "doc_id", "text") == Counter(clean)
     assert_extras_kept(kept)
 
