@@ -24,8 +24,8 @@ class Training:
     """The size of the model and of its training.
 
     At most ``max_rows`` labelled documents, chosen by a seeded hash of their id, are learnt from.
-    Terms in fewer than ``min_docs`` of them get no weight. The ``max_paired_terms`` that are most
-    common in toxic documents also get ``n_factors`` factors.
+    Terms in fewer than ``min_docs`` of them get no weight. All others get a weight and
+    ``n_factors`` factors.
 
     The examples are dealt to ``n_replicas`` tasks. In each of ``n_passes`` passes, every task makes
     ``n_steps`` AdaGrad steps on ``batch_rows`` of its examples, and their models are averaged.
@@ -35,7 +35,6 @@ class Training:
     n_factors: int = 4
     max_rows: int = 50_000
     min_docs: int = 2
-    max_paired_terms: int = 1 << 13
     n_replicas: int = 4
     n_passes: int = 5
     n_steps: int = 24
@@ -144,7 +143,7 @@ def _start(
     slots, in_clean, in_toxic = (counts[name].to_numpy() for name in ("slot", "n_0", "n_1"))
     columns = np.full(training.n_slots, -1, np.int32)
     columns[slots] = np.arange(len(slots))
-    shape = training.n_factors, min(len(slots), training.max_paired_terms)
+    shape = training.n_factors, len(slots)
     factors = np.random.default_rng(training.seed).normal(0, 0.05, shape).astype(np.float32)
     odds = (n_toxic + 0.1) / (n_clean + 1)
 

@@ -91,6 +91,13 @@ def test_the_labelled_rows_are_bounded(spark):
     assert len(train_toxicity(docs, marks, replace(BRIEF, max_rows=20, min_docs=1)).weights) == 20
 
 
+def test_every_term_with_a_weight_has_factors(spark):
+    shared = " ".join(f"w{no}" for no in range(12_000))
+    docs = documents(spark, [(0, shared), (1, f"{shared} grubby")])
+    machine = train_toxicity(docs, labels(spark, [(0, 0), (1, 1)]), BRIEF)
+    assert machine.factors.shape[1] == len(machine.weights) > 10_000
+
+
 def test_awkward_rows_and_labels(spark):
     rude = [(100 + no, f"{prose(no, 9, 30)} grubby snide") for no in range(40)]
     polite = [(200 + no, prose(no, 9, 30)) for no in range(300)]
