@@ -12,12 +12,12 @@ flood of rows with the same id and text spreads by where they lie, and only then
 partitions matter. Other columns are ignored; no rows give no rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -50,19 +50,15 @@ class Packing:
 
 
 def pack_pieces(
-    docs: DataFrame,
-    plan: Packing = Packing(),
-    id_column: str = "doc_id",
-    text: str = "text",
-    keep: Callable[[Column], Column] = lambda ids: ids,
+    docs: DataFrame, plan: Packing = Packing(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Return one row per piece, with its place in its document and in its sequence.
 
     The columns are the id, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and
-    ``offset``. ``ids`` holds little-endian unsigned 32-bit numbers, or whatever ``keep`` makes of
-    them before they are shuffled. Sequence ids are unique but not consecutive.
+    ``offset``. ``ids`` holds little-endian unsigned 32-bit numbers. Sequence ids are unique but not
+    consecutive.
     """
-    pieces = _pieces(docs, plan, id_column, text).withColumn("ids", keep(F.col("ids")))
+    pieces = _pieces(docs, plan, id_column, text)
     placed = pieces.withColumns({name: F.col("length") for name in ("sequence_id", "offset")})
     packed = pieces.groupBy("pool").applyInArrow(lambda pool: _place(pool, plan), placed.schema)
     return packed.drop("draw", "pool").withColumnRenamed("id", id_column)

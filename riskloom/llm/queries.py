@@ -85,8 +85,8 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each piece of each document lies in sequences of 2048 ids, with its checksum."""
-    pieces = pack_pieces(read_corpus_table(spark, data_dir, "documents"), keep=F.crc32)
-    crc = F.col("ids").alias("ids_crc32")
+    pieces = pack_pieces(read_corpus_table(spark, data_dir, "documents"))
+    crc = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from riskloom.llm import encoder
+from riskloom.llm import encoder, queries
 from riskloom.llm.best_fit import best_fit_decreasing
 from riskloom.llm.packing import Packing, pack_pieces, pack_sequences
 from riskloom.llm.queries import packed_pieces
@@ -82,6 +82,14 @@ def test_the_corpus_is_packed_whole_and_tightly(spark, corpus_dir, corpus):
     assert sum(piece.length for piece in pieces) > 0.99 * 2048 * len(by_sequence(pieces, 2048))
 
 
+def test_the_report_digests_the_ids_that_were_packed(spark, corpus_dir, monkeypatch):
+    packed = pack_pieces(documents(spark, [(1, "Some text")]))
+    monkeypatch.setattr(queries, "pack_pieces", lambda *_, **__: packed)
+    (ids,) = plain_ids(["Some text"])
+    (piece,) = packed_pieces(spark, corpus_dir).collect()
+    assert piece.ids_crc32 == zlib.crc32(np.array([*ids, 1], "<u4"))
+
+
 def test_awkward_rows_survive_a_round_trip_through_several_pools(spark, awkward):
     plan = Packing(window=300, end_id=50256, pad_id=7, pool_bytes=300_000)
     pieces = pack_pieces(awkward, plan)
