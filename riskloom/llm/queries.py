@@ -61,16 +61,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each document in one of 24 shards with equal row counts and the same mix of sources."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    records = read_corpus_table(spark, data_dir, "documents").select(
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return interleave_into_shards(docs, N_SHARDS).select(
         "doc_id",
-        "source",
         (F.octet_length(content).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
-    )
-    return interleave_into_shards(records, N_SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
