@@ -5,9 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.models import families, forests
-from riskloom.models.scoring import score
+from riskloom.models import ensembles, families, forests
+from riskloom.models.evaluation import confusion_by_model
+from riskloom.models.scoring import Scorer, score
+from riskloom.models.store import load_model
 from riskloom.models.training_set import TrainingSet
+from riskloom.plans.selection import read_train_test, train_from_csv
 from tests.support import auc_of
 
 
@@ -70,3 +73,29 @@ def test_trees_that_end_in_their_trunk_are_kept(spark, answer, n_nodes):
     rows = spark.range(12_000).selectExpr(f"float({answer}) AS a", "int(id % 2) AS label")
     forest = families.fit_forest(TrainingSet.of(rows, ["A"]), n_trees=2)
     assert [len(row.nodes) for row in forest.trees.collect()] == [n_nodes] * 2
+
+
+@pytest.fixture
+def family_off_the_driver(monkeypatch):
+    monkeypatch.delattr(families, "RandomForestClassifier")
+    monkeypatch.setattr(families, "MAX_SMALL_FIT_ROWS", 0)
+    monkeypatch.delattr(ensembles, "_broadcast")
+    monkeypatch.setattr(ensembles, "MAX_BROADCAST_NODES", 100)
+    return families.Forest(max_depth=[9], min_split=[2, 50], n_trees=[5])
+
+
+@pytest.fixture
+def export(examples, tmp_path):
+    table = examples.rows.drop("fold").toDF(*examples.features, "Outcome").toPandas()
+    table.to_csv(path := f"{tmp_path}/export.csv", index=False)
+    return path
+
+
+def test_a_large_winner_is_chosen_and_saved_off_the_driver(
+    spark, export, family_off_the_driver, tmp_path
+):
+    path = f"{tmp_path}/model"
+    winner = train_from_csv(spark, export, path, [family_off_the_driver], label="Outcome").first()
+    test = read_train_test(spark, export, "Outcome", list("ABCD")).where("side = 'test'")
+    counts = confusion_by_model(Scorer(load_model(spark, path)), test).first()
+    assert (counts.tp, counts.fp, counts.fn) == (winner.tp, winner.fp, winner.fn)
