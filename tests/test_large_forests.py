@@ -10,7 +10,9 @@ from riskloom.models.evaluation import confusion_by_model
 from riskloom.models.scoring import Scorer, score
 from riskloom.models.store import load_model
 from riskloom.models.training_set import TrainingSet
+from riskloom.plans.chain import run_chain
 from riskloom.plans.selection import read_train_test, train_from_csv
+from riskloom.sources.csv_files import read_csv, read_lines
 from tests.support import auc_of
 
 
@@ -99,3 +101,15 @@ def test_a_large_winner_is_chosen_and_saved_off_the_driver(
     test = read_train_test(spark, export, "Outcome", list("ABCD")).where("side = 'test'")
     counts = confusion_by_model(Scorer(load_model(spark, path)), test).first()
     assert (counts.tp, counts.fp, counts.fn) == (winner.tp, winner.fp, winner.fn)
+
+
+def test_the_chain_scores_its_stream_with_a_large_winner(
+    spark, export, family_off_the_driver, tmp_path
+):
+    folder, features = f"{tmp_path}/chain", list("ABCD")
+    search = {"families": [family_off_the_driver], "label": "Outcome", "features": features}
+    online = run_chain(read_lines(spark, export), folder, **search).where("side = 'online'")
+    model = load_model(spark, f"{folder}/model")
+    in_batch = score(model, read_csv(spark, f"{folder}/online", features))
+    totals = "count(prediction)", "sum(prediction)"
+    assert online.selectExpr(*totals).first() == in_batch.selectExpr(*totals).first()
