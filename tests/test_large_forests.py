@@ -12,6 +12,7 @@ from riskloom.models.store import load_model
 from riskloom.models.training_set import TrainingSet
 from riskloom.plans.chain import run_chain
 from riskloom.plans.selection import read_train_test, train_from_csv
+from riskloom.session import settings
 from riskloom.sources.csv_files import read_csv, read_lines
 from tests.support import auc_of
 
@@ -77,6 +78,35 @@ def test_trees_that_end_in_their_trunk_are_kept(spark, answer, n_nodes):
     assert [len(row.nodes) for row in forest.trees.collect()] == [n_nodes] * 2
 
 
+def scores_of(model, rows, limits):
+    scored = Scorer(*[model] * len(limits), limits=limits).score_each(rows)
+    return sorted(scored.select("model_no", "a", "b", "c", "d", "score").collect())
+
+
+def test_a_fresh_forest_scores_as_its_nodes_do_without_being_packed_again(examples, monkeypatch):
+    forest = families.fit_forest(examples, max_depth=None, n_trees=3)
+    rows = examples.rows.where("a < 10")
+    limits = [ensembles.Limits(), ensembles.Limits(2, 6), ensembles.Limits(min_split=50)]
+    expected = scores_of(replace(forest, trees=forest.trees.select("*")), rows, limits)
+    shortened = replace(forest, trees=forest.trees.where("tree_id < 1"))
+    first_tree = scores_of(shortened, rows, limits[:1])
+
+    monkeypatch.delattr(ensembles, "_packed_trees")
+    monkeypatch.delattr(ensembles, "stage")
+    assert scores_of(forest, rows, [ensembles.Limits(n_trees=1)]) == first_tree
+    monkeypatch.setattr(ensembles, "MAX_BROADCAST_NODES", 100)
+    assert scores_of(forest, rows, limits) == expected
+
+
+def test_joined_batches_keep_each_score_with_its_row(spark, examples, monkeypatch):
+    forest = families.fit_forest(examples, max_depth=9, n_trees=2)
+    rows, limits = examples.rows.where("a < 10"), [ensembles.Limits()]
+    expected = scores_of(forest, rows, limits)
+    monkeypatch.setattr(ensembles, "MIN_BATCH_VALUES", 100)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert scores_of(forest, rows, limits) == expected
+
+
 @pytest.fixture
 def family_off_the_driver(monkeypatch):
     monkeypatch.delattr(families, "RandomForestClassifier")
